@@ -30,12 +30,18 @@ from carecost.sources.tables import table_path
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def claim_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claim lines as a file stream (new Parquet files are picked up as they land)."""
+def claim_line_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 100) -> DataFrame:
+    """Claim-line Parquet files of data_dir as a file stream; new files are picked up as they land."""
     key = "spark.sql.streaming.stateStore.providerClass"
     if spark.conf.get(key, None) in (None, ""):
         spark.conf.set(key, ROCKSDB_PROVIDER)
-    return spark.readStream.schema(CLAIM_LINES_SCHEMA).parquet(table_path(data_dir, "claim_lines"))
+    name = table_path(data_dir, "claim_lines").rstrip("/").rsplit("/", 1)[-1]
+    return (
+        spark.readStream.schema(CLAIM_LINES_SCHEMA)
+        .option("pathGlobFilter", name)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(data_dir)
+    )
 
 
 def run_available(stream_writer, checkpoint: str) -> None:
