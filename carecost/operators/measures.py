@@ -37,11 +37,9 @@ def _n(cat: str) -> Column:
     return F.col(f"n_{cat}")
 
 
-PC, SP, IP, ED, RX = _n("primary_care"), _n("specialist"), _n("inpatient"), _n("emergency"), _n("pharmacy")
-
-
 def measures() -> list[Measure]:
     """The five measures, in report order. Labels are reported verbatim."""
+    PC, SP, IP, ED, RX = _n("primary_care"), _n("specialist"), _n("inpatient"), _n("emergency"), _n("pharmacy")
     return [
         Measure(1, "Diabetes care engagement (proxy CDC measure)", F.col("cond_diabetes") == 1, PC + SP >= 2),
         Measure(2, "Follow-up after inpatient stay (FUH-style)", IP >= 1, PC + SP >= 1),
@@ -176,7 +174,7 @@ def cohort_members(
 ) -> DataFrame:
     """Members with every listed flag set, enough primary-care/specialist visits and, optionally, a plan."""
     flags = ["cond_diabetes"] if flags is None else flags
-    rows = member_visit_crosstab(members, claim_lines, year).withColumn("visits", PC + SP)
+    rows = member_visit_crosstab(members, claim_lines, year).withColumn("visits", _n("primary_care") + _n("specialist"))
     cond = F.col("visits") >= min_visits
     for f in flags:
         cond = cond & (F.col(f) == 1)

@@ -98,18 +98,19 @@ def roc_curve(confusion: DataFrame) -> DataFrame:
 
 
 def top_counts(ranked: DataFrame, ks) -> DataFrame:
-    """Per model and budget k: n = max(1, floor(N·k)), hits among rank ≤ n, N and P.
+    """Per model and budget k: n = max(1, floor(N·k)), hits among rank ≤ n, n_members (N) and n_positive (P).
 
     One conditional aggregate per budget over the ranked rows; no join
     multiplies the member rows by the number of budgets.
     """
     ks = [Decimal(str(k)) for k in ks]
     totals = ranked.groupBy("model").agg(
-        F.count(F.lit(1)).alias("N"), F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).cast("long").alias("P")
+        F.count(F.lit(1)).alias("n_members"),
+        F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).cast("long").alias("n_positive"),
     )
 
     def n_of(k):
-        return F.greatest(F.lit(1), F.floor(F.col("N").cast(T.DecimalType(20, 0)) * F.lit(k).cast(K_TYPE)).cast("long"))
+        return F.greatest(F.lit(1), F.floor(F.col("n_members").cast(T.DecimalType(20, 0)) * F.lit(k).cast(K_TYPE)).cast("long"))
 
     with_n = ranked.join(F.broadcast(totals), "model")
     aggs = [
@@ -119,19 +120,22 @@ def top_counts(ranked: DataFrame, ks) -> DataFrame:
     hits = with_n.groupBy("model").agg(*aggs)
     budgets = F.array(*[F.struct(F.lit(k).cast(K_TYPE).alias("k"), F.col(f"_h{i}").alias("hits")) for i, k in enumerate(ks)])
     long = hits.select("model", F.inline(budgets)).join(F.broadcast(totals), "model")
-    n = F.greatest(F.lit(1), F.floor(F.col("N").cast(T.DecimalType(20, 0)) * F.col("k")).cast("long"))
+    n = F.greatest(F.lit(1), F.floor(F.col("n_members").cast(T.DecimalType(20, 0)) * F.col("k")).cast("long"))
     return long.withColumn("n", n)
 
 
 def lift_at_k(ranked: DataFrame, ks=DEFAULT_KS) -> DataFrame:
     t = top_counts(ranked, ks)
-    lift = F.when(F.col("P") > 0, (F.col("hits") / F.col("n")) / (F.col("P") / F.col("N")))
+    lift = F.when(
+        F.col("n_positive") > 0, (F.col("hits") / F.col("n")) / (F.col("n_positive") / F.col("n_members"))
+    )
     return t.select("model", "k", "n", "hits", lift.alias("lift"))
 
 
 def capture_at_k(ranked: DataFrame, ks=DEFAULT_KS) -> DataFrame:
     t = top_counts(ranked, ks)
-    return t.select("model", "k", "n", "hits", F.when(F.col("P") > 0, F.col("hits") / F.col("P")).alias("capture"))
+    capture = F.when(F.col("n_positive") > 0, F.col("hits") / F.col("n_positive"))
+    return t.select("model", "k", "n", "hits", capture.alias("capture"))
 
 
 def gain_curve(ranked: DataFrame, ks=GAIN_BUDGETS) -> DataFrame:

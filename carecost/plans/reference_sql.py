@@ -200,7 +200,7 @@ sc AS (
 rk AS (
     SELECT *, row_number() OVER (PARTITION BY model ORDER BY score DESC, member_id) AS rank FROM sc
 ),
-tots AS (SELECT model, count(*) AS N, count(*) FILTER (WHERE label = 1) AS P FROM sc GROUP BY model),
+tots AS (SELECT model, count(*) AS n_members, count(*) FILTER (WHERE label = 1) AS n_positive FROM sc GROUP BY model),
 ps AS (
     SELECT model, score, count(*) FILTER (WHERE label = 1) AS n_pos, count(*) FILTER (WHERE label <> 1) AS n_neg
     FROM sc GROUP BY model, score
@@ -229,23 +229,24 @@ def _topk(ks: list[str]) -> str:
     values = ", ".join(f"({k}::DECIMAL(4,2))" for k in ks)
     return f"""WITH {SCORED},
 budgets AS (SELECT * FROM (VALUES {values}) b(k)),
-cut AS (SELECT t.model, b.k, greatest(1, floor(t.N * b.k))::BIGINT AS n, t.N, t.P FROM tots t, budgets b),
+cut AS (SELECT t.model, b.k, greatest(1, floor(t.n_members * b.k))::BIGINT AS n, t.n_members, t.n_positive FROM tots t, budgets b),
 hits AS (
-    SELECT c.model, c.k, c.n, c.N, c.P, (count(*) FILTER (WHERE r.label = 1 AND r.rank <= c.n))::BIGINT AS hits
-    FROM cut c JOIN rk r ON r.model = c.model GROUP BY c.model, c.k, c.n, c.N, c.P
+    SELECT c.model, c.k, c.n, c.n_members, c.n_positive,
+        (count(*) FILTER (WHERE r.label = 1 AND r.rank <= c.n))::BIGINT AS hits
+    FROM cut c JOIN rk r ON r.model = c.model GROUP BY c.model, c.k, c.n, c.n_members, c.n_positive
 )"""
 
 
 DEFAULT_KS = ["0.05", "0.10", "0.20"]
-LIFT_AT_K_SQL = _topk(DEFAULT_KS) + " SELECT model, k, n, hits, CASE WHEN P > 0 THEN (hits / n::DOUBLE) / (P / N::DOUBLE) END AS lift FROM hits"
-CAPTURE_AT_K_SQL = _topk(DEFAULT_KS) + " SELECT model, k, n, hits, CASE WHEN P > 0 THEN hits / P::DOUBLE END AS capture FROM hits"
+LIFT_AT_K_SQL = _topk(DEFAULT_KS) + " SELECT model, k, n, hits, CASE WHEN n_positive > 0 THEN (hits / n::DOUBLE) / (n_positive / n_members::DOUBLE) END AS lift FROM hits"
+CAPTURE_AT_K_SQL = _topk(DEFAULT_KS) + " SELECT model, k, n, hits, CASE WHEN n_positive > 0 THEN hits / n_positive::DOUBLE END AS capture FROM hits"
 GAIN_CURVE_SQL = (
     _topk([f"{i * 0.02:.2f}" for i in range(1, 26)])
-    + " SELECT model, k, n, hits, CASE WHEN P > 0 THEN hits / P::DOUBLE END AS capture, k::DOUBLE AS random_capture FROM hits"
+    + " SELECT model, k, n, hits, CASE WHEN n_positive > 0 THEN hits / n_positive::DOUBLE END AS capture, k::DOUBLE AS random_capture FROM hits"
 )
 OUTREACH_TOP_FRACTION_SQL = f"""WITH {SCORED}
 SELECT r.model, r.member_id, r.rank::BIGINT AS rank, r.score, r.label
-FROM rk r JOIN tots t USING (model) WHERE r.rank <= greatest(1, floor(t.N * 0.05::DECIMAL(4,2)))"""
+FROM rk r JOIN tots t USING (model) WHERE r.rank <= greatest(1, floor(t.n_members * 0.05::DECIMAL(4,2)))"""
 
 POPULATION_SUMMARY_SQL = f"""WITH {FEATURES},
 agg AS (SELECT count(*) AS n, count(*) FILTER (WHERE target_high_cost_y2 = 1) AS pos FROM feat)
@@ -404,7 +405,7 @@ PHARMACY_GAP_TOP_SPENDERS_SQL = f"""WITH {SCORED},
 {_visits(2).replace(CURRENT + ",", "", 1).replace(LINES + ",", "", 1)},
 top AS (
     SELECT r.member_id, r.rank, r.score FROM rk r JOIN tots t USING (model)
-    WHERE r.model = 'total_paid' AND r.rank <= greatest(1, floor(t.N * 0.05::DECIMAL(4,2)))
+    WHERE r.model = 'total_paid' AND r.rank <= greatest(1, floor(t.n_members * 0.05::DECIMAL(4,2)))
 )
 SELECT t.member_id, t.rank::BIGINT AS rank, t.score AS y1_total_paid, m.rx::BIGINT AS rx
 FROM top t JOIN mvx m USING (member_id)
