@@ -20,9 +20,17 @@ CLAIM_COLUMNS = [f.name for f in CLAIM_LINES_SCHEMA.fields]
 PLAN_YEAR_START = "2024-01-01"
 
 
-def distinct_claim_lines(claim_lines: DataFrame) -> DataFrame:
-    """One row per (claim_id, line_no)."""
-    return claim_lines.dropDuplicates(CLAIM_KEY)
+def distinct_claim_lines(claim_lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (claim_id, line_no), keeping the key and the given columns (default all).
+
+    Deliveries that share a key are identical copies, so a distinct over the
+    key and the needed columns equals key-level de-duplication. It plans as
+    a hash aggregate over pruned columns, with no sort and no per-column
+    first() buffers.
+    """
+    wanted = CLAIM_COLUMNS if columns is None else columns
+    cols = CLAIM_KEY + [c for c in wanted if c not in CLAIM_KEY]
+    return claim_lines.select(*cols).distinct()
 
 
 def with_category(lines: DataFrame, name: str = "category") -> DataFrame:
@@ -38,7 +46,8 @@ def year_category_claims(claim_lines: DataFrame, year: int, category: str | None
     """Distinct lines of one plan year (and optionally one normalised category)."""
     if category is not None and category not in CATEGORIES:
         raise ValueError(f"unknown category {category!r}")
-    lines = distinct_claim_lines(claim_lines.where(F.col("plan_year") == year))
+    in_year = claim_lines.where(F.col("plan_year") == year)
+    lines = distinct_claim_lines(in_year, ["member_id", "plan_year", "service_category", "paid_amount", "service_day"])
     lines = with_category(lines)
     if category is not None:
         lines = lines.where(F.col("category") == category)
@@ -73,7 +82,7 @@ def validate_claim_lines(claim_lines: DataFrame, members: DataFrame) -> DataFram
 
 def unknown_member_claims(claim_lines: DataFrame, members: DataFrame) -> DataFrame:
     """Per plan year: lines, distinct members and paid amount of lines naming no known member."""
-    lines = distinct_claim_lines(claim_lines)
+    lines = distinct_claim_lines(claim_lines, ["member_id", "plan_year", "paid_amount"])
     ids = members.select("member_id").distinct()
     unknown = lines.join(broadcast_if_small(ids, 2_000_000), "member_id", "left_anti")
     return unknown.groupBy("plan_year").agg(
@@ -85,7 +94,7 @@ def unknown_member_claims(claim_lines: DataFrame, members: DataFrame) -> DataFra
 
 def member_year_spend(claim_lines: DataFrame) -> DataFrame:
     """Per (member_id, plan_year): distinct lines, exact paid total and latest arrival."""
-    lines = distinct_claim_lines(claim_lines)
+    lines = distinct_claim_lines(claim_lines, ["member_id", "plan_year", "paid_amount", "received_at"])
     return lines.groupBy("member_id", "plan_year").agg(
         F.count(F.lit(1)).alias("lines"),
         money_sum("paid_amount").alias("paid"),
@@ -106,7 +115,9 @@ def service_date(plan_year="plan_year", service_day="service_day") -> F.Column:
 
 def late_claims_report(claim_lines: DataFrame, late_days: int = 90) -> DataFrame:
     """Per plan year: lines arriving more than late_days after service, their share and money."""
-    lines = distinct_claim_lines(claim_lines.where(F.col("service_day").isNotNull()))
+    lines = distinct_claim_lines(
+        claim_lines.where(F.col("service_day").isNotNull()), ["plan_year", "service_day", "paid_amount", "received_at"]
+    )
     lag = F.datediff(utc_date("received_at"), service_date())
     lines = lines.withColumn("lag_days", lag).withColumn("late", F.col("lag_days") > late_days)
     out = lines.groupBy("plan_year").agg(

@@ -42,7 +42,8 @@ CONDITION_COST_MULTIPLIERS = {
 
 def member_claim_totals(claim_lines: DataFrame, outcome_year: int = 2, feature_year: int = 1) -> DataFrame:
     """One row per member_id with claims in the feature or outcome year (all ids, known or not)."""
-    lines = with_category(distinct_claim_lines(claim_lines.where(F.col("plan_year").isin(feature_year, outcome_year))))
+    in_years = claim_lines.where(F.col("plan_year").isin(feature_year, outcome_year))
+    lines = with_category(distinct_claim_lines(in_years, ["member_id", "plan_year", "service_category", "paid_amount"]))
     y1 = F.col("plan_year") == feature_year
     y2 = F.col("plan_year") == outcome_year
     paid = F.col("paid_amount")

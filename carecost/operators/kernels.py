@@ -48,4 +48,39 @@ def hinge_cross_products(
         )
 
 
+def logistic_newton_terms(
+    batches: Iterator[pa.RecordBatch], beta: np.ndarray, input_col: str, width: int
+) -> Iterator[pa.RecordBatch]:
+    """Per-partition Hessian, gradient and log-loss of logistic regression at beta.
+
+    beta[0] is the intercept; rows are [1, x]. Emits one row per parameter
+    (i, [H[i, :], g[i]]) plus a final row (width + 1, [loss]).
+    """
+    d = width + 1
+    hess = np.zeros((d, d))
+    grad = np.zeros(d)
+    loss = 0.0
+    seen = False
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        seen = True
+        x = batch.column(input_col).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+        y = batch.column("label").to_numpy(zero_copy_only=False).astype(float)
+        a = np.empty((batch.num_rows, d))
+        a[:, 0] = 1.0
+        a[:, 1:] = x
+        z = a @ beta
+        p = 1.0 / (1.0 + np.exp(-z))
+        w = p * (1.0 - p)
+        hess += (a * w[:, None]).T @ a
+        grad += a.T @ (p - y)
+        loss += float(np.sum(np.logaddexp(0.0, z) - y * z))
+    if seen:
+        rows = [list(hess[i]) + [grad[i]] for i in range(d)] + [[loss]]
+        yield pa.RecordBatch.from_pydict(
+            {"i": pa.array(np.arange(d + 1, dtype=np.int32)), "row": pa.array(rows, type=pa.list_(pa.float64()))}
+        )
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

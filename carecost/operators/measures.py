@@ -21,6 +21,7 @@ from carecost.functions.columns import count_where, normalize_plan, safe_rate
 from carecost.operators.claims import distinct_claim_lines, with_category
 from carecost.operators.members import current_members
 from carecost.schemas import CATEGORIES, CONDITION_COLUMNS
+from carecost.session import broadcast_if_small
 
 DEFAULT_MEASURE_YEAR = 2
 
@@ -67,7 +68,8 @@ def measure_by_name(name: str) -> Measure:
 
 def visit_counts(claim_lines: DataFrame, year: int) -> DataFrame:
     """Per member_id (any, known or not): line counts per category in one plan year."""
-    lines = with_category(distinct_claim_lines(claim_lines.where(F.col("plan_year") == year)))
+    in_year = claim_lines.where(F.col("plan_year") == year)
+    lines = with_category(distinct_claim_lines(in_year, ["member_id", "service_category"]))
     return lines.groupBy("member_id").agg(
         *[F.count(F.when(F.col("category") == c, F.lit(1))).alias(f"_c_{c}") for c in CATEGORIES]
     )
@@ -184,9 +186,15 @@ def cohort_members(
 
 
 def cohort_claims(members: DataFrame, claim_lines: DataFrame, plan: str = "Medicare Advantage") -> DataFrame:
-    """Distinct claim lines (any year) of current members of one canonical plan type."""
+    """Distinct claim lines (any year) of current members of one canonical plan type.
+
+    The cohort is broadcast when its size is checked to be small, so a member
+    with an outsized share of lines is never one join partition; beyond the
+    bound the semi-join shuffles and adaptive execution splits skewed partitions.
+    """
     cohort = current_members(members).where(normalize_plan("plan_type") == plan).select("member_id")
-    lines = distinct_claim_lines(claim_lines)
-    return lines.join(cohort, "member_id", "left_semi").select(
+    cols = ["member_id", "plan_year", "service_category", "paid_amount", "service_day"]
+    lines = distinct_claim_lines(claim_lines, cols)
+    return lines.join(broadcast_if_small(cohort, 2_000_000), "member_id", "left_semi").select(
         "claim_id", "line_no", "member_id", "plan_year", "service_category", "paid_amount", "service_day"
     )

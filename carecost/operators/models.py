@@ -1,9 +1,11 @@
 """Train/test split, standardisation and the library classifiers.
 
 Model input is the projection's ``features`` array (thirty doubles in fixed
-order) and integer ``label``. Training uses Spark ML estimators; statistics
-that feed them (means, deviations, class counts) are single aggregates whose
-results are a handful of numbers. Scores are the positive-class probability.
+order) and integer ``label``. Boosted trees use Spark ML's estimator; the
+L2 logistic regression is solved by distributed Newton passes, each summing
+a small Hessian over partitions. Statistics that feed the models (means,
+deviations, class counts) are single aggregates whose results are a handful
+of numbers. Scores are the positive-class probability.
 """
 
 from __future__ import annotations
@@ -11,12 +13,16 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+import numpy as np
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carecost.functions.columns import sigmoid
+from carecost.operators.kernels import logistic_newton_terms
 from carecost.operators.ranking import rank_rows
 from carecost.schemas import FEATURE_COLUMNS
 
@@ -88,26 +94,61 @@ def standardize(rows: DataFrame, fit_rows: DataFrame | None = None) -> DataFrame
 # ---------------------------------------------------------------- logistic
 
 
-def fit_logistic(rows: DataFrame, input_col: str, max_iter: int = 2000, tol: float = 1e-12):
+def _newton_terms(data: DataFrame, beta: np.ndarray, input_col: str, width: int):
+    schema = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("row", T.ArrayType(T.DoubleType()))])
+
+    def kernel(batches):
+        return logistic_newton_terms(batches, beta, input_col, width)
+
+    summed = data.mapInArrow(kernel, schema).groupBy("i").agg(Summarizer.sum(array_to_vector("row")).alias("row"))
+    d = width + 1
+    hess, grad, loss = np.zeros((d, d)), np.zeros(d), 0.0
+    for r in summed.collect():
+        v = r["row"].toArray()
+        if r["i"] == d:
+            loss = float(v[0])
+        else:
+            hess[r["i"], :] = v[:d]
+            grad[r["i"]] = v[d]
+    return hess, grad, loss
+
+
+def fit_logistic(rows: DataFrame, input_col: str, max_iter: int = 100, tol: float = 1e-12):
     """L2 logistic regression with inverse penalty strength 1 on the raw input columns.
 
-    Spark minimises mean log-loss + regParam/2·‖w‖²; with regParam = 1/n
-    that is the same optimum as total log-loss + ½‖w‖², intercept unpenalised.
+    Minimises Σ log-loss + ½‖w‖² with an unpenalised intercept by Newton's
+    method. Each iteration is one distributed pass that sums the
+    (d+1)×(d+1) Hessian, the gradient and the loss over partitions; the
+    objective is strictly convex, so the iterations converge quadratically
+    to its unique optimum, and a step that would raise the objective is
+    halved.
     """
-    n = rows.count()
-    lr = LogisticRegression(
-        featuresCol="_vec",
-        labelCol="label",
-        regParam=1.0 / n,
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=tol,
-        family="binomial",
-    )
-    model = lr.fit(rows.select(array_to_vector(F.col(input_col)).alias("_vec"), F.col("label").cast("double")))
-    return float(model.intercept), [float(w) for w in model.coefficients.toArray()]
+    data = rows.select(F.col(input_col), F.col("label").cast("double")).persist()
+    try:
+        width = data.select(F.max(F.size(input_col))).first()[0] or 0
+        d = width + 1
+        pen = np.eye(d)
+        pen[0, 0] = 0.0
+        beta = np.zeros(d)
+        hess, grad, loss = _newton_terms(data, beta, input_col, width)
+        objective = loss
+        for _ in range(max_iter):
+            step = np.linalg.solve(hess + pen, grad + pen @ beta)
+            scale = 1.0
+            while True:
+                trial = beta - scale * step
+                t_hess, t_grad, t_loss = _newton_terms(data, trial, input_col, width)
+                t_obj = t_loss + 0.5 * float(trial[1:] @ trial[1:])
+                if t_obj <= objective + 1e-12 * max(1.0, abs(objective)) or scale < 1e-6:
+                    break
+                scale /= 2.0
+            moved = np.max(np.abs(trial - beta) / (1.0 + np.abs(beta)))
+            beta, hess, grad, objective = trial, t_hess, t_grad, t_obj
+            if moved < tol:
+                break
+    finally:
+        data.unpersist()
+    return float(beta[0]), [float(b) for b in beta[1:]]
 
 
 def linear_score(x: Column, intercept: float, weights: list[float]) -> Column:

@@ -38,18 +38,25 @@ class _Target:
     done: bool = field(default=False)
 
 
-def _targets_frame(spark, targets, group_cols, group_types, extra=None):
-    fields = [T.StructField("_tid", T.IntegerType())]
+def _brackets(targets: list[_Target]) -> dict[tuple, list[_Target]]:
+    """Targets sharing a group and bracket are resolved together, so each value joins one bracket."""
+    out: dict[tuple, list[_Target]] = {}
+    for t in targets:
+        out.setdefault((t.group, t.lo, t.hi, t.base), []).append(t)
+    return out
+
+
+def _bracket_frame(spark, brackets, group_cols, group_types):
+    fields = [T.StructField("_bid", T.IntegerType())]
     fields += [T.StructField(g, t) for g, t in zip(group_cols, group_types)]
-    fields += [T.StructField("_lo", T.DoubleType()), T.StructField("_hi", T.DoubleType())]
+    fields += [
+        T.StructField("_lo", T.DoubleType()),
+        T.StructField("_hi", T.DoubleType()),
+        T.StructField("_ks", T.ArrayType(T.LongType())),
+    ]
     rows = []
-    for t in targets:
-        row = [t.tid, *t.group, t.lo, t.hi]
-        if extra is not None:
-            row += extra(t)
-        rows.append(row)
-    if extra is not None:
-        fields += [T.StructField("_k", T.LongType())]
+    for bid, ((group, lo, hi, base), ts) in enumerate(brackets.items()):
+        rows.append([bid, *group, lo, hi, sorted({t.rank - base for t in ts})])
     return spark.createDataFrame(rows, T.StructType(fields))
 
 
@@ -59,6 +66,11 @@ def _in_bracket(df: DataFrame) -> DataFrame:
     return df.where(lo_ok & hi_ok)
 
 
+def _joined(values, frame, group_cols):
+    hinted = F.broadcast(frame)
+    return _in_bracket(values.join(hinted, group_cols, "inner") if group_cols else values.crossJoin(hinted))
+
+
 def order_statistics(
     values: DataFrame,
     group_cols: list[str],
@@ -72,8 +84,10 @@ def order_statistics(
     """Exact k-th smallest values of column ``_v`` per group.
 
     ``values`` holds group_cols and a non-null double ``_v``; ``wanted`` maps
-    a group key to the 0-based ranks to find; counts per group must already
-    be given or are counted here. Returns {group: {rank: value}}.
+    a group key to the 0-based ranks to find; counts per group may be given
+    or are counted here. Returns {group: {rank: value}}. The targets table
+    broadcast to the values has one row per distinct bracket, bounded by the
+    number of groups times wanted ranks.
     """
     spark = values.sparkSession
     types = [values.schema[g].dataType for g in group_cols]
@@ -111,54 +125,64 @@ def order_statistics(
 
 
 def _resolve_by_window(spark, values, group_cols, types, targets):
-    tf = _targets_frame(spark, targets, group_cols, types, extra=lambda t: [t.rank - t.base])
-    joined = _in_bracket(values.join(F.broadcast(tf), group_cols, "inner") if group_cols else values.crossJoin(F.broadcast(tf)))
-    w = Window.partitionBy("_tid").orderBy("_v")
+    """Order each (bounded) bracket once and pick all wanted positions in it."""
+    brackets = _brackets(targets)
+    frame = _bracket_frame(spark, brackets, group_cols, types)
+    w = Window.partitionBy("_bid").orderBy("_v")
     picked = (
-        joined.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == F.col("_k") + 1)
-        .select("_tid", "_v")
+        _joined(values, frame, group_cols)
+        .withColumn("_rn", F.row_number().over(w) - 1)
+        .where(F.array_contains("_ks", F.col("_rn")))
+        .select("_bid", "_rn", "_v")
         .collect()
     )
-    found = {r["_tid"]: r["_v"] for r in picked}
-    for t in targets:
-        t.value = found[t.tid]
-        t.done = True
+    found = {(r["_bid"], r["_rn"]): r["_v"] for r in picked}
+    for bid, ((_, _, _, base), ts) in enumerate(brackets.items()):
+        for t in ts:
+            t.value = found[(bid, t.rank - base)]
+            t.done = True
 
 
 def _narrow(spark, values, group_cols, types, targets, pivots, accuracy):
-    tf = _targets_frame(spark, targets, group_cols, types)
-    joined = _in_bracket(values.join(F.broadcast(tf), group_cols, "inner") if group_cols else values.crossJoin(F.broadcast(tf)))
+    """One pivot pass and one counting pass per round, shared by targets with the same bracket."""
+    brackets = _brackets(targets)
+    frame = _bracket_frame(spark, brackets, group_cols, types)
+    joined = _joined(values, frame, group_cols)
     probs = [(j + 1) / (pivots + 1) for j in range(pivots)]
-    piv_rows = joined.groupBy("_tid").agg(F.percentile_approx("_v", probs, accuracy).alias("_p")).collect()
-    piv = {r["_tid"]: sorted(set(r["_p"])) for r in piv_rows}
+    piv_rows = joined.groupBy("_bid").agg(F.percentile_approx("_v", probs, accuracy).alias("_p")).collect()
+    piv = {r["_bid"]: sorted(set(r["_p"])) for r in piv_rows}
     width = max(len(p) for p in piv.values())
     with_p = spark.createDataFrame(
-        [(tid, (p + [p[-1]] * (width - len(p)))) for tid, p in piv.items()],
-        T.StructType([T.StructField("_tid", T.IntegerType()), T.StructField("_piv", T.ArrayType(T.DoubleType()))]),
+        [(bid, (p + [p[-1]] * (width - len(p)))) for bid, p in piv.items()],
+        T.StructType([T.StructField("_bid", T.IntegerType()), T.StructField("_piv", T.ArrayType(T.DoubleType()))]),
     )
-    counted = joined.join(F.broadcast(with_p), "_tid")
+    counted = joined.join(F.broadcast(with_p), "_bid")
     aggs = []
     for j in range(width):
         aggs.append(F.sum(F.when(F.col("_v") <= F.col("_piv")[j], 1).otherwise(0)).cast("long").alias(f"le{j}"))
         aggs.append(F.sum(F.when(F.col("_v") < F.col("_piv")[j], 1).otherwise(0)).cast("long").alias(f"lt{j}"))
-    counts = {r["_tid"]: r for r in counted.groupBy("_tid").agg(*aggs).collect()}
-    for t in targets:
-        p = piv[t.tid]
-        row = counts[t.tid]
+    counts = {r["_bid"]: r for r in counted.groupBy("_bid").agg(*aggs).collect()}
+    for bid, (_, ts) in enumerate(brackets.items()):
+        p = piv[bid]
+        row = counts[bid]
         le = [row[f"le{j}"] for j in range(len(p))]
         lt = [row[f"lt{j}"] for j in range(len(p))]
-        k = t.rank - t.base
-        j = next((i for i in range(len(p)) if le[i] > k), None)
-        if j is not None and lt[j] <= k:
-            t.value, t.done = p[j], True
-            continue
-        if j is None:
-            t.lo, t.base, t.cnt = p[-1], t.base + le[-1], t.cnt - le[-1]
-        elif j == 0:
-            t.hi, t.cnt = p[0], lt[0]
-        else:
-            t.lo, t.hi, t.base, t.cnt = p[j - 1], p[j], t.base + le[j - 1], lt[j] - le[j - 1]
+        for t in ts:
+            _step(t, p, le, lt)
+
+
+def _step(t: _Target, p: list[float], le: list[int], lt: list[int]) -> None:
+    """Move a target into the pivot interval holding its rank, or resolve it on a tied pivot."""
+    k = t.rank - t.base
+    j = next((i for i in range(len(p)) if le[i] > k), None)
+    if j is not None and lt[j] <= k:
+        t.value, t.done = p[j], True
+    elif j is None:
+        t.lo, t.base, t.cnt = p[-1], t.base + le[-1], t.cnt - le[-1]
+    elif j == 0:
+        t.hi, t.cnt = p[0], lt[0]
+    else:
+        t.lo, t.hi, t.base, t.cnt = p[j - 1], p[j], t.base + le[j - 1], lt[j] - le[j - 1]
 
 
 def _lerp(a: float, b: float, t: float) -> float:

@@ -36,7 +36,8 @@ def approx_threshold(outcomes: DataFrame, q: float = 0.9) -> DataFrame:
 
 def approx_distinct_members(claim_lines: DataFrame) -> DataFrame:
     """Estimated distinct members per (plan_year, category), exact for small groups."""
-    lines = with_category(distinct_claim_lines(claim_lines)).select("plan_year", "category", "member_id")
+    lines = with_category(distinct_claim_lines(claim_lines, ["member_id", "plan_year", "service_category"]))
+    lines = lines.select("plan_year", "category", "member_id")
     est = lines.groupBy("plan_year", "category").agg(F.approx_count_distinct("member_id", HLL_RSD).alias("est"))
     small = est.where(F.col("est") < EXACT_BELOW).select("plan_year", "category")
     exact = (
@@ -53,7 +54,8 @@ def approx_distinct_members(claim_lines: DataFrame) -> DataFrame:
 
 def approx_paid_quantiles(claim_lines: DataFrame, qs=PAID_QUANTILES) -> DataFrame:
     """Per category: approximate paid-amount quantiles and the exact number of priced lines."""
-    lines = with_category(distinct_claim_lines(claim_lines)).where(F.col("paid_amount").isNotNull())
+    priced = claim_lines.where(F.col("paid_amount").isNotNull())
+    lines = with_category(distinct_claim_lines(priced, ["service_category", "paid_amount"]))
     agg = lines.groupBy("category").agg(
         F.percentile_approx("paid_amount", list(qs), QUANTILE_ACCURACY).alias("_v"),
         F.count(F.lit(1)).alias("n_lines"),
@@ -66,7 +68,7 @@ def approx_paid_quantiles(claim_lines: DataFrame, qs=PAID_QUANTILES) -> DataFram
 
 def heavy_hitters(claim_lines: DataFrame, share: float = 0.001) -> DataFrame:
     """Members holding more than `share` of a plan year's distinct lines, with their line counts."""
-    lines = distinct_claim_lines(claim_lines)
+    lines = distinct_claim_lines(claim_lines, ["member_id", "plan_year"])
     per_member = lines.groupBy("plan_year", "member_id").agg(F.count(F.lit(1)).alias("est_lines"))
     totals = lines.groupBy("plan_year").agg(F.count(F.lit(1)).alias("_L"))
     return (

@@ -72,7 +72,7 @@ def test_logistic_reaches_the_unique_optimum(spark):
     df, x, y = _toy_rows(spark)
     intercept, weights = models.fit_logistic(df, "features")
     beta = _newton(x, y)
-    assert [intercept, *weights] == pytest.approx(list(beta), abs=1e-4)
+    assert [intercept, *weights] == pytest.approx(list(beta), rel=1e-8, abs=1e-9)
 
 
 def test_predicted_class_half_goes_to_zero(spark):
