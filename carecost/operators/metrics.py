@@ -148,3 +148,28 @@ def top_fraction(ranked: DataFrame, k="0.05") -> DataFrame:
     totals = ranked.groupBy("model").agg(F.count(F.lit(1)).alias("_N"))
     n = F.greatest(F.lit(1), F.floor(F.col("_N").cast(T.DecimalType(20, 0)) * F.lit(Decimal(str(k))).cast(K_TYPE)).cast("long"))
     return ranked.join(F.broadcast(totals), "model").where(F.col("rank") <= n).drop("_N")
+
+
+def calibration_by_decile(scored: DataFrame) -> DataFrame:
+    """Per model and score decile (1 = highest scores): members, mean score and observed positive rate.
+
+    Deciles come from the global rank (ties by member_id), so every decile
+    holds floor or ceil of N/10 members; a well-calibrated model has mean
+    score close to the observed rate in each decile.
+    """
+    ranked = score_rank(scored)
+    totals = ranked.groupBy("model").agg(F.count(F.lit(1)).alias("_N"))
+    decile = (F.floor(F.lit(10) * (F.col("rank") - 1) / F.col("_N")) + 1).cast("int")
+    return (
+        ranked.join(F.broadcast(totals), "model")
+        .withColumn("decile", decile)
+        .groupBy("model", "decile")
+        .agg(
+            F.count(F.lit(1)).alias("members"),
+            F.min("score").alias("min_score"),
+            F.max("score").alias("max_score"),
+            F.avg("score").alias("mean_score"),
+            F.avg(F.col("label").cast("double")).alias("observed_rate"),
+        )
+        .orderBy("model", "decile")
+    )

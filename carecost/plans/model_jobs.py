@@ -100,7 +100,11 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_rows(spark: SparkSession, data_dir: str, seed: int = models.SEED) -> DataFrame:
     """Complete feature rows with their train/test split, checkpointed."""
-    feats = member_features(spark, data_dir)
+    return split_feature_rows(member_features(spark, data_dir), seed)
+
+
+def split_feature_rows(feats: DataFrame, seed: int = models.SEED) -> DataFrame:
+    """Complete rows of a feature table with their stratified train/test split, checkpointed."""
     proj = models.complete_rows(feature_projection(feats))
     labels = proj.select("member_id", F.col("label").cast("int").alias("label"))
     split = models.stratified_split(labels, seed).select("member_id", "split")

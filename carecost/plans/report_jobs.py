@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from carecost.operators import mars as mars_ops
 from carecost.operators import metrics, models
-from carecost.operators.features import feature_projection
 from carecost.operators.measures import measure_by_name, member_measure_gaps, quality_measure_report
 from carecost.plans.member_jobs import member_features
-from carecost.plans.model_jobs import split_rows
+from carecost.plans.model_jobs import split_feature_rows, split_rows
 from carecost.plans.storage import write_table
 from carecost.schemas import FEATURE_COLUMNS
 from carecost.session import checkpointed, new_work_path
@@ -139,19 +138,20 @@ def _model_report(spark, rows, fitted, comparison, base_rate) -> DataFrame:
     )
 
 
-def _base_rate(rows: DataFrame) -> float:
+def _base_rate(features: DataFrame) -> float:
+    """High-cost share over every current member, rounded half-even to 4 decimals."""
     from carecost.operators.profiles import population_summary
 
-    labels = rows.select(F.col("label").cast("int").alias("target_high_cost_y2"))
-    return population_summary(labels).collect()[0]["base_rate"]
+    return population_summary(features).collect()[0]["base_rate"]
 
 
 def model_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, compare and write the nested model report as JSON; returns the report row read back."""
-    rows = split_rows(spark, data_dir)
+    features = member_features(spark, data_dir)
+    rows = split_feature_rows(features)
     fitted = FittedModels(rows)
     comparison = compare_models(fitted.scored(rows.where(F.col("split") == "test")))
-    report = _model_report(spark, rows, fitted, comparison, _base_rate(rows))
+    report = _model_report(spark, rows, fitted, comparison, _base_rate(features))
     path = new_work_path(spark, "model_report")
     write_json_report(report, path)
     return spark.read.schema(report.schema).json(path)
@@ -176,6 +176,14 @@ def member_risk_scores(spark: SparkSession, data_dir: str, model: str = "mars")
     return write_table(spark, out, "member_risk_scores")
 
 
+def model_calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration of the three trained models on held-out members: mean score vs observed rate per decile."""
+    rows = split_rows(spark, data_dir)
+    fitted = FittedModels(rows)
+    scored = checkpointed(fitted.scored(rows.where(F.col("split") == "test")))
+    return metrics.calibration_by_decile(scored)
+
+
 def care_gap_outreach(spark: SparkSession, data_dir: str, k: str = "0.05", year: int = 2) -> DataFrame:
     """Top share k of members by model score who are eligible for chronic pharmacy engagement but miss it."""
     t = load_tables(spark, data_dir)
@@ -196,12 +204,10 @@ def high_cost_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = load_tables(spark, data_dir)
     features = write_table(spark, member_features(spark, data_dir), "member_features")
-    proj = models.complete_rows(feature_projection(features))
-    labels = proj.select("member_id", F.col("label").cast("int").alias("label"))
-    rows = checkpointed(proj.join(models.stratified_split(labels).select("member_id", "split"), "member_id"))
+    rows = split_feature_rows(features)
     fitted = FittedModels(rows)
     comparison = checkpointed(compare_models(fitted.scored(rows.where(F.col("split") == "test"))))
-    report = _model_report(spark, rows, fitted, comparison, _base_rate(rows))
+    report = _model_report(spark, rows, fitted, comparison, _base_rate(features))
     write_json_report(report, new_work_path(spark, "model_report"))
     write_measure_files(spark, quality_measure_report(t.members, t.claim_lines, 2))
     return comparison

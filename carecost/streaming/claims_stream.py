@@ -13,6 +13,7 @@ lost; that state lives in the RocksDB state store, which spills to disk.
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,13 +36,14 @@ def claim_line_stream(spark: SparkSession, data_dir: str, max_files_per_trigger:
     key = "spark.sql.streaming.stateStore.providerClass"
     if spark.conf.get(key, None) in (None, ""):
         spark.conf.set(key, ROCKSDB_PROVIDER)
-    name = table_path(data_dir, "claim_lines").rstrip("/").rsplit("/", 1)[-1]
-    return (
-        spark.readStream.schema(CLAIM_LINES_SCHEMA)
-        .option("pathGlobFilter", name)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(data_dir)
-    )
+    path = table_path(data_dir, "claim_lines")
+    reader = spark.readStream.schema(CLAIM_LINES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    local = "://" not in path or path.startswith("file:")
+    if local and not os.path.isdir(path.removeprefix("file:")):
+        # A single delivered file: watch its folder for that file name.
+        name = path.rstrip("/").rsplit("/", 1)[-1]
+        return reader.option("pathGlobFilter", name).parquet(data_dir)
+    return reader.parquet(path)
 
 
 def run_available(stream_writer, checkpoint: str) -> None:

@@ -117,3 +117,18 @@ def test_order_statistics_narrowing_path(spark):
     got = order_statistics(df, [], wanted, max_window_rows=40, pivots=4)
     ref = sorted(vals)
     assert got[()] == {r: float(ref[r]) for r in wanted[()]}
+
+
+def test_calibration_deciles_match_brute_force(spark):
+    df = _hot_rows(spark, n=1003)
+    got = {(r["model"], r["decile"]): r for r in metrics.calibration_by_decile(df).collect()}
+    rows = df.collect()
+    for model in ("a", "b"):
+        ordered = sorted((r for r in rows if r["model"] == model), key=lambda r: (-r["score"], r["member_id"]))
+        n = len(ordered)
+        for d in range(1, 11):
+            part = [r for i, r in enumerate(ordered) if (10 * i) // n + 1 == d]
+            g = got[(model, d)]
+            assert g["members"] == len(part)
+            assert g["mean_score"] == pytest.approx(sum(r["score"] for r in part) / len(part))
+            assert g["observed_rate"] == pytest.approx(sum(r["label"] for r in part) / len(part))
