@@ -182,7 +182,9 @@ def first_crossings(lines: DataFrame, threshold: Decimal) -> DataFrame:
     )
 
 
-def streaming_high_cost_alerts(spark: SparkSession, data_dir: str, threshold: str = "100000.00") -> DataFrame:
+def streaming_high_cost_alerts(
+    spark: SparkSession, data_dir: str, threshold: str = "100000.00", max_files_per_trigger: int = 100
+) -> DataFrame:
     """One alert per member when running year-2 paid first reaches threshold, independent of batching.
 
     Each micro-batch is merged into the claims table; members with year-2
@@ -200,7 +202,8 @@ def streaming_high_cost_alerts(spark: SparkSession, data_dir: str, threshold: st
         stored = claims.read().join(touched, "member_id", "left_semi")
         alerts.upsert(first_crossings(stored, Decimal(threshold)), delete_keys=touched)
 
-    run_available(claim_line_stream(spark, data_dir).writeStream.foreachBatch(handle), new_work_path(spark, "alerts-progress"))
+    stream = claim_line_stream(spark, data_dir, max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(handle), new_work_path(spark, "alerts-progress"))
     out = alerts.read()
     if out is None:
         return spark.createDataFrame([], "member_id string, alert_at timestamp, running_paid decimal(22,2)")
