@@ -10,10 +10,11 @@ present and adds nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carecost.operators.members import merge_member_snapshot
 from carecost.schemas import CLAIM_KEY, CLAIM_LINES_SCHEMA, MEMBERS_SCHEMA
-from carecost.session import new_work_path
+from carecost.session import broadcast_if_small, new_work_path
 
 
 def write_table(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -68,11 +69,29 @@ class ClaimsTable:
         return stored.select(*[f.name for f in CLAIM_LINES_SCHEMA.fields])
 
     def merge(self, batch: DataFrame) -> int:
-        """Append the batch's lines that are not stored yet; returns how many were new."""
-        fresh = batch.dropDuplicates(CLAIM_KEY)
-        if self.has_data:
-            fresh = fresh.join(self.read().select(*CLAIM_KEY), CLAIM_KEY, "left_anti")
-        fresh = fresh.select(*[f.name for f in CLAIM_LINES_SCHEMA.fields]).cache()
+        """Append the batch's lines that are not stored yet; returns how many were new.
+
+        Stored keys are looked up only in the batch's plan-year partitions and
+        probed with the batch's keys, broadcast when their count is checked
+        to be small, so a small batch scans the stored table without
+        shuffling it.
+        """
+        fresh = batch.select(*[f.name for f in CLAIM_LINES_SCHEMA.fields]).distinct().cache()
+        try:
+            if self.has_data:
+                keys = fresh.select(*CLAIM_KEY, "plan_year").distinct()
+                years = [r[0] for r in keys.select("plan_year").distinct().collect()]
+                stored = self.read().select(*CLAIM_KEY, "plan_year").where(F.col("plan_year").isin(years))
+                seen = stored.join(broadcast_if_small(keys.select(*CLAIM_KEY), 5_000_000), CLAIM_KEY, "left_semi")
+                new_rows = fresh.join(seen.select(*CLAIM_KEY), CLAIM_KEY, "left_anti")
+            else:
+                new_rows = fresh
+            return self._append(new_rows)
+        finally:
+            fresh.unpersist()
+
+    def _append(self, new_rows: DataFrame) -> int:
+        fresh = new_rows.cache()
         try:
             n = fresh.count()
             if n:
