@@ -176,13 +176,20 @@ def predicted_class(score: Column) -> Column:
 
 
 GBT_PARAMS = dict(maxIter=300, maxDepth=3, stepSize=0.05, subsamplingRate=0.8)
+ROWS_PER_TRAINING_PARTITION = 1_000_000
 
 
 def fit_gradient_boosting(train: DataFrame, seed: int = SEED, **params):
     """Boosted trees on the raw (unscaled) features; parameters default to 300 × depth 3 × 0.05 × 0.8."""
     settings = {**GBT_PARAMS, **params}
     gbt = GBTClassifier(featuresCol="_vec", labelCol="label", seed=seed, checkpointInterval=10, **settings)
-    data = train.select(array_to_vector("features").alias("_vec"), F.col("label").cast("double")).persist()
+    data = train.select(array_to_vector("features").alias("_vec"), F.col("label").cast("double"))
+    # Every tree level is a Spark job over all partitions; about a million rows
+    # per partition keeps per-task overhead small without limiting large inputs.
+    wanted = max(1, math.ceil(data.count() / ROWS_PER_TRAINING_PARTITION))
+    if wanted < data.rdd.getNumPartitions():
+        data = data.coalesce(wanted)
+    data = data.persist()
     try:
         return gbt.fit(data)
     finally:
