@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,29 +38,45 @@ STEMS = (4, 5)
 _WORDS = re.compile(r"\w+")
 
 
-def features(text: str | None) -> set[str]:
-    """The distinct lower-cased words of a text, and beginnings of words, marked by a hyphen."""
-    words = set(_WORDS.findall((text or "").lower()))
-    return words.union(*({f"{w[:n]}-" for w in words if len(w) >= n} for n in STEMS))
+def features(text: str | None, known: Collection[str] | None = None) -> Counter[str]:
+    """How often a text has each lower-cased word and, marked by a hyphen, each beginning of a word.
+
+    With known, only those features are counted.
+    """
+    words = Counter(_WORDS.findall((text or "").lower()))
+    found = Counter()
+    for n in (None, *STEMS):
+        names = {w: w if n is None else f"{w[:n]}-" for w in words if n is None or len(w) >= n}
+        if known is None or not known.isdisjoint(names.values()):
+            for word, name in names.items():
+                if known is None or name in known:
+                    found[name] += words[word]
+    return found
+
+
+def length(text: str | None) -> float:
+    """The logarithm of a text's size: the longer it is, the more evidence a verdict takes."""
+    return float(np.log2(1 + len(text or "") / 100))
 
 
 @dataclass(frozen=True)
 class SeverityModel:
     weights: dict[str, float]
+    length_weight: float
     thresholds: tuple[float, ...]
 
     def severity(self, text: str | None) -> float:
         """Expected severity grade, between 0 and the highest grade."""
-        words = set(_WORDS.findall((text or "").lower()))
-        known = self.weights.keys() & words
-        for n in STEMS:
-            known |= self.weights.keys() & {f"{w[:n]}-" for w in words if len(w) >= n}
-        score = sum(self.weights[f] for f in sorted(known))
+        found = features(text, self.weights.keys())
+        score = self.length_weight * length(text)
+        score += sum(self.weights[f] * float(np.log2(1 + found[f])) for f in sorted(found))
         return float(sum(1 / (1 + np.exp(np.clip(t - score, -50, 50))) for t in self.thresholds))
 
 
-def fit_ordinal(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, n_features: int, steps: int = 600):
-    """Weights and ascending thresholds of the cumulative-link model, for binary features given as (row, column).
+def fit_ordinal(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.ndarray, n_features: int, steps: int = 1_500
+) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and ascending thresholds of the cumulative-link model, for features given as (row, column, value).
 
     Maximises the likelihood of the grades less a small squared penalty, by Adam.
     """
@@ -72,7 +88,7 @@ def fit_ordinal(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, n_fea
     for step in range(1, steps + 1):
         gaps = np.log1p(np.exp(params[n_features + 1:]))
         cuts = params[n_features] + np.concatenate(([0.0], np.cumsum(gaps)))
-        score = np.bincount(rows, weights=params[columns], minlength=n)
+        score = np.bincount(rows, weights=params[columns] * values, minlength=n)
         above = 1 / (1 + np.exp(-np.clip(score[:, None] - cuts, -40, 40)))
         edges = np.concatenate((np.ones((n, 1)), above, np.zeros((n, 1))), axis=1)
         slopes = edges * (1 - edges)
@@ -85,7 +101,7 @@ def fit_ordinal(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, n_fea
         by_cut = by_cut[1:-1]
         later = np.cumsum(by_cut[::-1])[::-1]
         gradient = np.concatenate((
-            np.bincount(columns, weights=by_score[rows], minlength=n_features) - 1e-5 * params[:n_features],
+            np.bincount(columns, weights=by_score[rows] * values, minlength=n_features) - 1e-5 * params[:n_features],
             [later[0]], later[1:] / (1 + np.exp(-params[n_features + 1:])),
         ))
         first = 0.9 * first + 0.1 * gradient
@@ -117,8 +133,8 @@ def fit_severity(
 ) -> SeverityModel:
     """Fits the model on at most `labelled` labelled documents, chosen by a hash of their id.
 
-    Features are those that at least five toxic documents hold and that are more
-    frequent among toxic than among harmless ones. Without toxic labels every
+    Features are those that at least five toxic documents hold, and of whose
+    documents at least three in four are toxic. Without toxic labels every
     text gets severity 0.
     """
     chosen = (
@@ -130,29 +146,36 @@ def fit_severity(
     counts = sample.mapInArrow(_count_features, "feature string, n long, n_toxic long").groupBy("feature").agg(
         F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")
     )
-    marked = counts.where("n_toxic >= 5 AND 2 * n_toxic > n").orderBy(F.desc("n_toxic"), "feature").limit(FEATURES)
+    marked = counts.where("n_toxic >= 5 AND 4 * n_toxic >= 3 * n").orderBy(F.desc("n_toxic"), "feature").limit(FEATURES)
     names = [r["feature"] for r in marked.select("feature").collect()]
     if not names:
-        return SeverityModel({}, (50.0,) * GRADES)
+        return SeverityModel({}, 0.0, (50.0,) * GRADES)
     place = {f: i for i, f in enumerate(names)}
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sorted(place[f] for f in place.keys() & features(t)) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found, pa.list_(pa.int32())), batch.column("toxic")], names=["found", "toxic"]
-            )
-
-    rows = sample.mapInArrow(index, "found array<int>, toxic boolean").toPandas()
-    counts_of = rows["found"].map(len).to_numpy()
+            texts = batch.column("text").to_pylist()
+            found = [sorted((place[f], n) for f, n in features(t, place.keys()).items()) for t in texts]
+            yield pa.RecordBatch.from_pydict({
+                "found": pa.array([[f for f, _ in row] for row in found], pa.list_(pa.int32())),
+                "times": pa.array([[n for _, n in row] for row in found], pa.list_(pa.int32())),
+                "length": pa.array(map(length, texts), pa.float64()), "toxic": batch.column("toxic"),
+            })
+
+    rows = sample.mapInArrow(index, "found array<int>, times array<int>, length double, toxic boolean").toPandas()
     toxic = rows["toxic"].to_numpy(bool)
     whole = np.array([not f.endswith("-") for f in names])
     words = np.array([whole[list(f)].sum() if len(f) else 0 for f in rows["found"]])
     cuts = np.quantile(words[toxic], np.arange(1, GRADES) / GRADES)
     grades = np.where(toxic, 1 + np.searchsorted(cuts, words, side="left"), 0)
-    columns = np.concatenate([np.asarray(f, np.int64) for f in rows["found"]])
-    weights, thresholds = fit_ordinal(np.repeat(np.arange(len(rows)), counts_of), columns, grades, len(names))
-    return SeverityModel(dict(zip(names, map(float, weights))), tuple(map(float, thresholds)))
+    place_of = np.arange(len(rows))
+    weights, thresholds = fit_ordinal(
+        np.concatenate([np.repeat(place_of, rows["found"].map(len)), place_of]),
+        np.concatenate([*(np.asarray(f, np.int64) for f in rows["found"]), np.full(len(rows), len(names))]),
+        np.concatenate([*(np.log2(1 + np.asarray(n, float)) for n in rows["times"]), rows["length"]]),
+        grades, len(names) + 1,
+    )
+    return SeverityModel(dict(zip(names, map(float, weights))), float(weights[-1]), tuple(map(float, thresholds)))
 
 
 def expected_severity(model: SeverityModel, text: Column) -> Column:
