@@ -22,7 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled pages that the weights are learned from, at most.
+from carecost.llm.sampling import bounded_sample
+
+#: Labelled pages that the weights are learned from.
 LABELLED = 400
 ROUNDS = 5
 
@@ -206,10 +208,14 @@ def main_text(source: str | None, weights: Mapping[str, float]) -> str:
     return "\n".join(b for b in (" ".join(b.split()) for b in blocks) if b)
 
 
-def fit_weights(pages: DataFrame, html_col: str = "html", labelled: int = LABELLED) -> dict[str, float]:
-    """Weights from at most `labelled` pages with a marked article, chosen by a hash of the page."""
-    marked = pages.select(F.col(html_col).alias("html")).where(F.lower("html").rlike("<(article|main)[ >]"))
-    return learn_weights([r["html"] for r in marked.orderBy(F.xxhash64("html")).limit(labelled).collect()])
+def fit_weights(
+    pages: DataFrame, id_col: str = "page_id", html_col: str = "html", labelled: int = LABELLED
+) -> dict[str, float]:
+    """Weights from about `labelled` pages with a marked article, chosen by a hash of their id."""
+    marked = pages.select(F.col(id_col).alias("id"), F.col(html_col).alias("html")).where(
+        F.lower("html").rlike("<(article|main)[ >]")
+    )
+    return learn_weights([r["html"] for r in bounded_sample(marked, "id", labelled).collect()])
 
 
 def extract_text(

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecost.llm.components import connected_components, unite
+from carecost.llm.sampling import bounded_sample
 from carecost.session import checkpointed
 
 #: Fingerprints from which the upper levels of the trees are grown, at most.
@@ -138,7 +139,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     """
     reach = max_bits // 2
     total = prints.count()
-    sample = prints.orderBy(F.xxhash64("print")).limit(SAMPLE).select("print").toPandas()["print"]
+    sample = bounded_sample(prints, "print", SAMPLE, total).select("print").toPandas()["print"]
     sample = sample.to_numpy(np.int64).view(np.uint64)
     most = max(16.0, LEAF * len(sample) / max(1, total))
     trees = [grow(_half(sample, half), reach, most) for half in (0, 1)]

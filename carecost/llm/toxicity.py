@@ -23,9 +23,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carecost.llm.sampling import bounded_sample
 from carecost.session import checkpointed
 
-#: Labelled documents that the model is fitted on, at most.
+#: Labelled documents that the model is fitted on.
 LABELLED = 12_000
 #: Features that the model weighs, at most.
 FEATURES = 4_096
@@ -131,16 +132,14 @@ def fit_severity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
     labelled: int = LABELLED,
 ) -> SeverityModel:
-    """Fits the model on at most `labelled` labelled documents, chosen by a hash of their id.
+    """Fits the model on about `labelled` labelled documents, chosen by a hash of their id.
 
     Features are those that at least five toxic documents hold, and of whose
     documents at least three in four are toxic. Without toxic labels every
     text gets severity 0.
     """
-    chosen = (
-        labels.select(F.col(id_col).alias("id"), (F.col(label_col) > 0).alias("toxic")).dropna()
-        .orderBy(F.xxhash64("id"), "id", "toxic").limit(labelled)
-    )
+    known = labels.select(F.col(id_col).alias("id"), (F.col(label_col) > 0).alias("toxic")).dropna()
+    chosen = bounded_sample(known, "id", labelled)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sample = checkpointed(texts.join(F.broadcast(chosen), "id").select("text", "toxic"))
     counts = sample.mapInArrow(_count_features, "feature string, n long, n_toxic long").groupBy("feature").agg(

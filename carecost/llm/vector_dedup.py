@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecost.llm.components import connected_components, unite
+from carecost.llm.sampling import bounded_sample
 from carecost.session import checkpointed
 
 #: Vectors that the codebooks are fitted on, at most.
@@ -149,7 +150,7 @@ def near_duplicate_vectors(
     lone = (F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     if not total:
         return rows.select(F.col("id").alias(id_col), *lone)
-    sample = distinct.orderBy(F.xxhash64("v"), "id").limit(SAMPLE).select("v").toArrow()
+    sample = bounded_sample(distinct, "id", SAMPLE, total).select("v").toArrow()
     index = MultiIndex(_matrix(sample.column("v").combine_chunks(), width), total, cosine)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
