@@ -29,7 +29,7 @@ from carecost.session import checkpointed
 #: Vectors that the codebooks are fitted on, at most.
 SAMPLE = 16_384
 #: Share of the partners at the lowest cosine that each vector must find.
-RECALL = 0.999
+RECALL = 0.99
 #: Vectors wanted per cell, codewords per half at most, and stored vectors per block of a cell.
 PER_CELL, CODEWORDS, BLOCK = 256, 256, 4_096
 
