@@ -13,6 +13,8 @@ their partition id, so offsets and local positions agree by construction.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +34,8 @@ def running_totals(
     """Adds, per group, running sums in the given total order (current row included).
 
     ``order`` must be a total order within a group (end with a unique key),
-    so that running values do not depend on partitioning. With few groups
+    so that running values do not depend on partitioning. Rows with a null
+    group column form a group of their own. With few groups
     (models, labels) the per-partition offsets are broadcast; with many
     groups (members) they are joined back by a shuffle join, since their
     number grows with the groups. Either way a group with an outsized share
@@ -54,17 +57,20 @@ def running_totals(
     )
     totals = ranged.groupBy("_pid", *group_cols).agg(*[F.sum(f"_inc_{n}").alias(f"_tot_{n}") for n in names])
     w_prev = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    keys = ["_pid", *group_cols]
     offsets = totals.select(
-        "_pid", *group_cols, *[F.coalesce(F.sum(f"_tot_{n}").over(w_prev), F.lit(0)).alias(f"_off_{n}") for n in names]
+        *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
+        *[F.coalesce(F.sum(f"_tot_{n}").over(w_prev), F.lit(0)).alias(f"_off_{n}") for n in names]
     )
     w_local = Window.partitionBy("_pid", *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged
     for n in names:
         local = local.withColumn(f"_loc_{n}", F.sum(f"_inc_{n}").over(w_local))
-    joined = local.join(F.broadcast(offsets) if few_groups else offsets, ["_pid", *group_cols], "left")
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_key_{i}")) for i, k in enumerate(keys)))
+    joined = local.join(F.broadcast(offsets) if few_groups else offsets, same)
     for n in names:
         joined = joined.withColumn(n, (F.col(f"_off_{n}") + F.col(f"_loc_{n}")).cast("long"))
-    drop = ["_pid"] + [f"_{k}_{n}" for n in names for k in ("inc", "loc", "off")]
+    drop = ["_pid", *(f"_key_{i}" for i in range(len(keys)))] + [f"_{k}_{n}" for n in names for k in ("inc", "loc", "off")]
     return joined.drop(*drop)
 
 
