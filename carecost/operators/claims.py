@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from carecost.functions.columns import normalize_category
 from carecost.schemas import CATEGORIES, CLAIM_KEY, CLAIM_LINES_SCHEMA, MONEY_SUM_TYPE
-from carecost.session import broadcast_if_small
 
 CLAIM_COLUMNS = [f.name for f in CLAIM_LINES_SCHEMA.fields]
 
@@ -57,12 +56,11 @@ def year_category_claims(claim_lines: DataFrame, year: int, category: str | None
 def known_member_flag(lines: DataFrame, members: DataFrame, name: str = "known_member") -> DataFrame:
     """Adds a boolean telling whether the line's member_id exists in members.
 
-    The member-id set is broadcast only after a row-count check; beyond it
-    the join is a shuffle join and adaptive skew handling splits the
-    partition of a member holding an outsized share of lines.
+    Adaptive execution broadcasts the member ids if their measured size is
+    small, and else splits the partition of a member with an outsized share of lines.
     """
     ids = members.select("member_id").distinct().withColumn(name, F.lit(True))
-    joined = lines.join(broadcast_if_small(ids, 2_000_000), "member_id", "left")
+    joined = lines.join(ids, "member_id", "left")
     return joined.withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 
@@ -83,12 +81,12 @@ def validate_claim_lines(claim_lines: DataFrame, members: DataFrame) -> DataFram
 def unknown_member_claims(claim_lines: DataFrame, members: DataFrame) -> DataFrame:
     """Per plan year: lines, distinct members and paid amount of lines naming no known member."""
     lines = distinct_claim_lines(claim_lines, ["member_id", "plan_year", "paid_amount"])
-    ids = members.select("member_id").distinct()
-    unknown = lines.join(broadcast_if_small(ids, 2_000_000), "member_id", "left_anti")
+    per_member = lines.groupBy("plan_year", "member_id").agg(
+        F.count(F.lit(1)).alias("lines"), money_sum("paid_amount").alias("paid")
+    )
+    unknown = per_member.join(members.select("member_id").distinct(), "member_id", "left_anti")
     return unknown.groupBy("plan_year").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.countDistinct("member_id").alias("members"),
-        money_sum("paid_amount").alias("paid"),
+        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("members"), money_sum("paid").alias("paid")
     )
 
 

@@ -25,7 +25,7 @@ from carecost.schemas import (
     PLAN_TYPES,
     SDOH_INDICES,
 )
-from carecost.session import broadcast_if_small, checkpointed
+from carecost.session import checkpointed
 
 HIGH_COST_QUANTILE = 0.9
 
@@ -109,14 +109,9 @@ def encoding_columns() -> list[F.Column]:
     return cols
 
 
-def sdoh_lookup(sdoh: DataFrame) -> DataFrame:
-    """Area table ready for a lookup join, broadcast behind a size check."""
-    return broadcast_if_small(sdoh.select("zip3", *SDOH_INDICES), 100_000)
-
-
 def enrich_with_sdoh(members: DataFrame, sdoh: DataFrame) -> DataFrame:
     """Attach the four area indices on exact zip3; unknown or null areas give nulls."""
-    return members.join(sdoh_lookup(sdoh), "zip3", "left")
+    return members.join(sdoh.select("zip3", *SDOH_INDICES), "zip3", "left")
 
 
 def feature_frame(members: DataFrame, claim_lines: DataFrame, sdoh: DataFrame) -> DataFrame:
@@ -126,16 +121,22 @@ def feature_frame(members: DataFrame, claim_lines: DataFrame, sdoh: DataFrame) -
 
 def frame_from_totals(current: DataFrame, totals: DataFrame, sdoh: DataFrame) -> DataFrame:
     """Unlabelled feature rows from current members and per-member claim totals."""
-    base = enrich_with_sdoh(current.join(totals, "member_id", "left"), sdoh)
-    return base.select(
+    return enrich_with_sdoh(member_frame(current, totals), sdoh).select(
+        "member_id", *FEATURE_COLUMNS, "y2_total_paid"
+    )
+
+
+def member_frame(current: DataFrame, totals: DataFrame) -> DataFrame:
+    """Feature rows with the member's area code in place of the area indices."""
+    return current.join(totals, "member_id", "left").select(
         "member_id",
+        "zip3",
         "age",
         "months_enrolled_y1",
         *CONDITION_COLUMNS,
         *utilization_columns(),
         *spend_by_category_columns(),
         *acute_visit_columns(),
-        *SDOH_INDICES,
         *encoding_columns(),
         outcome_column(),
     )

@@ -1,8 +1,7 @@
-"""Illustrative care-quality measures: eligible population → numerator → rate.
+"""Illustrative care-quality measures: who should have had certain care, and who had it.
 
-These are simplified proxies of the measure pattern, NOT certified quality
-measure logic (no licensed value sets, continuous-enrolment rules or
-certified engines). Each measure is data: a label, an eligibility condition
+They show how such measures are computed and must not be reported as official
+rates: they look at claim categories only. Each measure is data: a label, an eligibility condition
 and a "met" condition over a member's visit counts for one plan year.
 
 All five measures, and any segmentation of them, come from one aggregate
@@ -21,7 +20,7 @@ from carecost.functions.columns import count_where, normalize_plan, safe_rate
 from carecost.operators.claims import distinct_claim_lines, with_category
 from carecost.operators.members import current_members
 from carecost.schemas import CATEGORIES, CONDITION_COLUMNS
-from carecost.session import broadcast_if_small
+from carecost.session import checkpointed
 
 DEFAULT_MEASURE_YEAR = 2
 
@@ -133,19 +132,23 @@ def quality_measures_by_area(members: DataFrame, claim_lines: DataFrame, year: i
 
 
 def quality_measure_report(members: DataFrame, claim_lines: DataFrame, year: int = DEFAULT_MEASURE_YEAR) -> DataFrame:
-    """Overall and per-plan measures from a single rollup over the plan segment."""
+    """Overall and per-plan measures; the overall counts are sums of the per-plan counts.
+
+    The few per-plan counts are checkpointed, so writing and returning the
+    report reads the claims once. Without members the overall rows count zero.
+    """
     rows = member_visit_crosstab(members, claim_lines, year).withColumn("plan_type", normalize_plan("plan_type"))
-    ms = measures()
-    aggs = [F.grouping("plan_type").alias("_overall")]
-    for m in ms:
-        aggs.append(count_where(m.eligible).alias(f"_e{m.ordinal}"))
-        aggs.append(count_where(m.eligible & m.met).alias(f"_m{m.ordinal}"))
-    wide = rows.rollup("plan_type").agg(*aggs)
-    wide = wide.withColumn("scope", F.when(F.col("_overall") == 1, "overall").otherwise("plan"))
-    long = explode_measures(wide, ["scope", "plan_type", "_overall"])
-    return long.orderBy(F.col("_overall").desc(), F.col("plan_type").asc_nulls_last(), "ordinal").select(
-        "scope", "plan_type", "ordinal", "measure", "eligible_population", "numerator", "rate_pct"
+    counts = {}
+    for m in measures():
+        counts |= {f"_e{m.ordinal}": m.eligible, f"_m{m.ordinal}": m.eligible & m.met}
+    by_plan = checkpointed(rows.groupBy("plan_type").agg(*[count_where(c).alias(n) for n, c in counts.items()]))
+    overall = by_plan.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in counts])
+    wide = by_plan.withColumn("scope", F.lit("plan")).unionByName(
+        overall.withColumns({"scope": F.lit("overall"), "plan_type": F.lit(None).cast("string")})
     )
+    return explode_measures(wide, ["scope", "plan_type"]).orderBy(
+        F.col("scope"), F.col("plan_type").asc_nulls_last(), "ordinal"
+    ).select("scope", "plan_type", "ordinal", "measure", "eligible_population", "numerator", "rate_pct")
 
 
 def member_measure_gaps(members: DataFrame, claim_lines: DataFrame, year: int = DEFAULT_MEASURE_YEAR) -> DataFrame:
@@ -188,13 +191,12 @@ def cohort_members(
 def cohort_claims(members: DataFrame, claim_lines: DataFrame, plan: str = "Medicare Advantage") -> DataFrame:
     """Distinct claim lines (any year) of current members of one canonical plan type.
 
-    The cohort is broadcast when its size is checked to be small, so a member
-    with an outsized share of lines is never one join partition; beyond the
-    bound the semi-join shuffles and adaptive execution splits skewed partitions.
+    Adaptive execution broadcasts a cohort whose measured size is small, and
+    else splits the partition of a member with an outsized share of lines.
     """
     cohort = current_members(members).where(normalize_plan("plan_type") == plan).select("member_id")
     cols = ["member_id", "plan_year", "service_category", "paid_amount", "service_day"]
     lines = distinct_claim_lines(claim_lines, cols)
-    return lines.join(broadcast_if_small(cohort, 2_000_000), "member_id", "left_semi").select(
+    return lines.join(cohort, "member_id", "left_semi").select(
         "claim_id", "line_no", "member_id", "plan_year", "service_category", "paid_amount", "service_day"
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,6 @@ from carecost.operators.ranking import rank_rows, running_totals
 
 DEFAULT_KS = ("0.05", "0.10", "0.20")
 GAIN_BUDGETS = tuple(f"{i * 0.02:.2f}" for i in range(1, 26))
-K_TYPE = T.DecimalType(4, 2)
 
 
 def score_rank(scored: DataFrame) -> DataFrame:
@@ -97,31 +96,40 @@ def roc_curve(confusion: DataFrame) -> DataFrame:
     return start.unionByName(curve)
 
 
+def budget_size(members: Column, k: str | Decimal) -> Column:
+    """max(1, floor(N·k)) in exact decimals, whatever the number of places of k."""
+    k = Decimal(str(k))
+    places = max(0, -k.as_tuple().exponent)
+    share = F.lit(k).cast(T.DecimalType(places + 2, places))
+    return F.greatest(F.lit(1), F.floor(members.cast(T.DecimalType(18, 0)) * share).cast("long"))
+
+
 def top_counts(ranked: DataFrame, ks) -> DataFrame:
     """Per model and budget k: n = max(1, floor(N·k)), hits among rank ≤ n, n_members (N) and n_positive (P).
 
     One conditional aggregate per budget over the ranked rows; no join
-    multiplies the member rows by the number of budgets.
+    multiplies the member rows by the number of budgets. Column k has two
+    places, or as many as the finest budget needs.
     """
     ks = [Decimal(str(k)) for k in ks]
+    places = max(2, *(-k.as_tuple().exponent for k in ks))
     totals = ranked.groupBy("model").agg(
         F.count(F.lit(1)).alias("n_members"),
         F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).cast("long").alias("n_positive"),
     )
-
-    def n_of(k):
-        return F.greatest(F.lit(1), F.floor(F.col("n_members").cast(T.DecimalType(20, 0)) * F.lit(k).cast(K_TYPE)).cast("long"))
-
-    with_n = ranked.join(F.broadcast(totals), "model")
-    aggs = [
-        F.sum(F.when((F.col("rank") <= n_of(k)) & (F.col("label") == 1), 1).otherwise(0)).cast("long").alias(f"_h{i}")
+    sized = ranked.join(F.broadcast(totals), "model")
+    hits = sized.groupBy("model", "n_members", "n_positive").agg(*[
+        F.count_if((F.col("rank") <= budget_size(F.col("n_members"), k)) & (F.col("label") == 1)).alias(f"_h{i}")
+        for i, k in enumerate(ks)
+    ])
+    budgets = F.array(*[
+        F.struct(
+            F.lit(k).cast(T.DecimalType(places + 2, places)).alias("k"),
+            budget_size(F.col("n_members"), k).alias("n"), F.col(f"_h{i}").alias("hits"),
+        )
         for i, k in enumerate(ks)
-    ]
-    hits = with_n.groupBy("model").agg(*aggs)
-    budgets = F.array(*[F.struct(F.lit(k).cast(K_TYPE).alias("k"), F.col(f"_h{i}").alias("hits")) for i, k in enumerate(ks)])
-    long = hits.select("model", F.inline(budgets)).join(F.broadcast(totals), "model")
-    n = F.greatest(F.lit(1), F.floor(F.col("n_members").cast(T.DecimalType(20, 0)) * F.col("k")).cast("long"))
-    return long.withColumn("n", n)
+    ])
+    return hits.select("model", "n_members", "n_positive", F.inline(budgets))
 
 
 def lift_at_k(ranked: DataFrame, ks=DEFAULT_KS) -> DataFrame:
@@ -146,8 +154,7 @@ def gain_curve(ranked: DataFrame, ks=GAIN_BUDGETS) -> DataFrame:
 def top_fraction(ranked: DataFrame, k="0.05") -> DataFrame:
     """The outreach list: per model, members with rank ≤ max(1, floor(N·k))."""
     totals = ranked.groupBy("model").agg(F.count(F.lit(1)).alias("_N"))
-    n = F.greatest(F.lit(1), F.floor(F.col("_N").cast(T.DecimalType(20, 0)) * F.lit(Decimal(str(k))).cast(K_TYPE)).cast("long"))
-    return ranked.join(F.broadcast(totals), "model").where(F.col("rank") <= n).drop("_N")
+    return ranked.join(F.broadcast(totals), "model").where(F.col("rank") <= budget_size(F.col("_N"), k)).drop("_N")
 
 
 def calibration_by_decile(scored: DataFrame) -> DataFrame:

@@ -70,6 +70,13 @@ def complete_rows(projection: DataFrame) -> DataFrame:
     )
 
 
+def fill_missing(rows: DataFrame, fit_rows: DataFrame) -> DataFrame:
+    """Replaces null features by their mean over fit_rows (0 where that has no value)."""
+    means, _ = feature_stats(fit_rows)
+    filled = [F.coalesce(F.col("features")[i], F.lit(float(m or 0.0))) for i, m in enumerate(means)]
+    return rows.withColumn("features", F.array(*filled))
+
+
 def feature_stats(rows: DataFrame, width: int = len(FEATURE_COLUMNS)) -> tuple[list[float], list[float]]:
     """Per-position mean and population deviation (1 where the deviation is 0)."""
     aggs = []
@@ -146,6 +153,8 @@ def fit_logistic(rows: DataFrame, input_col: str, max_iter: int = 100, tol: floa
             beta, hess, grad, objective = trial, t_hess, t_grad, t_obj
             if moved < tol:
                 break
+        else:
+            raise RuntimeError(f"logistic regression did not converge in {max_iter} steps")
     finally:
         data.unpersist()
     return float(beta[0]), [float(b) for b in beta[1:]]
@@ -176,20 +185,20 @@ def predicted_class(score: Column) -> Column:
 
 
 GBT_PARAMS = dict(maxIter=300, maxDepth=3, stepSize=0.05, subsamplingRate=0.8)
-ROWS_PER_TRAINING_PARTITION = 1_000_000
 
 
-def fit_gradient_boosting(train: DataFrame, seed: int = SEED, **params):
-    """Boosted trees on the raw (unscaled) features; parameters default to 300 × depth 3 × 0.05 × 0.8."""
+def fit_gradient_boosting(train: DataFrame, seed: int = SEED, partitions: int | None = None, **params):
+    """Boosted trees on the raw (unscaled) features; parameters default to 300 × depth 3 × 0.05 × 0.8.
+
+    Training runs over `partitions` partitions, by default as many
+    as the cluster has cores. Rows are sampled per partition, so the same number
+    of partitions gives the same model.
+    """
     settings = {**GBT_PARAMS, **params}
     gbt = GBTClassifier(featuresCol="_vec", labelCol="label", seed=seed, checkpointInterval=10, **settings)
-    data = train.select(array_to_vector("features").alias("_vec"), F.col("label").cast("double"))
-    # Every tree level is a Spark job over all partitions; about a million rows
-    # per partition keeps per-task overhead small without limiting large inputs.
-    wanted = max(1, math.ceil(data.count() / ROWS_PER_TRAINING_PARTITION))
-    if wanted < data.rdd.getNumPartitions():
-        data = data.coalesce(wanted)
-    data = data.persist()
+    partitions = partitions or train.sparkSession.sparkContext.defaultParallelism
+    dealt = train.repartition(partitions, "features").sortWithinPartitions("features", "label")
+    data = dealt.select(array_to_vector("features").alias("_vec"), F.col("label").cast("double")).persist()
     try:
         return gbt.fit(data)
     finally:

@@ -2,10 +2,8 @@
 
 Quantiles use Spark's mergeable Greenwald-Khanna summary (percentile_approx)
 with accuracy 10,000, i.e. a rank error of at most 0.01% of the rows, far
-inside the 1% the reports promise. Distinct counts use HyperLogLog++ with
-a 1% relative standard deviation; groups whose estimate is small are
-recounted exactly, since a sketch's error matters most there and exact
-counting of small groups is cheap. Heavy hitters come from a partial
+inside the 1% the reports promise. Distinct members are counted exactly, as
+there are few groups per member. Heavy hitters come from a partial
 (map-side combined) count per member, which is one pass and exact.
 """
 
@@ -17,8 +15,6 @@ from pyspark.sql import functions as F
 from carecost.operators.claims import distinct_claim_lines, with_category
 
 QUANTILE_ACCURACY = 10_000
-HLL_RSD = 0.01
-EXACT_BELOW = 200
 PAID_QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 
@@ -35,21 +31,13 @@ def approx_threshold(outcomes: DataFrame, q: float = 0.9) -> DataFrame:
 
 
 def approx_distinct_members(claim_lines: DataFrame) -> DataFrame:
-    """Estimated distinct members per (plan_year, category), exact for small groups."""
+    """Distinct members per (plan_year, category), null being a category.
+
+    Repeats are dropped on the map side first, so counting exactly moves one row per member and group.
+    """
     lines = with_category(distinct_claim_lines(claim_lines, ["member_id", "plan_year", "service_category"]))
-    lines = lines.select("plan_year", "category", "member_id")
-    est = lines.groupBy("plan_year", "category").agg(F.approx_count_distinct("member_id", HLL_RSD).alias("est"))
-    small = est.where(F.col("est") < EXACT_BELOW).select("plan_year", "category")
-    exact = (
-        lines.join(F.broadcast(small), ["plan_year", "category"], "left_semi")
-        .groupBy("plan_year", "category")
-        .agg(F.countDistinct("member_id").alias("exact"))
-    )
-    keys = ["plan_year", "category"]
-    joined = est.join(exact, [est[k].eqNullSafe(exact[k]) for k in keys], "left").select(
-        *[est[k] for k in keys], est["est"], exact["exact"]
-    )
-    return joined.select(*keys, F.coalesce("exact", "est").cast("long").alias("est_members"))
+    served = lines.select("plan_year", "category", "member_id").distinct()
+    return served.groupBy("plan_year", "category").agg(F.count(F.lit(1)).alias("est_members"))
 
 
 def approx_paid_quantiles(claim_lines: DataFrame, qs=PAID_QUANTILES) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecost.operators import measures as ms
+from carecost.sources.sinks import read_measure_files, write_measure_files
 from carecost.sources.tables import load_tables
 
 
@@ -86,22 +87,18 @@ def cohort_claims(spark: SparkSession, data_dir: str, plan: str = "Medicare Adva
     return ms.cohort_claims(members, lines, plan)
 
 
-def quality_measure_report(spark: SparkSession, data_dir: str, year: int = ms.DEFAULT_MEASURE_YEAR) -> DataFrame:
+def quality_measure_report(
+    spark: SparkSession, data_dir: str, year: int = ms.DEFAULT_MEASURE_YEAR, output: str | None = None
+) -> DataFrame:
     """Overall and per-plan measures, both written as CSV files; returns the combined rows."""
-    from carecost.sources.sinks import write_measure_files
-
-    members, lines = _tables(spark, data_dir)
-    report = ms.quality_measure_report(members, lines, year)
-    write_measure_files(spark, report)
+    report = ms.quality_measure_report(*_tables(spark, data_dir), year)
+    write_measure_files(spark, report, output)
     return report.select("scope", "plan_type", "measure", "eligible_population", "numerator", "rate_pct")
 
 
-def measure_csv_export(spark: SparkSession, data_dir: str, year: int = ms.DEFAULT_MEASURE_YEAR) -> DataFrame:
-    """Write both measure CSV files (twice: reruns overwrite) and return them read back."""
-    from carecost.sources.sinks import read_measure_files, write_measure_files
-
-    members, lines = _tables(spark, data_dir)
-    report = ms.quality_measure_report(members, lines, year)
-    paths = write_measure_files(spark, report)
-    paths = write_measure_files(spark, report, paths)
-    return read_measure_files(spark, paths)
+def measure_csv_export(
+    spark: SparkSession, data_dir: str, year: int = ms.DEFAULT_MEASURE_YEAR, output: str | None = None
+) -> DataFrame:
+    """Write both measure CSV files and return them read back; files of an earlier run are replaced."""
+    report = ms.quality_measure_report(*_tables(spark, data_dir), year)
+    return read_measure_files(spark, write_measure_files(spark, report, output))

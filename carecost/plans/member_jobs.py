@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carecost.operators import features as feat
 from carecost.operators.members import current_members, distinct_plan_types as plan_segments
+from carecost.plans.storage import member_table, upsert_members, write_table
+from carecost.session import checkpointed, new_work_path
 from carecost.sources.tables import load_tables, read_table
 
 
-def member_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest version of every member from the delivered member records."""
-    from carecost.plans.storage import upsert_member_snapshot
-
-    return upsert_member_snapshot(spark, read_table(spark, data_dir, "members"))
+def member_current_snapshot(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Merge the delivered member records into the current member table at path."""
+    table = member_table(spark, path or new_work_path(spark, "member_snapshot"))
+    return upsert_members(table, read_table(spark, data_dir, "members"))
 
 
 def member_utilization_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def member_outcome_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _outcomes(spark, data_dir):
-    return member_outcome_spend(spark, data_dir)
+    """Year-2 spend per member, checkpointed: the exact threshold takes several passes over it."""
+    return checkpointed(member_outcome_spend(spark, data_dir))
 
 
 def cost_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,11 +75,9 @@ def member_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.member_features(t.members, t.claim_lines, t.sdoh)
 
 
-def member_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_feature_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the feature table and write it as Parquet; returns the written table."""
-    from carecost.plans.storage import write_table
-
-    return write_table(spark, member_features(spark, data_dir), "member_features")
+    return write_table(spark, member_features(spark, data_dir), "member_features", output=output)
 
 
 def feature_matrix_projection(spark: SparkSession, data_dir: str) -> DataFrame:

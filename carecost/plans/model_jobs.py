@@ -99,16 +99,20 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_rows(spark: SparkSession, data_dir: str, seed: int = models.SEED) -> DataFrame:
-    """Complete feature rows with their train/test split, checkpointed."""
+    """Feature rows of all members with their train/test split, null features filled."""
     return split_feature_rows(member_features(spark, data_dir), seed)
 
 
 def split_feature_rows(feats: DataFrame, seed: int = models.SEED) -> DataFrame:
-    """Complete rows of a feature table with their stratified train/test split, checkpointed."""
-    proj = models.complete_rows(feature_projection(feats))
+    """All rows of a feature table with their stratified train/test split.
+
+    A null feature takes its mean over the training split, so that every member can be scored.
+    """
+    proj = feature_projection(feats).withColumn("label", F.col("label").cast("double"))
     labels = proj.select("member_id", F.col("label").cast("int").alias("label"))
     split = models.stratified_split(labels, seed).select("member_id", "split")
-    return checkpointed(proj.join(split, "member_id"))
+    rows = checkpointed(proj.join(split, "member_id"))
+    return models.fill_missing(rows, rows.where(F.col("split") == "train"))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:

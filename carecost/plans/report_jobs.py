@@ -12,9 +12,9 @@ from carecost.operators import metrics, models
 from carecost.operators.measures import measure_by_name, member_measure_gaps, quality_measure_report
 from carecost.plans.member_jobs import member_features
 from carecost.plans.model_jobs import split_feature_rows, split_rows
-from carecost.plans.storage import write_table
+from carecost.plans.storage import output_path, write_table
 from carecost.schemas import FEATURE_COLUMNS
-from carecost.session import checkpointed, new_work_path
+from carecost.session import checkpointed
 from carecost.sources.sinks import write_json_report, write_measure_files
 from carecost.sources.tables import load_tables
 
@@ -71,9 +71,10 @@ def compare_models(scored: DataFrame) -> DataFrame:
     return auc.join(ap, "model").join(lift, "model").join(cap, "model").orderBy("model")
 
 
-def model_training_and_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_training_and_comparison(spark: SparkSession, data_dir: str, gbt_params: dict | None = None) -> DataFrame:
+    """Fit the three classifiers on the training split and compare them on all held-out members."""
     rows = split_rows(spark, data_dir)
-    fitted = FittedModels(rows)
+    fitted = FittedModels(rows, gbt_params)
     return compare_models(fitted.scored(rows.where(F.col("split") == "test")))
 
 
@@ -145,20 +146,22 @@ def _base_rate(features: DataFrame) -> float:
     return population_summary(features).collect()[0]["base_rate"]
 
 
-def model_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, compare and write the nested model report as JSON; returns the report row read back."""
+def model_report_json(
+    spark: SparkSession, data_dir: str, output: str | None = None, gbt_params: dict | None = None
+) -> DataFrame:
+    """Fit, compare and write the nested report as JSON to model_report; returns the row read back."""
     features = member_features(spark, data_dir)
     rows = split_feature_rows(features)
-    fitted = FittedModels(rows)
+    fitted = FittedModels(rows, gbt_params)
     comparison = compare_models(fitted.scored(rows.where(F.col("split") == "test")))
     report = _model_report(spark, rows, fitted, comparison, _base_rate(features))
-    path = new_work_path(spark, "model_report")
+    path = output_path(spark, "model_report", output)
     write_json_report(report, path)
     return spark.read.schema(report.schema).json(path)
 
 
-def member_risk_scores(spark: SparkSession, data_dir: str, model: str = "mars") -> DataFrame:
-    """Fit the chosen classifier on the training split and store scores for every complete member row."""
+def member_risk_scores(spark: SparkSession, data_dir: str, model: str = "mars", output: str | None = None) -> DataFrame:
+    """Fit the chosen classifier on the training split and store a score for every current member."""
     rows = split_rows(spark, data_dir)
     train = rows.where(F.col("split") == "train")
     if model == "mars":
@@ -173,7 +176,7 @@ def member_risk_scores(spark: SparkSession, data_dir: str, model: str = "mars")
     else:
         raise ValueError(f"unknown model {model!r}")
     out = scored.select(F.lit(model).alias("model"), "member_id", "score", F.col("label").cast("int").alias("label"), "split")
-    return write_table(spark, out, "member_risk_scores")
+    return write_table(spark, out, "member_risk_scores", output=output)
 
 
 def model_calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,18 +199,20 @@ def care_gap_outreach(spark: SparkSession, data_dir: str, k: str = "0.05", year:
     )
 
 
-def high_cost_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_cost_risk_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, gbt_params: dict | None = None
+) -> DataFrame:
     """The full pipeline: features → three models → report JSON → both measure files.
 
     Returns the model comparison; the feature table, report and measure
-    CSVs are written under the work folder.
+    CSVs are written to the output folder, or else under the work folder.
     """
     t = load_tables(spark, data_dir)
-    features = write_table(spark, member_features(spark, data_dir), "member_features")
+    features = write_table(spark, member_features(spark, data_dir), "member_features", output=output)
     rows = split_feature_rows(features)
-    fitted = FittedModels(rows)
+    fitted = FittedModels(rows, gbt_params)
     comparison = checkpointed(compare_models(fitted.scored(rows.where(F.col("split") == "test"))))
     report = _model_report(spark, rows, fitted, comparison, _base_rate(features))
-    write_json_report(report, new_work_path(spark, "model_report"))
-    write_measure_files(spark, quality_measure_report(t.members, t.claim_lines, 2))
+    write_json_report(report, output_path(spark, "model_report", output))
+    write_measure_files(spark, quality_measure_report(t.members, t.claim_lines, 2), output)
     return comparison

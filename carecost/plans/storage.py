@@ -1,25 +1,32 @@
-"""Written tables under the shared work folder.
+"""Tables that jobs write, and keyed tables that outlive the job that wrote them.
 
-Without a transactional table format, an upsert is written as a new
-version of the table (the merge result), and an append of new claim lines
-is an anti-join against what is already stored followed by a job-atomic
-append: a batch that is replayed after a failure finds its lines already
-present and adds nothing.
+Keyed tables are found again from storage alone: a new process that opens an
+existing path continues where the last one stopped. Updates are idempotent, so
+a batch that is replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecost.operators.members import merge_member_snapshot
-from carecost.schemas import CLAIM_KEY, CLAIM_LINES_SCHEMA, MEMBERS_SCHEMA
-from carecost.session import broadcast_if_small, new_work_path
+from carecost.schemas import CLAIM_KEY, CLAIM_LINES_SCHEMA
+from carecost.session import new_work_path
+
+
+def output_path(spark: SparkSession, name: str, output: str | None = None) -> str:
+    """`name` in the output folder that the caller chose, or else a new path under the work folder."""
+    return f"{output.rstrip('/')}/{name}" if output else new_work_path(spark, name)
 
 
-def write_table(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write df as Parquet to a fresh path under the work folder and read it back."""
-    path = new_work_path(spark, name)
+def write_table(
+    spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None, output: str | None = None
+) -> DataFrame:
+    """Write df as Parquet to a path that must be new, and read it back."""
+    path = output_path(spark, name, output)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -27,31 +34,77 @@ def write_table(spark: SparkSession, df: DataFrame, name: str, partition_by: lis
     return spark.read.schema(df.schema).parquet(path)
 
 
-class MemberSnapshot:
-    """Current member table kept as successive versions under one root."""
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder of any file system that Spark knows; none if it doesn't exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in files.listStatus(folder)) if files.exists(folder) else []
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
-        self.root = root or new_work_path(spark, "member_snapshot")
-        self.version = 0
 
-    def current(self) -> DataFrame | None:
-        if self.version == 0:
-            return None
-        return self.spark.read.schema(MEMBERS_SCHEMA).parquet(f"{self.root}/v{self.version}")
+class KeyedTable:
+    """A table with one row per key, dealt into buckets by a hash of the key.
+
+    An update writes a new version of the buckets that it touches and leaves
+    the others alone. Readers take each bucket from the latest complete version
+    that has it; a version whose writing was interrupted is never read.
+    """
 
-    def upsert(self, deliveries: DataFrame) -> DataFrame:
-        merged = merge_member_snapshot(self.current(), deliveries)
-        self.version += 1
-        merged.write.mode("errorifexists").parquet(f"{self.root}/v{self.version}")
-        return self.current()
+    BUCKET = "table_bucket"
 
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 32):
+        self.spark, self.path, self.keys, self.buckets = spark, path, keys, buckets
+
+    def _latest(self) -> dict[str, str]:
+        """Path of each bucket."""
+        found = {}
+        for version in list_folder(self.spark, self.path):
+            names = list_folder(self.spark, f"{self.path}/{version}")
+            if "_SUCCESS" in names:
+                found |= {n: f"{self.path}/{version}/{n}" for n in names if n.startswith(self.BUCKET)}
+        return found
+
+    def read(self) -> DataFrame | None:
+        """All rows, or None before the first update."""
+        paths = self._latest().values()
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def update(self, rows: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None) -> None:
+        """Merges rows into the buckets of their keys; by default they replace the rows with the same keys."""
+        bucket: Column = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets))
+        rows = rows.persist()
+        try:
+            touched = [f"{self.BUCKET}={r[0]}" for r in rows.select(bucket).distinct().collect()]
+            if not touched:
+                return
+            latest = self._latest()
+            paths = [latest[b] for b in touched if b in latest]
+            stored = self.spark.read.schema(rows.schema).parquet(*paths) if paths else None
+            merged = (merge or self._replace)(stored, rows)
+            versions = list_folder(self.spark, self.path)
+            version = int(versions[-1][1:]) + 1 if versions else 1
+            merged.withColumn(self.BUCKET, bucket).repartition(self.BUCKET).write.partitionBy(self.BUCKET).parquet(
+                f"{self.path}/v{version:08d}"
+            )
+        finally:
+            rows.unpersist()
 
-def upsert_member_snapshot(spark: SparkSession, deliveries: DataFrame) -> DataFrame:
-    """Upsert all deliveries, then the same deliveries again; the rerun must change nothing."""
-    snap = MemberSnapshot(spark)
-    snap.upsert(deliveries)
-    return snap.upsert(deliveries)
+    def _replace(self, stored: DataFrame | None, rows: DataFrame) -> DataFrame:
+        if stored is None:
+            return rows
+        named = rows.select(*[F.col(k).alias(f"_new_{k}") for k in self.keys])
+        same = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in self.keys]
+        return stored.join(named, same, "left_anti").unionByName(rows)
+
+
+def member_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, ["member_id"])
+
+
+def upsert_members(table: KeyedTable, deliveries: DataFrame) -> DataFrame:
+    """Merges member records into the current member table; the latest version of each member stays."""
+    table.update(deliveries, merge_member_snapshot)
+    stored = table.read()
+    return merge_member_snapshot(None, deliveries) if stored is None else stored
 
 
 class ClaimsTable:
@@ -60,7 +113,10 @@ class ClaimsTable:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = path or new_work_path(spark, "claims")
-        self.has_data = False
+
+    @property
+    def has_data(self) -> bool:
+        return any(name.startswith("plan_year=") for name in list_folder(self.spark, self.path))
 
     def read(self) -> DataFrame:
         if not self.has_data:
@@ -68,35 +124,21 @@ class ClaimsTable:
         stored = self.spark.read.schema(CLAIM_LINES_SCHEMA).parquet(self.path)
         return stored.select(*[f.name for f in CLAIM_LINES_SCHEMA.fields])
 
-    def merge(self, batch: DataFrame) -> int:
-        """Append the batch's lines that are not stored yet; returns how many were new.
+    def merge(self, batch: DataFrame) -> None:
+        """Append the batch's lines that are not stored yet.
 
         Stored keys are looked up only in the batch's plan-year partitions and
-        probed with the batch's keys, broadcast when their count is checked
-        to be small, so a small batch scans the stored table without
-        shuffling it.
+        first reduced to those that the batch names, so a small batch scans
+        the stored table without shuffling it.
         """
-        fresh = batch.select(*[f.name for f in CLAIM_LINES_SCHEMA.fields]).distinct().cache()
+        fresh = batch.select(*[f.name for f in CLAIM_LINES_SCHEMA.fields]).distinct().persist()
         try:
+            new = fresh
             if self.has_data:
-                keys = fresh.select(*CLAIM_KEY, "plan_year").distinct()
-                years = [r[0] for r in keys.select("plan_year").distinct().collect()]
-                stored = self.read().select(*CLAIM_KEY, "plan_year").where(F.col("plan_year").isin(years))
-                seen = stored.join(broadcast_if_small(keys.select(*CLAIM_KEY), 5_000_000), CLAIM_KEY, "left_semi")
-                new_rows = fresh.join(seen.select(*CLAIM_KEY), CLAIM_KEY, "left_anti")
-            else:
-                new_rows = fresh
-            return self._append(new_rows)
-        finally:
-            fresh.unpersist()
-
-    def _append(self, new_rows: DataFrame) -> int:
-        fresh = new_rows.cache()
-        try:
-            n = fresh.count()
-            if n:
-                fresh.write.mode("append").partitionBy("plan_year").parquet(self.path)
-                self.has_data = True
+                years = [r[0] for r in fresh.select("plan_year").distinct().collect()]
+                stored = self.read().where(F.col("plan_year").isin(years)).select(*CLAIM_KEY)
+                seen = stored.join(fresh.select(*CLAIM_KEY), CLAIM_KEY, "left_semi")
+                new = fresh.join(seen, CLAIM_KEY, "left_anti")
+            new.write.mode("append").partitionBy("plan_year").parquet(self.path)
         finally:
             fresh.unpersist()
-        return n

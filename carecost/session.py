@@ -1,4 +1,4 @@
-"""Session helpers: shared work folder and sized broadcasts.
+"""Session helpers: shared work folder and checkpoints.
 
 Intermediate tables, checkpoints and streaming progress live under the
 folder that the cluster names in ``spark.checkpoint.dir``. Only when that is
@@ -13,7 +13,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -46,14 +45,3 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast-hint df only after checking that it holds at most max_rows rows.
-
-    Above the bound the plain DataFrame is returned and Spark plans a
-    shuffle join instead, so a side that grows with the data never ends up
-    in every executor's memory.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

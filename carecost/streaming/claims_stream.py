@@ -1,41 +1,36 @@
 """Structured Streaming jobs over arriving claim lines.
 
-Claim lines are read as a file stream with the declared schema. Progress is
-kept in a checkpoint folder under the shared work folder, so a restarted
-query resumes where it stopped. Sinks are idempotent upserts run from
-``foreachBatch``: a micro-batch replayed after a failure rewrites the same
-keys with the same values, and the claims table only ever receives lines
-whose key it does not hold yet. Repeats are dropped by streaming
-de-duplication on (claim_id, line_no) with no watermark, because a repeat
-or a late line may arrive at any time and must neither count twice nor be
-lost; that state lives in the RocksDB state store, which spills to disk.
+Claim lines are read as a file stream with the declared schema. Every
+micro-batch first goes into the claims table, which takes each line once,
+however often and late it is delivered. Then the totals of the keys that the
+batch names are computed again from the stored lines. Both steps can be
+repeated, so a batch replayed after a failure neither loses nor double-counts
+lines, and no streaming state grows with the number of lines.
+
+The claims table, the totals and the progress of a job live in one folder. A new
+process that is given the folder of an earlier run continues it.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecost.operators.claims import utc_date, with_category
+from carecost.operators.claims import money_sum, utc_date, with_category
 from carecost.operators.measures import measure_counts
 from carecost.operators.members import current_members
 from carecost.operators.ranking import running_totals
-from carecost.plans.storage import ClaimsTable
-from carecost.schemas import CATEGORIES, CLAIM_KEY, CLAIM_LINES_SCHEMA, MONEY_SUM_TYPE
+from carecost.plans.storage import ClaimsTable, KeyedTable
+from carecost.schemas import CATEGORIES, CLAIM_LINES_SCHEMA, MONEY_SUM_TYPE
 from carecost.session import new_work_path
-from carecost.sources.tables import table_path
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
+from carecost.sources.tables import read_table, table_path
 
 def claim_line_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 100) -> DataFrame:
     """Claim-line Parquet files of data_dir as a file stream; new files are picked up as they land."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, None) in (None, ""):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
     path = table_path(data_dir, "claim_lines")
     reader = spark.readStream.schema(CLAIM_LINES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     local = "://" not in path or path.startswith("file:")
@@ -52,42 +47,29 @@ def run_available(stream_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-class UpsertTable:
-    """A keyed table kept as successive Parquet versions; upserts replace rows by key (null-safe)."""
-
-    def __init__(self, spark: SparkSession, name: str, keys: list[str]):
-        self.spark = spark
-        self.root = new_work_path(spark, name)
-        self.keys = keys
-        self.version = 0
-        self.schema = None
-
-    def read(self) -> DataFrame | None:
-        if self.version == 0:
-            return None
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v{self.version}")
-
-    def upsert(self, rows: DataFrame, delete_keys: DataFrame | None = None) -> None:
-        """Replace the rows of every key in rows (and drop keys listed in delete_keys)."""
-        current = self.read()
-        if current is None:
-            merged = rows
-        else:
-            gone = rows.select(*self.keys)
-            if delete_keys is not None:
-                gone = gone.unionByName(delete_keys.select(*self.keys))
-            cond = [current[k].eqNullSafe(gone[k]) for k in self.keys]
-            merged = current.join(gone.distinct(), cond, "left_anti").unionByName(rows)
-        self.schema = rows.schema
-        merged.write.mode("errorifexists").parquet(f"{self.root}/v{self.version + 1}")
-        self.version += 1
-
-
-def _totals_upsert(table: UpsertTable):
+def keep_totals(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    keys: list[str],
+    summarise: Callable[[DataFrame], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    max_files_per_trigger: int = 100,
+) -> DataFrame:
+    """Keeps summarise(prepare(lines)), one row per keys, up to date in `folder` as lines arrive; returns it."""
+    claims = ClaimsTable(spark, f"{folder}/claims")
+    totals = KeyedTable(spark, f"{folder}/totals", keys)
+
     def handle(batch: DataFrame, _epoch: int) -> None:
-        table.upsert(batch)
+        claims.merge(batch)
+        named = prepare(batch).select(*[F.col(k).alias(f"_batch_{k}") for k in keys]).distinct()
+        same = [F.col(k).eqNullSafe(F.col(f"_batch_{k}")) for k in keys]
+        totals.update(summarise(prepare(claims.read()).join(named, same, "left_semi")))
 
-    return handle
+    stream = claim_line_stream(spark, data_dir, max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(handle), f"{folder}/progress")
+    stored = totals.read()
+    return summarise(prepare(claims.read())).limit(0) if stored is None else stored
 
 
 def ingest_claims(spark: SparkSession, data_dir: str, table: ClaimsTable, checkpoint: str) -> None:
@@ -97,63 +79,51 @@ def ingest_claims(spark: SparkSession, data_dir: str, table: ClaimsTable, checkp
     run_available(claim_line_stream(spark, data_dir).writeStream.foreachBatch(handle), checkpoint)
 
 
-def streaming_claims_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest arriving lines into the claims table; a restart and a full replay add nothing."""
-    table = ClaimsTable(spark)
-    checkpoint = new_work_path(spark, "ingest-progress")
-    ingest_claims(spark, data_dir, table, checkpoint)
-    ingest_claims(spark, data_dir, table, checkpoint)
-    ingest_claims(spark, data_dir, table, new_work_path(spark, "ingest-replay"))
+def streaming_claims_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Ingest arriving lines into the claims table, each line once."""
+    folder = folder or new_work_path(spark, "claims-ingest")
+    table = ClaimsTable(spark, f"{folder}/claims")
+    ingest_claims(spark, data_dir, table, f"{folder}/progress")
     return table.read()
 
 
-def _deduped(spark, data_dir) -> DataFrame:
-    return claim_line_stream(spark, data_dir).dropDuplicates(CLAIM_KEY)
+def streaming_member_spend(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Running line counts and paid totals per member and year."""
+    keys = ["member_id", "plan_year"]
 
+    def spend(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("lines"), money_sum("paid_amount").alias("paid"), F.max("received_at").alias("last_received_at")
+        )
 
-def _money(c: Column) -> Column:
-    return F.coalesce(F.sum(c).cast(MONEY_SUM_TYPE), F.lit(0).cast(MONEY_SUM_TYPE))
+    return keep_totals(spark, data_dir, folder or new_work_path(spark, "member-spend"), keys, spend)
 
 
-def streaming_member_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running per-member, per-year line counts and paid totals, kept by streaming state."""
-    totals = _deduped(spark, data_dir).groupBy("member_id", "plan_year").agg(
-        F.count(F.lit(1)).alias("lines"), _money(F.col("paid_amount")).alias("paid"), F.max("received_at").alias("last_received_at")
-    )
-    table = UpsertTable(spark, "member_spend", ["member_id", "plan_year"])
-    checkpoint = new_work_path(spark, "member-spend-progress")
-    writer = totals.writeStream.outputMode("update").foreachBatch(_totals_upsert(table))
-    run_available(writer, checkpoint)
-    run_available(totals.writeStream.outputMode("update").foreachBatch(_totals_upsert(table)), checkpoint)
-    return table.read() if table.read() is not None else spark.createDataFrame([], totals.schema)
+def streaming_daily_arrivals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Lines and paid per UTC arrival day and category, updated as lines stream in."""
+    keys = ["day", "category"]
 
+    def arrivals(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), money_sum("paid_amount").alias("paid"))
 
-def streaming_daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines and paid per UTC arrival day and category, updated as lines stream in."""
-    lines = with_category(_deduped(spark, data_dir))
-    daily = lines.groupBy(utc_date("received_at").alias("day"), "category").agg(
-        F.count(F.lit(1)).alias("lines"), _money(F.col("paid_amount")).alias("paid")
-    )
-    table = UpsertTable(spark, "daily_arrivals", ["day", "category"])
-    run_available(daily.writeStream.outputMode("update").foreachBatch(_totals_upsert(table)), new_work_path(spark, "daily-progress"))
-    return table.read() if table.read() is not None else spark.createDataFrame([], daily.schema)
+    def dated(lines: DataFrame) -> DataFrame:
+        return with_category(lines).withColumn("day", utc_date("received_at"))
 
+    return keep_totals(spark, data_dir, folder or new_work_path(spark, "daily-arrivals"), keys, arrivals, dated)
 
-def streaming_quality_measures(spark: SparkSession, data_dir: str, year: int = 2) -> DataFrame:
-    """Per-member visit counts kept by streaming state; measures against the current member table."""
-    from carecost.sources.tables import read_table
 
-    lines = with_category(_deduped(spark, data_dir).where(F.col("plan_year") == year))
-    counts = lines.groupBy("member_id").agg(
-        *[F.count(F.when(F.col("category") == c, F.lit(1))).alias(f"_c_{c}") for c in CATEGORIES]
-    )
-    table = UpsertTable(spark, "measure_counts", ["member_id"])
-    run_available(counts.writeStream.outputMode("update").foreachBatch(_totals_upsert(table)), new_work_path(spark, "measures-progress"))
-    members = current_members(read_table(spark, data_dir, "members"))
-    stored = table.read()
-    if stored is None:
-        stored = spark.createDataFrame([], counts.schema)
-    rows = members.join(stored, "member_id", "left")
+def streaming_quality_measures(spark: SparkSession, data_dir: str, year: int = 2, folder: str | None = None) -> DataFrame:
+    """The five measures from visit counts kept per member, against the current member table."""
+
+    def visits(lines: DataFrame) -> DataFrame:
+        return lines.groupBy("member_id").agg(*[F.count_if(F.col("category") == c).alias(f"_c_{c}") for c in CATEGORIES])
+
+    def in_year(lines: DataFrame) -> DataFrame:
+        return with_category(lines.where(F.col("plan_year") == year))
+
+    folder = folder or new_work_path(spark, "measure-counts")
+    stored = keep_totals(spark, data_dir, folder, ["member_id"], visits, in_year)
+    rows = current_members(read_table(spark, data_dir, "members")).join(stored, "member_id", "left")
     for c in CATEGORIES:
         rows = rows.withColumn(f"n_{c}", F.coalesce(F.col(f"_c_{c}"), F.lit(0)).cast("long"))
     return measure_counts(rows).orderBy("ordinal")
@@ -183,28 +153,19 @@ def first_crossings(lines: DataFrame, threshold: Decimal) -> DataFrame:
 
 
 def streaming_high_cost_alerts(
-    spark: SparkSession, data_dir: str, threshold: str = "100000.00", max_files_per_trigger: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    threshold: str = "100000.00",
+    max_files_per_trigger: int = 100,
+    folder: str | None = None,
 ) -> DataFrame:
     """One alert per member when running year-2 paid first reaches threshold, independent of batching.
 
-    Each micro-batch is merged into the claims table; members with year-2
-    lines in the batch have their crossing recomputed from their stored
-    lines, so a late line that arrives after an alert still moves it.
+    Members with year-2 lines in a batch have their crossing computed again
+    from their stored lines, so a late line that arrives after an alert still moves it.
     """
-    claims = ClaimsTable(spark)
-    alerts = UpsertTable(spark, "high_cost_alerts", ["member_id"])
-
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        claims.merge(batch)
-        touched = batch.where(F.col("plan_year") == 2).select("member_id").distinct()
-        if not claims.has_data:
-            return
-        stored = claims.read().join(touched, "member_id", "left_semi")
-        alerts.upsert(first_crossings(stored, Decimal(threshold)), delete_keys=touched)
-
-    stream = claim_line_stream(spark, data_dir, max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(handle), new_work_path(spark, "alerts-progress"))
-    out = alerts.read()
-    if out is None:
-        return spark.createDataFrame([], "member_id string, alert_at timestamp, running_paid decimal(22,2)")
-    return out
+    return keep_totals(
+        spark, data_dir, folder or new_work_path(spark, "high-cost-alerts"), ["member_id"],
+        lambda lines: first_crossings(lines, Decimal(threshold)), lambda lines: lines.where(F.col("plan_year") == 2),
+        max_files_per_trigger,
+    )
