@@ -7,7 +7,7 @@ spread evenly, so this shuffle never concentrates one member's lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carecost.functions.columns import normalize_category
@@ -141,3 +141,31 @@ def daily_arrivals(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         money_sum("paid_amount").alias("paid"),
     )
+
+
+def inpatient_stays(claim_lines: DataFrame) -> DataFrame:
+    """Runs of consecutive inpatient days per member, with days to the next follow-up visit and to readmission.
+
+    Lines are first summed per member and day, so even a member with a tenth
+    of all lines has few rows when days are put in order.
+    """
+    columns = ["member_id", "plan_year", "service_category", "paid_amount", "service_day"]
+    lines = with_category(distinct_claim_lines(claim_lines.where(F.col("service_day").isNotNull()), columns))
+    inpatient = F.col("category") == "inpatient"
+    days = lines.groupBy("member_id", service_date().alias("day")).agg(
+        F.count_if(inpatient).alias("lines"), money_sum(F.when(inpatient, F.col("paid_amount"))).alias("paid"),
+        F.max(F.coalesce(F.col("category").isin("primary_care", "specialist"), F.lit(False))).alias("visit"),
+    )
+    order = Window.partitionBy("member_id").orderBy("day")
+    later = F.min(F.when(F.col("visit"), F.col("day"))).over(order.rowsBetween(1, Window.unboundedFollowing))
+    in_hospital = days.withColumn("followup", later).where("lines > 0")
+    begins = F.coalesce(F.datediff("day", F.lag("day").over(order)) > 1, F.lit(True)).cast("int")
+    stays = in_hospital.withColumn("begins", begins).withColumn("stay", F.sum("begins").over(order)).groupBy("member_id", "stay").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.sum("lines").alias("lines"),
+        money_sum("paid").alias("paid"), F.max_by("followup", "day").alias("followup"),
+    )
+    readmitted = F.lead("first_day").over(Window.partitionBy("member_id").orderBy("first_day"))
+    return stays.select(
+        "member_id", "first_day", "last_day", "lines", "paid", F.datediff("followup", "last_day").alias("days_to_followup"),
+        F.datediff(readmitted, "last_day").alias("days_to_readmission"),
+    )

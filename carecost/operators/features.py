@@ -10,7 +10,7 @@ table one row per side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carecost.functions.columns import normalize_plan
@@ -21,6 +21,7 @@ from carecost.schemas import (
     CATEGORIES,
     CONDITION_COLUMNS,
     FEATURE_COLUMNS,
+    MONEY_SUM_TYPE,
     PLAN_COLUMNS,
     PLAN_TYPES,
     SDOH_INDICES,
@@ -203,3 +204,35 @@ def expected_cost_score(members: DataFrame, sdoh: DataFrame) -> DataFrame:
         cost.alias("expected_cost"),
         (cost * F.col("months_enrolled_y1") / F.lit(12.0)).alias("prorated_cost"),
     )
+
+
+def features_as_of(members: DataFrame, claim_lines: DataFrame, sdoh: DataFrame, as_of: str) -> DataFrame:
+    """The feature table from the member records and year-1 lines known before as_of, labelled by the full outcome."""
+    known = F.lit(as_of).cast("timestamp")
+    lines = claim_lines.where((F.col("plan_year") != 1) | (F.col("received_at") < known))
+    return member_features(members.where(F.col("updated_at") < known), lines, sdoh)
+
+
+def cost_drivers(members: DataFrame, claim_lines: DataFrame) -> DataFrame:
+    """Per high-cost member, the fewest year-1 categories that make up over half of their spend, largest first.
+
+    Spend in no known category is what the known ones leave of the total, so one aggregate over the claims serves all.
+    """
+    zero = F.lit(0).cast(MONEY_SUM_TYPE)
+    paid = {c: F.coalesce(F.col(f"_y1_paid_{c}").cast(MONEY_SUM_TYPE), zero) for c in CATEGORIES}
+    total = F.coalesce(F.col("_y1_sum").cast(MONEY_SUM_TYPE), zero)
+    spend = [*paid.items(), (None, total - sum(paid.values(), zero))]
+    entries = F.array(*[
+        F.struct(F.lit(c).cast("string").alias("category"), p.cast(MONEY_SUM_TYPE).alias("paid")) for c, p in spend
+    ])
+    totals = members_with_totals(members, claim_lines)
+    frame = checkpointed(totals.select("member_id", outcome_column(), total.alias("total"), entries.alias("entries")))
+    _, threshold = cost_threshold(frame)
+    high = label_high_cost(frame, threshold).where("target_high_cost_y2 = 1 AND total > 0")
+    order = Window.partitionBy("member_id").orderBy(F.desc("paid"), F.asc_nulls_last("category"))
+    before = F.coalesce(F.sum("paid").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranked = high.select("member_id", "total", F.inline("entries")).select(
+        "member_id", F.row_number().over(order).alias("position"), "category", "paid",
+        (F.col("paid").cast("double") / F.col("total").cast("double")).alias("share"), (2 * before <= F.col("total")).alias("needed"),
+    )
+    return ranked.where("needed").drop("needed")

@@ -200,3 +200,21 @@ def cohort_claims(members: DataFrame, claim_lines: DataFrame, plan: str = "Medic
     return lines.join(cohort, "member_id", "left_semi").select(
         "claim_id", "line_no", "member_id", "plan_year", "service_category", "paid_amount", "service_day"
     )
+
+
+def measure_trend(members: DataFrame, claim_lines: DataFrame, years: tuple[int, int] = (1, 2)) -> DataFrame:
+    """Per plan type and measure: counts and rates of both plan years, and the change in percentage points.
+
+    Members count under their current plan and conditions in both years.
+    """
+    first, second = (
+        quality_measures_by_plan(members, claim_lines, year).select(
+            F.struct("plan_type", "ordinal").alias(f"key_{i}"), "plan_type", "ordinal", "measure",
+            F.col("eligible_population").alias(f"eligible_y{i}"), F.col("numerator").alias(f"numerator_y{i}"),
+            F.col("rate_pct").alias(f"rate_pct_y{i}"),
+        )
+        for i, year in enumerate(years, 1)
+    )
+    both = first.join(second.drop("plan_type", "ordinal", "measure"), F.col("key_1").eqNullSafe(F.col("key_2")))
+    change = F.round(F.col("rate_pct_y2") - F.col("rate_pct_y1"), 1)
+    return both.withColumn("rate_change", change).drop("key_1", "key_2")

@@ -213,6 +213,7 @@ def exact_quantiles(
     group_cols = list(group_cols or [])
     values = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     counts = {tuple(r[g] for g in group_cols): r["_n"] for r in values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).collect()}
+    counts = {g: n for g, n in counts.items() if n}
     wanted = {}
     for g, n in counts.items():
         ranks = []

@@ -102,3 +102,8 @@ def measure_csv_export(
     """Write both measure CSV files and return them read back; files of an earlier run are replaced."""
     report = ms.quality_measure_report(*_tables(spark, data_dir), year)
     return read_measure_files(spark, write_measure_files(spark, report, output))
+
+
+def measure_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five measures of plan years 1 and 2 side by side, per plan type."""
+    return ms.measure_trend(*_tables(spark, data_dir))

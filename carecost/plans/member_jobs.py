@@ -92,3 +92,15 @@ def expected_cost_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_plan_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_segments(current_members(read_table(spark, data_dir, "members")))
 
+
+
+def member_cost_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year-1 service categories behind most of each high-cost member's spend."""
+    t = load_tables(spark, data_dir)
+    return feat.cost_drivers(t.members, t.claim_lines)
+
+
+def member_features_as_of(spark: SparkSession, data_dir: str, as_of: str = "2024-12-31 00:00:00+00:00") -> DataFrame:
+    """The feature table as it stood at as_of, so that a backtest sees nothing of the future."""
+    t = load_tables(spark, data_dir)
+    return feat.features_as_of(t.members, t.claim_lines, t.sdoh, as_of)
