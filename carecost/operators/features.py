@@ -41,27 +41,45 @@ CONDITION_COST_MULTIPLIERS = {
 }
 
 
-def member_claim_totals(claim_lines: DataFrame, outcome_year: int = 2, feature_year: int = 1) -> DataFrame:
-    """One row per member_id with claims in the feature or outcome year (all ids, known or not)."""
-    in_years = claim_lines.where(F.col("plan_year").isin(feature_year, outcome_year))
-    lines = with_category(distinct_claim_lines(in_years, ["member_id", "plan_year", "service_category", "paid_amount"]))
-    y1 = F.col("plan_year") == feature_year
-    y2 = F.col("plan_year") == outcome_year
-    paid = F.col("paid_amount")
+def year_totals(in_year: F.Column) -> list[F.Column]:
+    """Aggregates over the lines that satisfy in_year, under the names that feature columns read."""
+    paid = F.when(in_year, F.col("paid_amount"))
     cat = F.col("category")
-    aggs = [
-        F.sum(F.when(y1, paid)).alias("_y1_sum"),
-        F.count(F.when(y1, F.lit(1))).alias("_y1_lines"),
-        F.count(F.when(y1, paid)).alias("_y1_priced"),
-        F.max(F.when(y1, paid)).alias("_y1_max"),
-    ]
-    aggs += [F.sum(F.when(y1 & (cat == c), paid)).alias(f"_y1_paid_{c}") for c in CATEGORIES]
-    aggs += [
-        F.count(F.when(y1 & (cat == "emergency"), F.lit(1))).alias("_y1_er"),
-        F.count(F.when(y1 & (cat == "inpatient"), F.lit(1))).alias("_y1_ip"),
-        F.sum(F.when(y2, paid)).alias("_y2_sum"),
+    return [
+        F.sum(paid).alias("_y1_sum"),
+        F.count(F.when(in_year, F.lit(1))).alias("_y1_lines"),
+        F.count(paid).alias("_y1_priced"),
+        F.max(paid).alias("_y1_max"),
+        *[F.sum(F.when(cat == c, paid)).alias(f"_y1_paid_{c}") for c in CATEGORIES],
+        F.count(F.when(in_year & (cat == "emergency"), F.lit(1))).alias("_y1_er"),
+        F.count(F.when(in_year & (cat == "inpatient"), F.lit(1))).alias("_y1_ip"),
     ]
-    return lines.groupBy("member_id").agg(*aggs)
+
+
+def _lines_of_years(claim_lines: DataFrame, *years: int) -> DataFrame:
+    in_years = claim_lines.where(F.col("plan_year").isin(*years))
+    return with_category(distinct_claim_lines(in_years, ["member_id", "plan_year", "service_category", "paid_amount"]))
+
+
+def member_claim_totals(claim_lines: DataFrame, outcome_year: int = 2, feature_year: int = 1) -> DataFrame:
+    """One row per member_id with claims in the feature or outcome year (all ids, known or not)."""
+    year = F.col("plan_year")
+    return _lines_of_years(claim_lines, feature_year, outcome_year).groupBy("member_id").agg(
+        *year_totals(year == feature_year), F.sum(F.when(year == outcome_year, F.col("paid_amount"))).alias("_y2_sum")
+    )
+
+
+def members_by_year(members: DataFrame, claim_lines: DataFrame) -> DataFrame:
+    """Every current member twice, with the claim totals of plan years 1 and 2 in turn, from one pass over the claims."""
+    year = F.col("plan_year")
+    totals = _lines_of_years(claim_lines, 1, 2).groupBy("member_id").agg(
+        F.struct(*year_totals(year == 1)).alias("first"), F.struct(*year_totals(year == 2)).alias("second")
+    )
+    current = current_members(members)
+    both = current.join(totals, "member_id", "left").withColumn("plan_year", F.explode(F.array(F.lit(1), F.lit(2))))
+    return both.withColumn("totals", F.when(year == 1, F.col("first")).otherwise(F.col("second"))).select(
+        *current.columns, "plan_year", "totals.*", F.col("second._y1_sum").alias("_y2_sum")
+    )
 
 
 def _zero(c) -> F.Column:
@@ -129,9 +147,12 @@ def frame_from_totals(current: DataFrame, totals: DataFrame, sdoh: DataFrame) ->
 
 def member_frame(current: DataFrame, totals: DataFrame) -> DataFrame:
     """Feature rows with the member's area code in place of the area indices."""
-    return current.join(totals, "member_id", "left").select(
-        "member_id",
-        "zip3",
+    return current.join(totals, "member_id", "left").select("member_id", "zip3", *_frame_columns())
+
+
+def _frame_columns() -> list:
+    """All features but the area indices, and the outcome, over members joined to their claim totals."""
+    return [
         "age",
         "months_enrolled_y1",
         *CONDITION_COLUMNS,
@@ -140,7 +161,13 @@ def member_frame(current: DataFrame, totals: DataFrame) -> DataFrame:
         *acute_visit_columns(),
         *encoding_columns(),
         outcome_column(),
-    )
+    ]
+
+
+def features_by_year(members: DataFrame, claim_lines: DataFrame, sdoh: DataFrame) -> DataFrame:
+    """Unlabelled feature rows per current member and plan_year, the y1_ columns taken from that year's lines."""
+    frame = members_by_year(members, claim_lines).select("member_id", "plan_year", "zip3", *_frame_columns())
+    return enrich_with_sdoh(frame, sdoh).drop("zip3")
 
 
 def cost_threshold(outcomes: DataFrame, q: float = HIGH_COST_QUANTILE) -> tuple[int, float | None]:

@@ -128,7 +128,8 @@ def fit_logistic(rows: DataFrame, input_col: str, max_iter: int = 100, tol: floa
     (d+1)×(d+1) Hessian, the gradient and the loss over partitions; the
     objective is strictly convex, so the iterations converge quadratically
     to its unique optimum, and a step that would raise the objective is
-    halved.
+    halved. It stops when the step is tiny or promised a gain below the
+    rounding error of the objective, which grows with the rows.
     """
     data = rows.select(F.col(input_col), F.col("label").cast("double")).persist()
     try:
@@ -150,8 +151,9 @@ def fit_logistic(rows: DataFrame, input_col: str, max_iter: int = 100, tol: floa
                     break
                 scale /= 2.0
             moved = np.max(np.abs(trial - beta) / (1.0 + np.abs(beta)))
+            to_gain = float(step @ (grad + pen @ beta))
             beta, hess, grad, objective = trial, t_hess, t_grad, t_obj
-            if moved < tol:
+            if moved < tol or to_gain <= 1e-16 * abs(objective):
                 break
         else:
             raise RuntimeError(f"logistic regression did not converge in {max_iter} steps")
@@ -168,6 +170,24 @@ def linear_score(x: Column, intercept: float, weights: list[float]) -> Column:
     return sigmoid(z)
 
 
+def risk_scores(train: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
+    """(member_id, score) of rows, by a logistic regression of target_high_cost_y2 on the named columns of train.
+
+    Features are standardised over train; a missing one counts as average, so nobody is left
+    out. If all of train has one label, that is every score; with no rows in train, scores are null.
+    """
+    features = F.array(*[F.col(c).cast("double") for c in columns]).alias("features")
+    fit_rows = train.select(features, F.col("target_high_cost_y2").alias("label"))
+    low, high = fit_rows.agg(F.min("label"), F.max("label")).first()
+    if low == high:
+        return rows.select("member_id", F.lit(low).cast("double").alias("score"))
+    means, scales = feature_stats(fit_rows, len(columns))
+    z = F.transform(standardized(F.col("features"), means, scales), lambda v: F.coalesce(v, F.lit(0.0))).alias("z")
+    intercept, weights = fit_logistic(fit_rows.select(z, "label"), "z")
+    scored = rows.select("member_id", features).select("member_id", z)
+    return scored.select("member_id", linear_score(F.col("z"), intercept, weights).alias("score"))
+
+
 def named_linear_score(intercept: float, weights: dict[str, float]) -> Column:
     """sigmoid(b + Σ w_f·x_f) over named feature columns; null when a weighted feature is null."""
     z = F.lit(float(intercept))

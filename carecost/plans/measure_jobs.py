@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecost.operators import measures as ms
+from carecost.plans.storage import next_version
 from carecost.sources.sinks import read_measure_files, write_measure_files
 from carecost.sources.tables import load_tables
 
@@ -99,8 +100,12 @@ def quality_measure_report(
 def measure_csv_export(
     spark: SparkSession, data_dir: str, year: int = ms.DEFAULT_MEASURE_YEAR, output: str | None = None
 ) -> DataFrame:
-    """Write both measure CSV files and return them read back; files of an earlier run are replaced."""
+    """Write both measure CSV files and return them read back.
+
+    Each run writes to a new numbered folder in output, the latest being current.
+    """
     report = ms.quality_measure_report(*_tables(spark, data_dir), year)
+    output = next_version(spark, output) if output else None
     return read_measure_files(spark, write_measure_files(spark, report, output))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carecost.operators import features as feat
 from carecost.operators import mars as mars_ops
 from carecost.operators import metrics, models
 from carecost.operators.features import feature_projection
@@ -18,6 +19,7 @@ from carecost.operators.profiles import population_summary as summarize_populati
 from carecost.plans.member_jobs import high_cost_label, member_features
 from carecost.schemas import FEATURE_COLUMNS
 from carecost.session import checkpointed
+from carecost.sources.tables import load_tables
 
 RULE_SCORES = {"claim_count": "y1_claim_count", "total_paid": "y1_total_paid"}
 
@@ -244,3 +246,24 @@ def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = predict_proba(spark, data_dir)
     return scored.withColumn("predicted", models.predicted_class(F.col("score")))
 
+
+# ---------------------------------------------------------------- scores for the time ahead
+
+
+def next_year_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current member's risk of high cost in plan year 3, learnt from how year 1 led to year 2."""
+    t = load_tables(spark, data_dir)
+    frame = checkpointed(feat.features_by_year(t.members, t.claim_lines, t.sdoh))
+    past = frame.where("plan_year = 1")
+    _, threshold = feat.cost_threshold(past)
+    # Enrolment is known for year 1 alone.
+    columns = [c for c in FEATURE_COLUMNS if c != "months_enrolled_y1"]
+    return models.risk_scores(feat.label_high_cost(past, threshold), frame.where("plan_year = 2"), columns)
+
+
+def cold_start_risk_scores(spark: SparkSession, data_dir: str, min_months: int = 6) -> DataFrame:
+    """Risk of members enrolled for under min_months, from all that is known of them but claims."""
+    features = member_features(spark, data_dir)
+    columns = [c for c in FEATURE_COLUMNS if not c.startswith("y1_") and c != "months_enrolled_y1"]
+    new = F.col("months_enrolled_y1") < min_months
+    return models.risk_scores(features.where(~new), features.where(new), columns)

@@ -42,3 +42,17 @@ def pharmacy_gap_top_spenders(
     return top.join(gaps.select("member_id", F.col("n_pharmacy").alias("rx")), "member_id").select(
         "member_id", "rank", F.col("score").alias("y1_total_paid"), "rx"
     )
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the claims features of plan year 2 have moved from those of year 1."""
+    t = load_tables(spark, data_dir)
+    return profiles.feature_drift(t.members, t.claim_lines)
+
+
+def outreach_cost_trajectory(spark: SparkSession, data_dir: str, k: str = "0.05") -> DataFrame:
+    """Quarterly cost of engaged and unengaged members among the top share k of year-1 spenders."""
+    t = load_tables(spark, data_dir)
+    features = member_features(spark, data_dir)
+    scored = rule_scored(features).where(F.col("model") == "total_paid")
+    return profiles.outreach_trajectory(metrics.top_fraction(metrics.score_rank(scored), k), t.claim_lines)

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from carecost.operators import mars as mars_ops
 from carecost.operators import metrics, models
+from carecost.operators.features import member_features
 from carecost.operators.measures import measure_by_name, member_measure_gaps, quality_measure_report
-from carecost.plans.member_jobs import member_features
+from carecost.plans import member_jobs
 from carecost.plans.model_jobs import split_feature_rows, split_rows
-from carecost.plans.storage import output_path, write_table
+from carecost.plans.storage import next_version, output_path, write_table
 from carecost.schemas import FEATURE_COLUMNS
 from carecost.session import checkpointed
 from carecost.sources.sinks import write_json_report, write_measure_files
-from carecost.sources.tables import load_tables
+from carecost.sources.tables import Tables, load_tables, read_csv_tables
 
 MODEL_NAMES = ("baseline_logreg", "gradient_boosting", "mars")
 
@@ -150,7 +151,7 @@ def model_report_json(
     spark: SparkSession, data_dir: str, output: str | None = None, gbt_params: dict | None = None
 ) -> DataFrame:
     """Fit, compare and write the nested report as JSON to model_report; returns the row read back."""
-    features = member_features(spark, data_dir)
+    features = member_jobs.member_features(spark, data_dir)
     rows = split_feature_rows(features)
     fitted = FittedModels(rows, gbt_params)
     comparison = compare_models(fitted.scored(rows.where(F.col("split") == "test")))
@@ -199,20 +200,39 @@ def care_gap_outreach(spark: SparkSession, data_dir: str, k: str = "0.05", year:
     )
 
 
-def high_cost_risk_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, gbt_params: dict | None = None
-) -> DataFrame:
-    """The full pipeline: features → three models → report JSON → both measure files.
+def analyse(
+    spark: SparkSession, t: Tables, output: str | None = None, gbt_params: dict | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Features → three models → report JSON → both measure files; returns the feature table and the model comparison.
 
-    Returns the model comparison; the feature table, report and measure
-    CSVs are written to the output folder, or else under the work folder.
+    All results are written to the output folder, or else under the work folder.
     """
-    t = load_tables(spark, data_dir)
-    features = write_table(spark, member_features(spark, data_dir), "member_features", output=output)
+    features = write_table(spark, member_features(t.members, t.claim_lines, t.sdoh), "member_features", output=output)
     rows = split_feature_rows(features)
     fitted = FittedModels(rows, gbt_params)
     comparison = checkpointed(compare_models(fitted.scored(rows.where(F.col("split") == "test"))))
     report = _model_report(spark, rows, fitted, comparison, _base_rate(features))
     write_json_report(report, output_path(spark, "model_report", output))
     write_measure_files(spark, quality_measure_report(t.members, t.claim_lines, 2), output)
-    return comparison
+    return features, comparison
+
+
+def high_cost_risk_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, gbt_params: dict | None = None
+) -> DataFrame:
+    """The full analysis of a data folder; returns the model comparison."""
+    return analyse(spark, load_tables(spark, data_dir), output, gbt_params)[1]
+
+
+def analysis_from_csv_extracts(
+    spark: SparkSession, extracts: str, output: str, gbt_params: dict | None = None
+) -> DataFrame:
+    """The full analysis of members.csv, claims.csv and sdoh.csv in a folder; returns the written feature table.
+
+    Each run writes to a new numbered folder in output, the latest being
+    current. Rows that could not be read are in its set_aside table.
+    """
+    run = next_version(spark, output)
+    tables, misfits = read_csv_tables(spark, extracts)
+    write_table(spark, misfits, "set_aside", output=run)
+    return analyse(spark, tables, run, gbt_params)[0]

@@ -41,6 +41,12 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(f.getPath().getName() for f in files.listStatus(folder)) if files.exists(folder) else []
 
 
+def next_version(spark: SparkSession, path: str) -> str:
+    """A new numbered folder in path; it replaces the earlier ones for readers, but deletes nothing."""
+    versions = [int(name[1:]) for name in list_folder(spark, path) if name[:1] == "v" and name[1:].isdecimal()]
+    return f"{path.rstrip('/')}/v{max(versions, default=0) + 1:08d}"
+
+
 class KeyedTable:
     """A table with one row per key, dealt into buckets by a hash of the key.
 
@@ -80,10 +86,8 @@ class KeyedTable:
             paths = [latest[b] for b in touched if b in latest]
             stored = self.spark.read.schema(rows.schema).parquet(*paths) if paths else None
             merged = (merge or self._replace)(stored, rows)
-            versions = list_folder(self.spark, self.path)
-            version = int(versions[-1][1:]) + 1 if versions else 1
             merged.withColumn(self.BUCKET, bucket).repartition(self.BUCKET).write.partitionBy(self.BUCKET).parquet(
-                f"{self.path}/v{version:08d}"
+                next_version(self.spark, self.path)
             )
         finally:
             rows.unpersist()

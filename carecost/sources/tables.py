@@ -1,19 +1,23 @@
 """Readers for the health-plan tables, always with a declared schema.
 
-``load_tables`` reads the Parquet tables of a data folder; ``read_csv_tables``
-reads the same three inputs from CSV files with a header, for teams that
-receive plain extracts. Both return lazy DataFrames, so filters and column
-selections made later are pushed into the scan.
+``load_tables`` reads the Parquet tables of a data folder, lazily, so that
+filters and column selections made later are pushed into the scan;
+``read_csv_tables`` reads the same three inputs from CSV files with a header,
+for teams that receive plain extracts.
 """
 
 from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from carecost.schemas import CLAIM_CSV_LINES_SCHEMA, CLAIM_LINES_SCHEMA, MEMBERS_SCHEMA, SDOH_SCHEMA, TABLE_SCHEMAS
+from carecost.schemas import CLAIM_CSV_LINES_SCHEMA, CLAIMS_CSV_SCHEMA, MEMBERS_SCHEMA, SDOH_SCHEMA, TABLE_SCHEMAS
+from carecost.session import checkpointed
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -46,14 +50,46 @@ def read_claim_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(CLAIM_CSV_LINES_SCHEMA).parquet(table_path(data_dir, "claim_csv_lines"))
 
 
-def read_csv_tables(spark: SparkSession, members_path: str, claims_path: str, sdoh_path: str) -> Tables:
-    """members, claim lines and areas from CSV files with a header row."""
+def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The columns of schema from a CSV file with a header, or a folder of files with one column order.
+
+    Columns are found by name; others are ignored. Text is kept as it is, line
+    breaks in quotes included; an empty field is null. For a row that doesn't
+    fit, `reason` says why, and `record` holds it as JSON. A file with line
+    breaks in fields can't be split, so large extracts should come in several files.
+    """
+    options = {"header": True, "multiLine": True, "quote": '"', "escape": '"'}
+    header = spark.read.options(**options).csv(path).columns
+    missing = [c for c in schema.names if c not in header]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    texts = T.StructType([T.StructField(c, T.StringType()) for c in [*header, "_misfit"]])
+    rows = spark.read.schema(texts).options(columnNameOfCorruptRecord="_misfit", **options).csv(path)
+    filled = {f: F.nullif(F.col(f"`{f.name}`"), F.lit("")) for f in schema}
+    typed = {f: text.try_cast(f.dataType) for f, text in filled.items()}
+    reasons = [F.when(F.col("_misfit").isNotNull(), "field_count")]
+    reasons += [F.when(filled[f].isNotNull() & typed[f].isNull(), f"bad_{f.name}") for f in schema]
+    return rows.select(
+        *[column.alias(f.name) for f, column in typed.items()],
+        F.coalesce(*reasons).alias("reason"),
+        F.to_json(F.struct(*[F.col(f"`{c}`") for c in texts.names])).alias("record"),
+    )
 
-    def csv(path, schema):
-        return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
 
-    return Tables(
-        members=csv(members_path, MEMBERS_SCHEMA),
-        claim_lines=csv(claims_path, CLAIM_LINES_SCHEMA),
-        sdoh=csv(sdoh_path, SDOH_SCHEMA),
+def read_csv_tables(spark: SparkSession, folder: str) -> tuple[Tables, DataFrame]:
+    """The tables in members.csv, claims.csv and sdoh.csv, and the rows set aside as (extract, reason, record).
+
+    Claims extracts name no claim or line, so each of their rows counts as a line of its own.
+    """
+    schemas = {"members": MEMBERS_SCHEMA, "claims": CLAIMS_CSV_SCHEMA, "sdoh": SDOH_SCHEMA}
+    rows = {
+        name: checkpointed(read_extract(spark, f"{folder.rstrip('/')}/{name}.csv", schema).withColumn("row", F.monotonically_increasing_id()))
+        for name, schema in schemas.items()
+    }
+    misfits = [df.where("reason IS NOT NULL").select(F.lit(name).alias("extract"), "reason", "record") for name, df in rows.items()]
+    fit = {name: df.where("reason IS NULL") for name, df in rows.items()}
+    lines = fit["claims"].select(
+        F.col("row").alias("claim_id"), F.lit(1).alias("line_no"), *CLAIMS_CSV_SCHEMA.names, F.lit(None).cast("timestamp").alias("received_at")
     )
+    tables = Tables(fit["members"].select(*MEMBERS_SCHEMA.names), lines, fit["sdoh"].select(*SDOH_SCHEMA.names))
+    return tables, reduce(DataFrame.unionByName, misfits)
