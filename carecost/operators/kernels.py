@@ -20,15 +20,16 @@ def hinge_cross_products(
     pos: np.ndarray,
     knot: np.ndarray,
     sign: np.ndarray,
-    means: np.ndarray,
+    shift: np.ndarray,
     width: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Centred cross-products of [hinge columns…, label] summed over one partition.
+    """Cross-products of [hinge columns − shift…, label, 1] summed over one partition.
 
-    Emits one row per basis column (i, row of the k × k matrix) once the
-    partition is consumed; nothing when the partition is empty.
+    The last column gives the sums and the number of rows. Emits one row per
+    column (i, row of the k × k matrix) once the partition is consumed; nothing
+    when the partition is empty.
     """
-    k = len(pos) + 1
+    k = len(pos) + 2
     acc = np.zeros((k, k))
     seen = False
     for batch in batches:
@@ -38,9 +39,9 @@ def hinge_cross_products(
         feats = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
         y = batch.column("label").to_numpy(zero_copy_only=False).astype(float)
         block = np.empty((batch.num_rows, k))
-        block[:, :-1] = np.maximum(0.0, (feats[:, pos] - knot) * sign)
-        block[:, -1] = y
-        block -= means
+        block[:, :-2] = np.maximum(0.0, (feats[:, pos] - knot) * sign) - shift
+        block[:, -2] = y
+        block[:, -1] = 1.0
         acc += block.T @ block
     if seen:
         yield pa.RecordBatch.from_pydict(

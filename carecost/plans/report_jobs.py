@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +31,11 @@ class FittedModels:
         self.n_train = train.count()
         self.means, self.scales = models.feature_stats(train)
         z_train = train.withColumn("z", models.standardized(F.col("features"), self.means, self.scales))
-        self.lr = models.fit_logistic(z_train, "z")
-        self.gbt = models.fit_gradient_boosting(train, **(gbt_params or {}))
-        self.mars = mars_ops.MarsClassifier().fit(train)
+        with ThreadPoolExecutor() as pool:  # each fit is a row of short jobs, which leave cores idle for the others
+            gbt = pool.submit(models.fit_gradient_boosting, train, **(gbt_params or {}))
+            lr = pool.submit(models.fit_logistic, z_train, "z")
+            mars = pool.submit(mars_ops.MarsClassifier().fit, train)
+            self.gbt, self.lr, self.mars = gbt.result(), lr.result(), mars.result()
 
     def score(self, name: str, rows: DataFrame) -> DataFrame:
         if name == "baseline_logreg":
