@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 END = "\r\n"
-#: Pages per archive file, at most.
-PAGES_PER_FILE = 50_000
+#: Pages per archive file, at most; a reader holds one compressed file in memory.
+PAGES_PER_FILE = 5_000
 
 RECORD = (
     "record_id string, type string, concurrent_to string, refers_to string, uri string, page string, "
