@@ -14,7 +14,7 @@ MEMBER_COLUMNS = [f.name for f in MEMBERS_SCHEMA.fields]
 def current_members(members: DataFrame) -> DataFrame:
     """Latest record of each member_id (greatest updated_at).
 
-    A hash aggregate rather than a window: repeats are combined map-side
+    An aggregate rather than a window: repeats are combined map-side
     before the shuffle, and records with equal (member_id, updated_at) are
     identical, so whichever one max_by keeps is the same row. Nulls in the
     latest record are kept, not filled from older versions.

@@ -93,7 +93,6 @@ def distinct_plan_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_segments(current_members(read_table(spark, data_dir, "members")))
 
 
-
 def member_cost_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year-1 service categories behind most of each high-cost member's spend."""
     t = load_tables(spark, data_dir)

@@ -29,6 +29,7 @@ from carecost.schemas import CATEGORIES, CLAIM_LINES_SCHEMA, MONEY_SUM_TYPE
 from carecost.session import new_work_path
 from carecost.sources.tables import read_table, table_path
 
+
 def claim_line_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 100) -> DataFrame:
     """Claim-line Parquet files of data_dir as a file stream; new files are picked up as they land."""
     path = table_path(data_dir, "claim_lines")
