@@ -4,18 +4,25 @@ A small network predicts every token from its neighbours on both sides; the sum
 the log-probabilities it gives to the tokens scores a document. Fluent text scores
 high per token; word salad and markup residue score low.
 
-Tokens are the most frequent words of the corpus; all other words are told apart
-by their endings, which keeps the alphabet small. A prediction then depends on
-one of few pairs of neighbours, so the counts of all (left, token, right) triples
-hold everything that training can learn from the corpus. They are summed over the
-whole corpus by Spark, the network is trained on them in numpy, and its answers
-fit in a table that tasks look up.
+A word is predicted in two steps: its class given the classes of both neighbours,
+then the word given its class. The most frequent words are classes of their own; all
+others are classed by their endings. The network's answers then depend on one of few
+pairs of neighbours, so the counts of all (left, token, right) triples of classes hold
+everything that it can learn from the corpus. They are summed over the whole corpus by
+Spark, the network is trained on them in numpy, and its answers fit in a table that
+tasks look up.
+
+The second step knows every word of the corpus by its count. Tasks hold the counts of
+common words, whose number is bounded; the counts of all others stay in a table that
+Spark joins with the words of the documents.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import filterfalse, repeat
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -23,16 +30,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carecost.session import checkpointed
+
 #: Frequent words, and classes of endings. Token 0 is the edge of a text.
 WORDS, ENDINGS = 63, 64
 TOKENS = 1 + WORDS + ENDINGS
 HIDDEN = 32
 #: Words whose tokens a task remembers.
 REMEMBERED = 1_000_000
+#: A word is common if it makes up more than one in so many words of the corpus; there can't be more such words.
+COMMON = 200_000
+#: Rows that a task puts in a batch before it passes them on, about.
+BATCH = 200_000
+
+
+def split(text: str | None) -> list[bytes]:
+    """The words of a text, A-Z lower-cased."""
+    return (text or "").encode().lower().split()
+
+
+def ending_token(word: bytes) -> int:
+    """The class of a word's last three bytes."""
+    return 1 + WORDS + crc32(word[-3:]) % ENDINGS
 
 
 class Alphabet(dict):
-    """Tokens by word; a word outside the vocabulary gets the class of its last three bytes."""
+    """Tokens by word; a word outside the vocabulary gets the class of its ending."""
 
     def __init__(self, vocabulary: list[str]):
         super().__init__({w.encode(): i + 1 for i, w in enumerate(vocabulary)})
@@ -42,15 +65,14 @@ class Alphabet(dict):
         if len(self) > REMEMBERED:
             self.clear()
             self.__init__(self.vocabulary)
-        token = self[word] = 1 + WORDS + crc32(word[-3:]) % ENDINGS
+        token = self[word] = ending_token(word)
         return token
 
     def __reduce__(self):
         return Alphabet, (self.vocabulary,)
 
-    def triples(self, text: str | None) -> np.ndarray:
-        """Code of (left, token, right) for every token of the text."""
-        words = (text or "").encode().lower().split()
+    def triples(self, words: list[bytes]) -> np.ndarray:
+        """Code of (left, token, right) for every word of a text."""
         tokens = np.zeros(len(words) + 2, np.int64)
         tokens[1:-1] = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         return (tokens[:-2] * TOKENS + tokens[1:-1]) * TOKENS + tokens[2:]
@@ -89,32 +111,62 @@ def train(counts: np.ndarray, steps: int = 200, seed: int = 11) -> np.ndarray:
     return forward()[1].reshape(TOKENS, TOKENS, TOKENS).transpose(0, 2, 1).astype(np.float32)
 
 
-def frequent_words(docs: DataFrame, text_col: str = "text") -> list[str]:
-    """The most frequent words of all documents, A-Z lower-cased; ties in code point order."""
+class Lexicon(NamedTuple):
+    """The words of a corpus, and how likely each is within its class.
+
+    A word seen n times in a class of N words, V of them distinct, has probability
+    (n + 1/2) / (N + (V + 1) / 2), and one that was never seen the same with n = 0.
+    So a word is 2n + 1 times as likely as an unseen one, whatever its class.
+    """
+
+    alphabet: Alphabet
+    unseen: np.ndarray  # log-probability of an unseen word, by token
+    common: dict[bytes, float]  # log(2n + 1) of common words; 0 for those that are tokens
+    words: DataFrame  # (word, token, n) of all words
+
+
+def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """(word, token, n) for every word of all documents, A-Z lower-cased, with the class of its ending."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = Counter()
             for text in batch.column(0).to_pylist():
-                words.update((text or "").encode().lower().split())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(words), pa.binary()).cast(pa.string()), pa.array(list(words.values()), pa.int64())],
-                names=["word", "n"],
-            )
-
-    counts = docs.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(WORDS).collect()]
-
-
-def fit(docs: DataFrame, text_col: str = "text") -> tuple[Alphabet, np.ndarray]:
-    """The alphabet and the network's log-probabilities, learned from all documents."""
-    alphabet = Alphabet(frequent_words(docs, text_col))
+                words.update(split(text))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(list(words), pa.binary()).cast(pa.string()), pa.array(map(ending_token, words), pa.int32()),
+                pa.array(list(words.values()), pa.int64()),
+            ], names=["word", "token", "n"])
+
+    counts = docs.select(text_col).mapInArrow(count, "word string, token int, n long")
+    return counts.groupBy("word", "token").agg(F.sum("n").alias("n"))
+
+
+def learn_words(docs: DataFrame, text_col: str = "text") -> Lexicon:
+    """The lexicon of all documents; its tokens are the most frequent words, ties in code point order."""
+    words = checkpointed(count_words(docs, text_col))
+    vocabulary = [r["word"] for r in words.orderBy(F.desc("n"), "word").limit(WORDS).collect()]
+    total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common = {r["word"].encode(): float(np.log(2 * r["n"] + 1))
+              for r in words.where(F.col("n") * COMMON > total).select("word", "n").collect()}
+    common |= {w.encode(): 0.0 for w in vocabulary}
+    unseen = np.zeros(TOKENS)
+    classes = words.where(~F.col("word").isin(vocabulary)).groupBy("token").agg(F.sum("n").alias("n"), F.count("*").alias("v"))
+    for r in classes.collect():
+        unseen[r["token"]] = -np.log(2 * r["n"] + r["v"] + 1)
+    return Lexicon(Alphabet(vocabulary), unseen, common, words)
+
+
+def fit(docs: DataFrame, text_col: str = "text") -> tuple[Lexicon, np.ndarray]:
+    """The lexicon and the network's log-probabilities, learned from all documents."""
+    lexicon = learn_words(docs, text_col)
+    alphabet = lexicon.alphabet
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(TOKENS**3, np.int64)
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                np.add.at(total, alphabet.triples(text), 1)
+                np.add.at(total, alphabet.triples(split(text)), 1)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["triple", "n"])
 
@@ -122,29 +174,59 @@ def fit(docs: DataFrame, text_col: str = "text") -> tuple[Alphabet, np.ndarray]:
     found = rows.select(F.col("triple").cast("int"), "n").toArrow()  # at most one row per triple of tokens
     counts = np.zeros(TOKENS**3)
     counts[found.column("triple").to_numpy()] = found.column("n").to_numpy()
-    return alphabet, train(counts.reshape((TOKENS,) * 3))
+    return lexicon, train(counts.reshape((TOKENS,) * 3))
 
 
 def score_documents(
-    docs: DataFrame, alphabet: Alphabet, log_probabilities: np.ndarray, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, lexicon: Lexicon, log_probabilities: np.ndarray, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """(id, n_tokens, log_likelihood, mean_log_likelihood) per document.
 
     A text without words, or null, has log_likelihood 0 and no mean.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(log_probabilities.ravel())
+    alphabet = lexicon.alphabet
+    shared = docs.sparkSession.sparkContext.broadcast((log_probabilities.ravel(), lexicon.unseen, lexicon.common))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
-        for batch in batches:
-            found = [table[alphabet.triples(text)] for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([len(f) for f in found], pa.int64()),
-                pa.array([float(f.sum(dtype=np.float64)) for f in found], pa.float64()),
-            ], names=["id", "n_tokens", "log_likelihood"])
+        """A row per document and word that isn't common; the first of a document has its id and all other sums."""
+        table, unseen, common = shared.value
+
+        def batch_of(part: pa.RecordBatch, found: list[tuple], words: list[bytes], times: list[int], sizes: list[int]):
+            first = np.cumsum([0, *sizes[:-1]])
+            at = np.full(len(words), -1)
+            at[first] = np.arange(len(sizes))
+            n_tokens, known = np.zeros(len(words), np.int64), np.zeros(len(words))
+            n_tokens[first], known[first] = zip(*found)
+            return pa.RecordBatch.from_arrays([
+                part.column(0).take(pa.array(np.repeat(np.arange(len(sizes)), sizes))),
+                part.column(1).take(pa.array(at, mask=at < 0)), pa.array(n_tokens), pa.array(known),
+                pa.array(words, pa.binary()).cast(pa.string()), pa.array(times, pa.int64()),
+            ], names=["row", "id", "n_tokens", "known", "word", "times"])
 
-    rows = docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
-        score, "id long, n_tokens long, log_likelihood double"
+        for batch in batches:
+            start, found, words, times, sizes = 0, [], [], [], []
+            for i, (row, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2))):
+                text = split(text.as_py())
+                triples = alphabet.triples(text)
+                known = table[triples].sum(dtype=np.float64) + unseen[triples // TOKENS % TOKENS].sum()
+                found.append((len(text), known + sum(map(common.get, text, repeat(0.0)))))
+                # Without such words, the row's own number stands in, so that these rows don't all meet in one task.
+                rare = Counter(filterfalse(common.__contains__, text)) or {b"%d" % row: 0}
+                words += rare
+                times += rare.values()
+                sizes.append(len(rare))
+                if len(words) > BATCH or i + 1 == batch.num_rows:
+                    yield batch_of(batch.slice(start, len(sizes)), found, words, times, sizes)
+                    start, found, words, times, sizes = i + 1, [], [], [], []
+
+    rows = docs.select(F.monotonically_increasing_id(), F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
+        score, "row long, id long, n_tokens long, known double, word string, times long"
+    )
+    # In steps of 2^-20 the sum is exact, so it doesn't depend on the order of the rows.
+    gain = F.round(F.log(2 * F.col("n") + 1) * 2**20) / 2**20
+    sums = rows.join(lexicon.words.select("word", "n"), "word", "left").groupBy("row").agg(
+        F.max("id").alias(id_col), F.sum("n_tokens").alias("n_tokens"),
+        (F.sum("known") + F.sum(F.col("times") * F.coalesce(gain, F.lit(0.0)))).alias("log_likelihood"),
     )
     mean = F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens"))
-    return rows.withColumn("mean_log_likelihood", mean).withColumnRenamed("id", id_col)
+    return sums.drop("row").withColumn("mean_log_likelihood", mean)

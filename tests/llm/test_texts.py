@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from carecost.llm import licenses, page_text, pseudo_likelihood, toxicity, warc
 from carecost.session import new_work_path
@@ -127,3 +128,21 @@ def test_scores_prefer_the_order_of_words(spark, odd_docs):
     assert odd.count() == odd_docs.count()
     assert odd.where("n_tokens = 0 AND (log_likelihood <> 0 OR mean_log_likelihood IS NOT NULL)").isEmpty()
     assert pseudo_likelihood.fit(odd_docs.limit(0))[1].shape == (pseudo_likelihood.TOKENS,) * 3
+
+
+@pytest.mark.parametrize("common", [2, 200_000])
+def test_every_word_is_scored_by_its_count(spark, monkeypatch, common):
+    monkeypatch.setattr(pseudo_likelihood, "COMMON", common)
+    monkeypatch.setattr(pseudo_likelihood, "BATCH", 5)
+    frequent = " ".join(f"w{i:02}" for i in range(pseudo_likelihood.WORDS))
+    texts = [frequent] * 9 + ["w01 harvesting w02"] * 4 + ["w01 investing w02"]
+    lexicon, table = pseudo_likelihood.fit(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    # The last word is made up for the test, with the ending of the others.
+    test = ["w01 harvesting w02", "w01 investing w02", "w01 hrvxsting w02", "w01 w02", ""]
+    docs = spark.createDataFrame([(7, t) for t in test], "doc_id long, text string")
+    rows = pseudo_likelihood.score_documents(docs, lexicon, table).collect()
+    assert [r["doc_id"] for r in rows] == [7] * 5 and sorted(r["n_tokens"] for r in rows) == [0, 2, 3, 3, 3]
+    unseen, once, often = sorted(r["log_likelihood"] for r in rows if r["n_tokens"] == 3)
+    assert np.allclose([once - unseen, often - unseen], np.log([3, 9]), atol=1e-5)
+    token = lexicon.alphabet[b"harvesting"]
+    assert np.isclose(np.exp(lexicon.unseen[token]) * (9 + 3 + 1), 1)
