@@ -1,6 +1,7 @@
 """Finding licence notices in documents by banded MinHash over sliding windows.
 
-Every template is cut into five-word shingles. A window as long as the template
+Every template is cut into five-word shingles; a shorter one is a single shingle, and
+documents are cut into shingles of its length too. A window as long as the template
 slides over each document, in steps of an eighth of its length; MinHash bands of
 the window's shingles look up templates, and what they retrieve is verified: the
 passage must contain at least 80% of the template's shingles. The number of bands
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -47,6 +49,7 @@ NOTICES = {
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-text": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "All-rights-reserved": "All rights reserved.",
 }
 
 _WORDS = re.compile(r"\w+")
@@ -70,13 +73,15 @@ def bands_needed(similarity: float, rows: int = ROWS, missed: float = MISSED) ->
     return math.ceil(math.log(missed) / math.log(1 - similarity**rows))
 
 
-def shingles(words: list[str]) -> np.ndarray:
-    """A hash per run of five words; fewer words make one shingle, none make none."""
-    codes = np.fromiter((crc32(w.encode()) for w in words), np.uint64, len(words))
-    n = min(SHINGLE, len(codes))
-    if not n:
-        return codes
-    return sum(codes[i:len(codes) - n + 1 + i] * _POWERS[i] for i in range(n))
+def word_codes(words: list[str]) -> np.ndarray:
+    return np.fromiter((crc32(w.encode()) for w in words), np.uint64, len(words))
+
+
+def shingles(codes: np.ndarray, length: int) -> np.ndarray:
+    """A hash per run of `length` words; fewer words make none."""
+    if not 0 < length <= len(codes):
+        return codes[:0]
+    return sum(codes[i:len(codes) - length + 1 + i] * _POWERS[i] for i in range(length))
 
 
 class Templates:
@@ -93,14 +98,21 @@ class Templates:
         self.bands = bands_needed(self.SIMILARITY)
         random = np.random.default_rng(7)
         self.factors = random.integers(0, 2**63, self.bands * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        self.texts = [(name, np.unique(shingles(_words(text)))) for name, text in rows]
-        self.texts = [(name, s) for name, s in self.texts if len(s)]
-        self.known = np.unique(np.concatenate([s for _, s in self.texts] or [np.array([], np.uint64)]))
-        self.sizes = sorted({len(s) for _, s in self.texts})
-        self.index: dict[tuple, set[int]] = {}
-        for i, (_, s) in enumerate(self.texts):
-            for key in self._keys(s):
-                self.index.setdefault((len(s), *key), set()).add(i)
+        self.texts, self.index = [], {}
+        known, sizes = defaultdict(list), defaultdict(set)
+        for name, text in rows:
+            codes = word_codes(_words(text))
+            length = min(SHINGLE, len(codes))
+            found = np.unique(shingles(codes, length))
+            if not len(found):
+                continue
+            for key in self._keys(found):
+                self.index.setdefault((length, len(found), *key), set()).add(len(self.texts))
+            self.texts.append((name, found))
+            known[length].append(found)
+            sizes[length].add(len(found))
+        #: By length of shingle: all shingles of templates, and how many a template has.
+        self.lengths = {n: (np.unique(np.concatenate(known[n])), sorted(sizes[n])) for n in sorted(known)}
 
     def _keys(self, window: np.ndarray) -> list[tuple]:
         least = (window[:, None] * self.factors).min(axis=0).reshape(self.bands, ROWS)
@@ -108,28 +120,29 @@ class Templates:
 
     def find(self, text: str | None) -> list[tuple[str, int, int, float]]:
         """(license, first character, end, containment) of each passage, in order of place."""
-        words = _words(text)
-        found = shingles(words)
-        if not len(found) or not len(self.known):
-            return []
-        near = self.known[np.minimum(np.searchsorted(self.known, found), len(self.known) - 1)]
-        shared = np.flatnonzero(near == found)
-        if not len(shared):
-            return []
-        passages = {}
-        for size in self.sizes:
-            step = max(1, size // 8)
-            first = (shared[:, None] // step - np.arange(size // step + 1)) * step
-            starts = np.unique(np.maximum(first, 0))
-            for start in starts.tolist():
-                window = found[start:start + size]
-                retrieved = set().union(*(self.index.get((size, *key), ()) for key in self._keys(window)))
-                for i in retrieved:
-                    low = max(0, start - step)
-                    inside = np.flatnonzero(np.isin(found[low:start + size + step], self.texts[i][1])) + low
-                    share = len(np.unique(found[inside])) / size
-                    if share >= CONTAINMENT:
-                        passages[i, int(inside[0])] = (share, int(inside[-1]) + min(SHINGLE, len(words)))
+        codes, passages = word_codes(_words(text)), {}
+        for length, (known, sizes) in self.lengths.items():
+            found = shingles(codes, length)
+            if not len(found):
+                continue
+            near = known[np.minimum(np.searchsorted(known, found), len(known) - 1)]
+            shared = np.flatnonzero(near == found)
+            if not len(shared):
+                continue
+            for size in sizes:
+                step = max(1, size // 8)
+                margin = step if size > 1 else 0
+                first = (shared[:, None] // step - np.arange(size // step + 1)) * step
+                starts = np.unique(np.maximum(first, 0))
+                for start in starts.tolist():
+                    keys = self._keys(found[start:start + size])
+                    retrieved = set().union(*(self.index.get((length, size, *key), ()) for key in keys))
+                    for i in retrieved:
+                        low = max(0, start - margin)
+                        inside = np.flatnonzero(np.isin(found[low:start + size + margin], self.texts[i][1])) + low
+                        share = len(np.unique(found[inside])) / size
+                        if share >= CONTAINMENT:
+                            passages[i, int(inside[0])] = (share, int(inside[-1]) + length)
         spans = [m.span() for m in _WORDS.finditer(text)] if passages else []
         result, covered = [], {}
         for (i, start), (share, end) in sorted(passages.items(), key=lambda p: (-p[1][0], p[0][1], p[0][0])):

@@ -65,6 +65,18 @@ def test_licences_are_found_by_bands_and_verified(spark, odd_docs):
     assert licenses.find_licenses(docs, licenses.notices(spark).limit(0)).isEmpty()
 
 
+def test_short_notices_are_found_in_long_documents():
+    filler = "some words about nothing in particular"
+    search = licenses.Templates([*licenses.NOTICES.items(), ("word", "Copyleft"), ("none", "")])
+    names = lambda text: [hit[0] for hit in search.find(text)]
+    assert names(f"{filler}. All rights reserved.") == ["All-rights-reserved"]
+    assert names("All rights reserved") == ["All-rights-reserved"]
+    assert names(f"{filler} copyleft copyleft {filler}") == ["word", "word"]
+    assert names(f"all {filler} rights reserved") == names("rights reserved") == names("") == []
+    start, end = search.find(f"{filler}. All rights reserved.")[0][1:3]
+    assert (start, end) == (len(filler) + 2, len(filler) + 21)
+
+
 PAGE = """<!DOCTYPE html><html><head><title>Not this</title><script>var a = "</p><article>"; </script></head><body>
 <header><h1>Site name</h1></header><nav><ul><li><a href="/">Home</a><li><a href='/x>y'>News</a></ul></nav>
 <div class="ad banner">Buy many good things now and today</div>
