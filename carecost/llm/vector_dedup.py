@@ -30,7 +30,7 @@ from carecost.session import checkpointed
 SAMPLE = 16_384
 #: Share of the partners at the lowest cosine that each vector must find.
 RECALL = 0.99
-#: Vectors wanted per cell, codewords per half at most, and stored vectors per block of a cell.
+#: Vectors wanted per cell, codewords per half at most, and vectors per block of a cell, of those stored and of those asking.
 PER_CELL, CODEWORDS, BLOCK = 256, 256, 4_096
 
 
@@ -112,6 +112,10 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _units(column: pa.Array, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(-1, width)
+
+
 def _compare(cosine: float):
     """Links between the askers and the stored vectors of one block."""
 
@@ -163,21 +167,38 @@ def near_duplicate_vectors(
             })
 
     stored = checkpointed(distinct.mapInArrow(store, "id long, copies long, unit binary, cell long"))
-    blocks = {r["cell"]: -(-r["count"] // BLOCK) for r in stored.groupBy("cell").count().collect()}
+
+    def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, n = _units(batch.column("unit"), width), np.zeros(CODEWORDS**2, np.int64)
+            for _, cells in index.visit(x):
+                np.add.at(n, cells, 1)
+            seen = np.flatnonzero(n)
+            yield pa.RecordBatch.from_pydict({"cell": pa.array(seen), "n": pa.array(n[seen])})
+
+    def blocks(counts: DataFrame) -> dict[int, int]:
+        """By cell, of which there are at most CODEWORDS squared."""
+        return {r["cell"]: -(-r["n"] // BLOCK) for r in counts.collect()}
+
+    storing = blocks(stored.groupBy("cell").agg(F.count("*").alias("n")))
+    asking = blocks(stored.select("unit").mapInArrow(visits, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each vector once as a stored one, and as an asker in every cell it visits, in all blocks it must meet."""
         for batch in batches:
-            x = np.frombuffer(b"".join(batch.column("unit").to_pylist()), np.float64).reshape(-1, width)
+            x = _units(batch.column("unit"), width)
             own, ids = batch.column("cell").to_numpy(), batch.column("id").to_numpy()
             places = [(np.arange(len(x)), own, False), *((rows, cells, True) for rows, cells in index.visit(x))]
             for rows, cells, asks in places:
-                n = np.array([blocks.get(c, 0) for c in cells.tolist()])
+                own_side, other_side = (asking, storing) if asks else (storing, asking)
+                n = np.array([other_side.get(c, 0) for c in cells.tolist()])
                 at = np.repeat(np.arange(len(rows)), n)
                 if not len(at):
                     continue
                 other = np.arange(len(at)) - np.repeat(np.cumsum(n) - n, n)
-                mine = ids[rows[at]] * 0x9E3779B1 % n[at]
+                among = np.array([own_side.get(c, 1) for c in cells.tolist()], np.uint64)[at]
+                mixed = ids[rows[at]].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+                mine = (mixed % among).astype(np.int64)
                 block = (other, mine) if asks else (mine, other)
                 yield pa.RecordBatch.from_pydict({
                     "id": pa.array(ids[rows[at]]), "copies": batch.column("copies").take(pa.array(rows[at])),

@@ -130,6 +130,30 @@ def test_near_duplicate_vectors(spark, monkeypatch):
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in rows)
 
 
+def test_many_askers_of_a_cell_are_dealt_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "BLOCK", 50)
+    compare = vector_dedup._compare
+
+    def limited(*args):
+        inner = compare(*args)
+
+        def checked(table):
+            asks = sum(table.column("asks").to_pylist())
+            assert max(asks, table.num_rows - asks) <= 100
+            return inner(table)
+
+        return checked
+
+    monkeypatch.setattr(vector_dedup, "_compare", limited)
+    monkeypatch.setattr(vector_dedup, "PER_CELL", 20)
+    rng = np.random.default_rng(8)
+    # Most vectors are near copies of one, spread over cells that each hold few of them.
+    x = np.concatenate((rng.normal(size=(200, 8)), 1 + rng.normal(size=(400, 8)) * 0.05))
+    table = spark.createDataFrame([(4 * i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    rows = {r["vec_id"]: r for r in vector_dedup.near_duplicate_vectors(table).collect()}
+    assert len(rows) == 600 and min(rows[4 * i]["n_links"] for i in range(200, 600)) >= 390
+
+
 def test_empty_tables(no_docs, spark):
     assert exact_dedup.find_copies(no_docs).isEmpty() and exact_dedup.drop_copies(no_docs).isEmpty()
     assert simhash.near_duplicates(no_docs).isEmpty() and simhash.drop_near_duplicates(no_docs).isEmpty()
