@@ -116,8 +116,12 @@ def _units(column: pa.Array, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(-1, width)
 
 
-def _compare(cosine: float):
-    """Links between the askers and the stored vectors of one block."""
+def _compare(cosine: float, index: MultiIndex):
+    """Links between the askers and the stored vectors of one block.
+
+    A pair counts for the asker, and for the stored vector too if that one
+    doesn't itself ask in the cell where the asker is stored.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
         ids, copies = table.column("id").to_numpy(), table.column("copies").to_numpy()
@@ -125,11 +129,15 @@ def _compare(cosine: float):
         x = np.frombuffer(b"".join(table.column("unit").to_pylist()), np.float64).reshape(len(ids), -1)
         names, node = np.unique(ids, return_inverse=True)
         stored = np.flatnonzero(~asks)
+        first, second = index.moves(x[stored])
+        home_a, home_b = np.divmod(table.column("home").to_numpy(), CODEWORDS)
         links, roots = np.zeros(len(ids), np.int64), np.arange(len(names))
         for at in np.array_split(np.flatnonzero(asks), max(1, asks.sum() // 1_024)):
             close = (x[at] @ x[stored].T >= cosine) & (ids[at][:, None] != ids[stored])
             links[at] = close @ copies[stored]
             a, b = np.nonzero(close)
+            alone = first[b, home_a[at[a]]] + second[b, home_b[at[a]]] > index.reach + 1e-12
+            np.add.at(links, stored[b[alone]], copies[at[a[alone]]])
             roots = unite(roots, node[at[a]], node[stored[b]])
         keep = (links > 0) | (~asks & (roots[node] != node))
         return pa.table({"id": ids[keep], "links": links[keep], "root": names[roots[node[keep]]]})
@@ -203,14 +211,14 @@ def near_duplicate_vectors(
                 yield pa.RecordBatch.from_pydict({
                     "id": pa.array(ids[rows[at]]), "copies": batch.column("copies").take(pa.array(rows[at])),
                     "unit": batch.column("unit").take(pa.array(rows[at])), "asks": pa.array(np.full(len(at), asks)),
-                    "cell": pa.array(cells[at]), "stored": pa.array(block[0]), "asking": pa.array(block[1]),
+                    "home": pa.array(own[rows[at]]), "cell": pa.array(cells[at]), "stored": pa.array(block[0]), "asking": pa.array(block[1]),
                 })
 
     dealt = stored.mapInArrow(
-        deal, "id long, copies long, unit binary, asks boolean, cell long, stored long, asking long"
+        deal, "id long, copies long, unit binary, asks boolean, home long, cell long, stored long, asking long"
     )
     found = checkpointed(
-        dealt.groupBy("cell", "stored", "asking").applyInArrow(_compare(cosine), "id long, links long, root long")
+        dealt.groupBy("cell", "stored", "asking").applyInArrow(_compare(cosine, index), "id long, links long, root long")
     )
     parts = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))

@@ -154,6 +154,22 @@ def test_many_askers_of_a_cell_are_dealt_in_blocks(spark, monkeypatch):
     assert len(rows) == 600 and min(rows[4 * i]["n_links"] for i in range(200, 600)) >= 390
 
 
+def test_links_count_for_both_ends(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "PER_CELL", 4)
+    monkeypatch.setattr(vector_dedup.MultiIndex.__init__, "__defaults__", (0.6,))  # many pairs are found from one end only
+    x = np.random.default_rng(9).normal(size=(300, 6))
+    x = np.concatenate((x, x + np.random.default_rng(10).normal(size=x.shape) * 0.25))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    rows = vector_dedup.near_duplicate_vectors(table).collect()
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    close = (unit @ unit.T >= 0.9).sum(1) - 1
+    assert all(r["n_links"] <= close[r["vec_id"]] for r in rows)
+    sizes = defaultdict(int)
+    for r in rows:
+        sizes[r["component_id"]] += 1
+    assert all((r["n_links"] > 0) == (sizes[r["component_id"]] > 1) for r in rows)
+
+
 def test_empty_tables(no_docs, spark):
     assert exact_dedup.find_copies(no_docs).isEmpty() and exact_dedup.drop_copies(no_docs).isEmpty()
     assert simhash.near_duplicates(no_docs).isEmpty() and simhash.drop_near_duplicates(no_docs).isEmpty()
