@@ -10,16 +10,16 @@ to look a piece up again.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carecost.llm.token_ids import token_bytes
 from carecost.session import checkpointed
 
 #: Tokens of a sequence.
@@ -28,46 +28,10 @@ SEQUENCE = 4_096
 ITEMS = 100_000
 #: A sequence with at most this share of free places is finished.
 SLACK = 1 / 256
-#: Distinct words whose ids a task remembers.
-REMEMBERED = 1_000_000
 
 PIECE = "id long, piece int, start long, length long, ids_crc32 long"
 
 
-@lru_cache(maxsize=1)
-def _word_ids(tokenizer_path: str):
-    """A function from words to their ids as little-endian 32-bit numbers, remembering what it has seen."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    seen: dict[bytes, bytes] = {}
-
-    def ids(words: list[bytes]) -> dict[bytes, bytes]:
-        new = list(set(words).difference(seen))
-        if len(seen) + len(new) > REMEMBERED:
-            seen.clear()
-            new = list(set(words))
-        for word, found in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            seen[word] = np.array(found.ids, "<u4").tobytes()
-        return seen
-
-    return ids
-
-
-def token_bytes(texts: list[str | None], tokenizer_path: str, end_id: int) -> Iterator[bytes]:
-    """Per text, its token ids and the end id as little-endian 32-bit numbers.
-
-    The tokenizer drops white space and no token spans it, so each distinct
-    word is tokenised once and texts are put together from their words.
-    """
-    ids = _word_ids(tokenizer_path)
-    end = np.array([end_id], "<u4").tobytes()
-    for text in texts:
-        words = (text or "").encode().split()
-        yield b"".join(map(ids(words).__getitem__, words)) + end
-
-
 def pieces(
     docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
     sequence: int = SEQUENCE, end_id: int = 1,

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecost.llm import (
-    exact_dedup, licenses, mixing, packing, page_text, pseudo_likelihood, simhash, toxicity, vector_dedup, warc,
+    exact_dedup, importance, lexical_search, licenses, mixing, packing, page_text, pseudo_likelihood, simhash,
+    token_archive, toxicity, vector_dedup, warc,
 )
 from carecost.session import new_work_path
 
@@ -82,3 +83,20 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's tokens in packed training sequences."""
     return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_path())
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight towards the benchmark texts, and the rank of those drawn by it."""
+    return importance.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def archived_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all documents' token ids to an archive and lists the documents found in it."""
+    path = new_work_path(spark, "tokens")
+    token_archive.write_archive(_table(spark, data_dir, "documents"), tokenizer_path(), path)
+    return token_archive.read_documents(spark, path, with_tokens=False).drop("tokens")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark text best."""
+    return lexical_search.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
