@@ -54,7 +54,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_c
 def sample_copies(sizes: DataFrame, targets: DataFrame, seed: int = 42) -> DataFrame:
     """Adds source_size, target and copies to rows (id, source, size), which are ranked by size within their source."""
     order = [F.col("size"), F.xxhash64("id", F.lit(seed)), F.col("id")]
-    ranked = running_totals(sizes, ["source"], order, {"place": F.lit(1)}, few_groups=False)
+    ranked = running_totals(sizes, ["source"], order, {"place": F.lit(1)})
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     start = (F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1000)) + 0.5) / 1000
     crossed = F.floor(F.col("place") * rate + start) - F.floor((F.col("place") - 1) * rate + start)
