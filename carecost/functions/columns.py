@@ -63,10 +63,6 @@ def sigmoid(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
-def money_to_double(c: str | Column) -> Column:
-    return _col(c).cast("double")
-
-
 def count_where(cond: Column) -> Column:
     """Number of rows meeting a condition, 0 (never null) when none do."""
     return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("long")

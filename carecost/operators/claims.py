@@ -134,15 +134,6 @@ def late_claims_report(claim_lines: DataFrame, late_days: int = 90) -> DataFrame
     )
 
 
-def daily_arrivals(lines: DataFrame) -> DataFrame:
-    """Per UTC arrival day and normalised category: distinct lines and exact paid total."""
-    lines = with_category(lines)
-    return lines.groupBy(utc_date("received_at").alias("day"), "category").agg(
-        F.count(F.lit(1)).alias("lines"),
-        money_sum("paid_amount").alias("paid"),
-    )
-
-
 def inpatient_stays(claim_lines: DataFrame) -> DataFrame:
     """Runs of consecutive inpatient days per member, with days to the next follow-up visit and to readmission.
 

@@ -61,14 +61,23 @@ def _lines_of_years(claim_lines: DataFrame, *years: int) -> DataFrame:
     return with_category(distinct_claim_lines(in_years, ["member_id", "plan_year", "service_category", "paid_amount"]))
 
 
-def member_claim_totals(claim_lines: DataFrame, outcome_year: int = 2, feature_year: int = 1) -> DataFrame:
-    """One row per member_id with claims in the feature or outcome year (all ids, known or not)."""
+def claim_totals(lines: DataFrame, outcome_year: int = 2, feature_year: int = 1) -> DataFrame:
+    """One row per member_id in lines, of which each counts once; lines carry a normalised category."""
     year = F.col("plan_year")
-    return _lines_of_years(claim_lines, feature_year, outcome_year).groupBy("member_id").agg(
+    return lines.groupBy("member_id").agg(
         *year_totals(year == feature_year), F.sum(F.when(year == outcome_year, F.col("paid_amount"))).alias("_y2_sum")
     )
 
 
+#: How two totals over different lines make up one; all other columns of claim_totals add up.
+TOTALS_BY_MAXIMUM = {"_y1_max": F.max}
+
+
+def member_claim_totals(claim_lines: DataFrame, outcome_year: int = 2, feature_year: int = 1) -> DataFrame:
+    """One row per member_id with claims in the feature or outcome year (all ids, known or not)."""
+    return claim_totals(_lines_of_years(claim_lines, feature_year, outcome_year), outcome_year, feature_year)
+
+
 def members_by_year(members: DataFrame, claim_lines: DataFrame) -> DataFrame:
     """Every current member twice, with the claim totals of plan years 1 and 2 in turn, from one pass over the claims."""
     year = F.col("plan_year")
@@ -175,22 +184,6 @@ def cost_threshold(outcomes: DataFrame, q: float = HIGH_COST_QUANTILE) -> tuple[
     return exact_quantile(outcomes, "y2_total_paid", q)
 
 
-def merge_claim_totals(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Combine two member_claim_totals tables built from disjoint sets of lines."""
-    a, b = old.alias("a"), new.alias("b")
-    joined = a.join(b, "member_id", "full")
-    sums = ["_y1_sum", *[f"_y1_paid_{c}" for c in CATEGORIES], "_y2_sum"]
-    counts = ["_y1_lines", "_y1_priced", "_y1_er", "_y1_ip"]
-    cols = [F.col("member_id")]
-    for c in sums:
-        x, y = F.col(f"a.{c}"), F.col(f"b.{c}")
-        cols.append(F.when(x.isNull() & y.isNull(), None).otherwise(F.coalesce(x, F.lit(0)) + F.coalesce(y, F.lit(0))).alias(c))
-    for c in counts:
-        cols.append((F.coalesce(F.col(f"a.{c}"), F.lit(0)) + F.coalesce(F.col(f"b.{c}"), F.lit(0))).alias(c))
-    cols.append(F.greatest(F.col("a._y1_max"), F.col("b._y1_max")).alias("_y1_max"))
-    return joined.select(*cols).select(*old.columns)
-
-
 def label_high_cost(outcomes: DataFrame, threshold: float | None) -> DataFrame:
     """target_high_cost_y2 = 1 when y2_total_paid reaches the threshold (ties positive)."""
     thr = F.lit(threshold).cast("double")

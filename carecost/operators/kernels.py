@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 
 def hinge_cross_products(
@@ -84,4 +84,60 @@ def logistic_newton_terms(
         )
 
 
+def running_sums(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Adds _loc_<name>, the running sum of _inc_<name> within each run of rows of one _group, and _pid, the partition."""
+    part = TaskContext.get().partitionId()
+    group, carried = None, dict.fromkeys(names, 0)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        groups = batch.column("_group").to_numpy()
+        starts = np.flatnonzero(np.concatenate(([True], groups[1:] != groups[:-1])))
+        lengths = np.diff(np.append(starts, len(groups)))
+        columns = []
+        for name in names:
+            total = np.cumsum(batch.column(f"_inc_{name}").to_numpy())
+            before = np.where(starts > 0, total[starts - 1], 0)
+            if groups[0] == group:
+                before[0] = -carried[name]
+            columns.append(total - np.repeat(before, lengths))
+            carried[name] = int(columns[-1][-1])
+        group = groups[-1]
+        columns.append(np.full(len(groups), part, np.int32))
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, *map(pa.array, columns)], names=[*batch.schema.names, *[f"_loc_{n}" for n in names], "_pid"]
+        )
+
+
+def _columns(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    """The feature arrays of a batch as one row per feature, nulls as NaN."""
+    return batch.column(0).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, width).T
+
+
+def pivot_counts(batches: Iterator[pa.RecordBatch], pivots: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Per feature, how many values lie below its first pivot, on it, between it and the next, and so on."""
+    counts = [np.zeros(2 * len(p) + 1, np.int64) for p in pivots]
+    for batch in batches:
+        for values, marks, seen in zip(_columns(batch, len(pivots)), pivots, counts):
+            values = values[~np.isnan(values)]
+            places = np.searchsorted(marks, values, "left") + np.searchsorted(marks, values, "right")
+            seen += np.bincount(places, minlength=len(seen))
+    rows = [(i, place, int(n)) for i, seen in enumerate(counts) for place, n in enumerate(seen) if n]
+    feature, place, n = zip(*rows) if rows else ((), (), ())
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(feature, pa.int32()), pa.array(place, pa.int32()), pa.array(n, pa.int64())], names=["feature", "place", "n"]
+    )
+
+
+def values_between(
+    batches: Iterator[pa.RecordBatch], width: int, wanted: list[tuple[int, float, float]]
+) -> Iterator[pa.RecordBatch]:
+    """The values of features that lie strictly between two bounds, with the number of their (feature, low, high)."""
+    for batch in batches:
+        columns = _columns(batch, width)
+        for i, (feature, low, high) in enumerate(wanted):
+            found = columns[feature][(columns[feature] > low) & (columns[feature] < high)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), i, np.int32)), pa.array(found)], names=["bracket", "_v"])
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

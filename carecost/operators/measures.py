@@ -205,16 +205,21 @@ def cohort_claims(members: DataFrame, claim_lines: DataFrame, plan: str = "Medic
 def measure_trend(members: DataFrame, claim_lines: DataFrame, years: tuple[int, int] = (1, 2)) -> DataFrame:
     """Per plan type and measure: counts and rates of both plan years, and the change in percentage points.
 
-    Members count under their current plan and conditions in both years.
+    Members count under their current plan and conditions in both years, whose visits come from one pass over the claims.
     """
-    first, second = (
-        quality_measures_by_plan(members, claim_lines, year).select(
-            F.struct("plan_type", "ordinal").alias(f"key_{i}"), "plan_type", "ordinal", "measure",
-            F.col("eligible_population").alias(f"eligible_y{i}"), F.col("numerator").alias(f"numerator_y{i}"),
-            F.col("rate_pct").alias(f"rate_pct_y{i}"),
-        )
-        for i, year in enumerate(years, 1)
+    in_years = claim_lines.where(F.col("plan_year").isin(*years))
+    lines = with_category(distinct_claim_lines(in_years, ["member_id", "plan_year", "service_category"]))
+    counts = [F.count_if((F.col("category") == c) & (F.col("plan_year") == y)).alias(f"{c}_{y}") for y in years for c in CATEGORIES]
+    visits = current_members(members).join(lines.groupBy("member_id").agg(*counts), "member_id", "left")
+    by_year = F.array(*[
+        F.struct(F.lit(i).alias("year"), *[F.coalesce(F.col(f"{c}_{y}"), F.lit(0)).alias(f"n_{c}") for c in CATEGORIES])
+        for i, y in enumerate(years, 1)
+    ])
+    both = visits.select(normalize_plan("plan_type").alias("plan_type"), *CONDITION_COLUMNS, F.inline(by_year))
+    rows = measure_counts(both, ["plan_type", "year"])
+    of_year = lambda name, i: F.max(F.when(F.col("year") == i, F.col(name)))
+    columns = {"eligible": "eligible_population", "numerator": "numerator", "rate_pct": "rate_pct"}
+    trend = rows.groupBy("plan_type", "ordinal", "measure").agg(
+        *[of_year(name, i).alias(f"{short}_y{i}") for i in (1, 2) for short, name in columns.items()]
     )
-    both = first.join(second.drop("plan_type", "ordinal", "measure"), F.col("key_1").eqNullSafe(F.col("key_2")))
-    change = F.round(F.col("rate_pct_y2") - F.col("rate_pct_y1"), 1)
-    return both.withColumn("rate_change", change).drop("key_1", "key_2")
+    return trend.withColumn("rate_change", F.round(F.col("rate_pct_y2") - F.col("rate_pct_y1"), 1))

@@ -36,10 +36,6 @@ def merge_member_snapshot(current: DataFrame | None, deliveries: DataFrame) -> D
     return current_members(combined)
 
 
-def with_plan(members: DataFrame, name: str = "plan") -> DataFrame:
-    return members.withColumn(name, normalize_plan("plan_type"))
-
-
 def distinct_plan_types(current: DataFrame) -> DataFrame:
     """Canonical plan types present among current members with their member counts."""
     return (
@@ -48,8 +44,3 @@ def distinct_plan_types(current: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_members"))
         .orderBy(F.col("plan_type").asc_nulls_last())
     )
-
-
-def member_ids(members: DataFrame) -> DataFrame:
-    """Distinct member ids of a member table (any record)."""
-    return members.select("member_id").distinct()

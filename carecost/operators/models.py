@@ -204,19 +204,20 @@ def predicted_class(score: Column) -> Column:
 # ---------------------------------------------------------------- boosting
 
 
+#: Training rows per partition. The number of partitions follows from the data alone, so any cluster fits the same trees.
+BOOSTING_ROWS = 200_000
 GBT_PARAMS = dict(maxIter=300, maxDepth=3, stepSize=0.05, subsamplingRate=0.8)
 
 
-def fit_gradient_boosting(train: DataFrame, seed: int = SEED, partitions: int | None = None, **params):
+def fit_gradient_boosting(train: DataFrame, seed: int = SEED, **params):
     """Boosted trees on the raw (unscaled) features; parameters default to 300 × depth 3 × 0.05 × 0.8.
 
-    Training runs over `partitions` partitions, by default one for every four
-    cores, since each level of a tree is a short job of its own. Rows are sampled per partition, so the same number
-    of partitions gives the same model.
+    Rows are dealt by their values to one partition for every BOOSTING_ROWS and sorted there, since they
+    are sampled per partition.
     """
     settings = {**GBT_PARAMS, **params}
     gbt = GBTClassifier(featuresCol="_vec", labelCol="label", seed=seed, checkpointInterval=10, **settings)
-    partitions = partitions or max(1, train.sparkSession.sparkContext.defaultParallelism // 4)
+    partitions = -(-train.count() // BOOSTING_ROWS) or 1
     dealt = train.repartition(partitions, "features").sortWithinPartitions("features", "label")
     data = dealt.select(array_to_vector("features").alias("_vec"), F.col("label").cast("double")).persist()
     try:

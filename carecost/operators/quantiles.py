@@ -19,11 +19,14 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from carecost.operators.kernels import pivot_counts, values_between
+
 
 @dataclass
 class _Target:
@@ -185,7 +188,7 @@ def _step(t: _Target, p: list[float], le: list[int], lt: list[int]) -> None:
         t.lo, t.hi, t.base, t.cnt = p[j - 1], p[j], t.base + le[j - 1], lt[j] - le[j - 1]
 
 
-def _lerp(a: float, b: float, t: float) -> float:
+def interpolate(a: float, b: float, t: float) -> float:
     """Linear interpolation in NumPy's form (stable at both ends)."""
     diff = b - a
     return b - diff * (1 - t) if t >= 0.5 else a + diff * t
@@ -227,7 +230,7 @@ def exact_quantiles(
         qs = []
         for q in probs:
             lo, hi, frac = quantile_ranks(n, q)
-            qs.append(_lerp(stats[g][lo], stats[g][hi], frac))
+            qs.append(interpolate(stats[g][lo], stats[g][hi], frac))
         out[g] = (n, qs)
     return out
 
@@ -239,3 +242,47 @@ def exact_quantile(df: DataFrame, value_col: str, q: float, **kwargs) -> tuple[i
         return 0, None
     n, qs = res[()]
     return n, qs[0]
+
+
+def array_quantiles(
+    rows: DataFrame, column: str, width: int, probs: list[float], accuracy: int = 10_000
+) -> dict[int, list[float]]:
+    """Exact linearly interpolated quantiles of each of the first `width` elements of an array column.
+
+    Rows stay whole: one aggregate finds pivots close to the wanted ranks for all elements, one
+    pass counts around them, and only the values between two pivots that hold a wanted rank are
+    taken out and put in order. Nulls are ignored; elements without values are absent.
+    """
+    arrays = rows.select(F.slice(column, 1, width).cast("array<double>").alias("values"))
+    near = sorted({min(max(q + d / accuracy, 0.0), 1.0) for q in probs for d in (-2, 2)})
+    found = arrays.agg(*[F.percentile_approx(F.col("values")[i], near, accuracy).alias(str(i)) for i in range(width)]).first()
+    pivots = [np.unique(np.array(p or [], float)) for p in found]
+    counts: dict[int, dict[int, int]] = {}
+    counted = arrays.mapInArrow(lambda batches: pivot_counts(batches, pivots), "feature int, place int, n long")
+    for feature, place, n in counted.groupBy("feature", "place").agg(F.sum("n")).collect():
+        counts.setdefault(feature, {})[place] = n
+    values: dict[tuple[int, int], float] = {}
+    wanted: dict[tuple[int, int], dict[int, int]] = {}
+    for feature, held in counts.items():
+        marks = [-math.inf, *pivots[feature], math.inf]
+        places = sorted(held)
+        ends = np.cumsum([held[p] for p in places])
+        for rank in {r for q in probs for r in quantile_ranks(int(ends[-1]), q)[:2]}:
+            at = int(np.searchsorted(ends, rank, "right"))
+            if places[at] % 2:
+                values[feature, rank] = float(marks[places[at] // 2 + 1])
+            else:
+                wanted.setdefault((feature, places[at]), {})[rank] = rank - int(ends[at]) + held[places[at]]
+    if wanted:
+        brackets = [(f, *(float(m) for m in [-math.inf, *pivots[f], math.inf][p // 2:p // 2 + 2])) for f, p in wanted]
+        inside = arrays.mapInArrow(lambda batches: values_between(batches, width, brackets), "bracket int, _v double")
+        sizes = {(i,): counts[f][p] for i, (f, p) in enumerate(wanted)}
+        ranks = {(i,): list(places.values()) for i, places in enumerate(wanted.values())}
+        ordered = order_statistics(inside, ["bracket"], ranks, counts=sizes)
+        for i, ((feature, _), places) in enumerate(wanted.items()):
+            values |= {(feature, rank): ordered[i,][place] for rank, place in places.items()}
+    out = {}
+    for feature, held in counts.items():
+        ranks = [quantile_ranks(sum(held.values()), q) for q in probs]
+        out[feature] = [interpolate(values[feature, low], values[feature, high], part) for low, high, part in ranks]
+    return out

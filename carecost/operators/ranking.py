@@ -3,11 +3,9 @@
 A window ordered over all members of a model would put every member in one
 task. Instead the rows are range-partitioned on (group, order keys) — Spark
 samples the keys, so a score shared by a third of all rows is still split,
-because the unique tie-breaking key is part of the range key. Each range
-partition is ranked locally, partition totals (one row per partition and
-group, bounded by the partition count) give running offsets, and a rank is
-offset + local position. The range-partitioned rows are checkpointed with
-their partition id, so offsets and local positions agree by construction.
+because the unique tie-breaking key is part of the range key. Each partition is
+sorted and summed up where it lies, so every row moves once. What a group had in earlier partitions is
+added afterwards; since groups follow one another, at most one group per partition began earlier.
 """
 
 from __future__ import annotations
@@ -18,8 +16,10 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from carecost.operators.kernels import running_sums
 from carecost.session import checkpointed, shuffle_partitions
 
 
@@ -29,49 +29,33 @@ def running_totals(
     order: Sequence[Column],
     sums: dict[str, Column],
     num_partitions: int | None = None,
-    few_groups: bool = True,
 ) -> DataFrame:
-    """Adds, per group, running sums in the given total order (current row included).
+    """Adds, per group, running sums of whole numbers in the given total order (current row included).
 
     ``order`` must be a total order within a group (end with a unique key),
     so that running values do not depend on partitioning. Rows with a null
-    group column form a group of their own. With few groups
-    (models, labels) the per-partition offsets are broadcast; with many
-    groups (members) they are joined back by a shuffle join, since their
-    number grows with the groups. Either way a group with an outsized share
+    group column form a group of their own. A group with an outsized share
     of rows is spread over several range partitions.
     """
-    spark = df.sparkSession
-    parts = num_partitions or shuffle_partitions(spark)
-    group_cols = list(group_cols)
-    names = list(sums)
-    base = df
-    for name, expr in sums.items():
-        base = base.withColumn(f"_inc_{name}", expr)
-    # The partition id is materialised once: evaluated in two plan branches, the
-    # range shuffle could be planned (and adaptively coalesced) differently.
-    ranged = checkpointed(
-        base.repartitionByRange(parts, *[F.col(g) for g in group_cols], *order).withColumn(
-            "_pid", F.spark_partition_id()
-        )
-    )
-    totals = ranged.groupBy("_pid", *group_cols).agg(*[F.sum(f"_inc_{n}").alias(f"_tot_{n}") for n in names])
-    w_prev = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = num_partitions or shuffle_partitions(df.sparkSession)
+    groups, names = [F.col(g) for g in group_cols], list(sums)
+    same_group = F.xxhash64(*groups, *[g.isNull() for g in groups])
+    base = df.withColumns({f"_inc_{n}": F.coalesce(c.cast("long"), F.lit(0)) for n, c in sums.items()} | {"_group": same_group})
+    ranged = base.repartitionByRange(parts, *groups, *order).sortWithinPartitions(*groups, *order)
+    schema = T.StructType([*base.schema, *[T.StructField(f"_loc_{n}", T.LongType()) for n in names], T.StructField("_pid", T.IntegerType())])
+    # The partition of a row is stored with it, since planning the shuffle again could place it elsewhere.
+    local = checkpointed(ranged.mapInArrow(lambda batches: running_sums(batches, names), schema))
+    totals = local.groupBy("_pid", *group_cols).agg(*[F.sum(f"_inc_{n}").alias(n) for n in names])
+    earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     keys = ["_pid", *group_cols]
     offsets = totals.select(
-        *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)],
-        *[F.coalesce(F.sum(f"_tot_{n}").over(w_prev), F.lit(0)).alias(f"_off_{n}") for n in names]
-    )
-    w_local = Window.partitionBy("_pid", *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged
-    for n in names:
-        local = local.withColumn(f"_loc_{n}", F.sum(f"_inc_{n}").over(w_local))
+        *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)], *[F.sum(n).over(earlier).alias(f"_off_{n}") for n in names]
+    ).where(F.col(f"_off_{names[0]}").isNotNull())
     same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_key_{i}")) for i, k in enumerate(keys)))
-    joined = local.join(F.broadcast(offsets) if few_groups else offsets, same)
-    for n in names:
-        joined = joined.withColumn(n, (F.col(f"_off_{n}") + F.col(f"_loc_{n}")).cast("long"))
-    drop = ["_pid", *(f"_key_{i}" for i in range(len(keys)))] + [f"_{k}_{n}" for n in names for k in ("inc", "loc", "off")]
-    return joined.drop(*drop)
+    # At most one row per partition.
+    joined = local.join(F.broadcast(offsets), same, "left")
+    out = {n: F.coalesce(F.col(f"_off_{n}"), F.lit(0)) + F.col(f"_loc_{n}") for n in names}
+    return joined.select(*[c for c in df.columns if c not in out], *[c.cast("long").alias(n) for n, c in out.items()])
 
 
 def rank_rows(

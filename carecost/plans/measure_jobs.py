@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecost.operators import measures as ms
-from carecost.plans.storage import next_version
+from carecost.plans.storage import new_run
 from carecost.sources.sinks import read_measure_files, write_measure_files
 from carecost.sources.tables import load_tables
 
@@ -93,20 +93,18 @@ def quality_measure_report(
 ) -> DataFrame:
     """Overall and per-plan measures, both written as CSV files; returns the combined rows."""
     report = ms.quality_measure_report(*_tables(spark, data_dir), year)
-    write_measure_files(spark, report, output)
+    with new_run(spark, output) as run:
+        write_measure_files(spark, report, run)
     return report.select("scope", "plan_type", "measure", "eligible_population", "numerator", "rate_pct")
 
 
 def measure_csv_export(
     spark: SparkSession, data_dir: str, year: int = ms.DEFAULT_MEASURE_YEAR, output: str | None = None
 ) -> DataFrame:
-    """Write both measure CSV files and return them read back.
-
-    Each run writes to a new numbered folder in output, the latest being current.
-    """
+    """Write both measure CSV files and return them read back. A rerun into the same output becomes its current run."""
     report = ms.quality_measure_report(*_tables(spark, data_dir), year)
-    output = next_version(spark, output) if output else None
-    return read_measure_files(spark, write_measure_files(spark, report, output))
+    with new_run(spark, output) as run:
+        return read_measure_files(spark, write_measure_files(spark, report, run))
 
 
 def measure_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carecost.operators import features as feat
 from carecost.operators.members import current_members, distinct_plan_types as plan_segments
-from carecost.plans.storage import member_table, upsert_members, write_table
+from carecost.plans.storage import new_run, write_table
+from carecost.plans.store import Store, upsert_members
 from carecost.session import checkpointed, new_work_path
 from carecost.sources.tables import load_tables, read_table
 
 
 def member_current_snapshot(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Merge the delivered member records into the current member table at path."""
-    table = member_table(spark, path or new_work_path(spark, "member_snapshot"))
-    return upsert_members(table, read_table(spark, data_dir, "members"))
+    store = Store(spark, path or new_work_path(spark, "member_snapshot"))
+    return upsert_members(store, read_table(spark, data_dir, "members"))
 
 
 def member_utilization_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,8 @@ def member_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_feature_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the feature table and write it as Parquet; returns the written table."""
-    return write_table(spark, member_features(spark, data_dir), "member_features", output=output)
+    with new_run(spark, output) as run:
+        return write_table(spark, member_features(spark, data_dir), "member_features", output=run)
 
 
 def feature_matrix_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from carecost.operators.features import member_features
 from carecost.operators.measures import measure_by_name, member_measure_gaps, quality_measure_report
 from carecost.plans import member_jobs
 from carecost.plans.model_jobs import split_feature_rows, split_rows
-from carecost.plans.storage import next_version, output_path, write_table
+from carecost.plans.storage import new_run, output_path, write_table
 from carecost.schemas import FEATURE_COLUMNS
 from carecost.session import checkpointed
 from carecost.sources.sinks import write_json_report, write_measure_files
@@ -159,8 +159,9 @@ def model_report_json(
     fitted = FittedModels(rows, gbt_params)
     comparison = compare_models(fitted.scored(rows.where(F.col("split") == "test")))
     report = _model_report(spark, rows, fitted, comparison, _base_rate(features))
-    path = output_path(spark, "model_report", output)
-    write_json_report(report, path)
+    with new_run(spark, output) as run:
+        path = output_path(spark, "model_report", run)
+        write_json_report(report, path)
     return spark.read.schema(report.schema).json(path)
 
 
@@ -180,7 +181,8 @@ def member_risk_scores(spark: SparkSession, data_dir: str, model: str = "mars",
     else:
         raise ValueError(f"unknown model {model!r}")
     out = scored.select(F.lit(model).alias("model"), "member_id", "score", F.col("label").cast("int").alias("label"), "split")
-    return write_table(spark, out, "member_risk_scores", output=output)
+    with new_run(spark, output) as run:
+        return write_table(spark, out, "member_risk_scores", output=run)
 
 
 def model_calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,18 +226,19 @@ def high_cost_risk_report(
     spark: SparkSession, data_dir: str, output: str | None = None, gbt_params: dict | None = None
 ) -> DataFrame:
     """The full analysis of a data folder; returns the model comparison."""
-    return analyse(spark, load_tables(spark, data_dir), output, gbt_params)[1]
+    with new_run(spark, output) as run:
+        return analyse(spark, load_tables(spark, data_dir), run, gbt_params)[1]
 
 
 def analysis_from_csv_extracts(
-    spark: SparkSession, extracts: str, output: str, gbt_params: dict | None = None
+    spark: SparkSession, extracts: str, output: str, gbt_params: dict | None = None, line_breaks: bool = True
 ) -> DataFrame:
     """The full analysis of members.csv, claims.csv and sdoh.csv in a folder; returns the written feature table.
 
-    Each run writes to a new numbered folder in output, the latest being
-    current. Rows that could not be read are in its set_aside table.
+    Each run into the same output becomes its current one. Rows that could not be read are in its set_aside table.
+    Say line_breaks=False if no field holds a line break: large files are then read by many tasks.
     """
-    run = next_version(spark, output)
-    tables, misfits = read_csv_tables(spark, extracts)
-    write_table(spark, misfits, "set_aside", output=run)
-    return analyse(spark, tables, run, gbt_params)[0]
+    with new_run(spark, output) as run:
+        tables, misfits = read_csv_tables(spark, extracts, line_breaks)
+        write_table(spark, misfits, "set_aside", output=run)
+        return analyse(spark, tables, run, gbt_params)[0]

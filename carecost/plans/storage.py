@@ -1,19 +1,12 @@
-"""Tables that jobs write, and keyed tables that outlive the job that wrote them.
-
-Keyed tables are found again from storage alone: a new process that opens an
-existing path continues where the last one stopped. Updates are idempotent, so
-a batch that is replayed after a failure changes nothing.
-"""
+"""Files that jobs write, and the current one of several runs into the same folder."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from carecost.operators.members import merge_member_snapshot
-from carecost.schemas import CLAIM_KEY, CLAIM_LINES_SCHEMA
 from carecost.session import new_work_path
 
 
@@ -34,115 +27,48 @@ def write_table(
     return spark.read.schema(df.schema).parquet(path)
 
 
-def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """Names in a folder of any file system that Spark knows; none if it doesn't exist."""
+def _folder(spark: SparkSession, path: str):
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder of any file system that Spark knows, in order; none if it doesn't exist."""
+    files, folder = _folder(spark, path)
     return sorted(f.getPath().getName() for f in files.listStatus(folder)) if files.exists(folder) else []
 
 
-def next_version(spark: SparkSession, path: str) -> str:
-    """A new numbered folder in path; it replaces the earlier ones for readers, but deletes nothing."""
-    versions = [int(name[1:]) for name in list_folder(spark, path) if name[:1] == "v" and name[1:].isdecimal()]
-    return f"{path.rstrip('/')}/v{max(versions, default=0) + 1:08d}"
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder with all it holds; callers pass only folders that they made themselves."""
+    files, folder = _folder(spark, path)
+    files.delete(folder, True)
 
 
-class KeyedTable:
-    """A table with one row per key, dealt into buckets by a hash of the key.
+def _runs(spark: SparkSession, output: str) -> list[str]:
+    return [name for name in list_folder(spark, output) if name[:1] == "v" and name[1:].isdecimal()]
 
-    An update writes a new version of the buckets that it touches and leaves
-    the others alone. Readers take each bucket from the latest complete version
-    that has it; a version whose writing was interrupted is never read.
-    """
 
-    BUCKET = "table_bucket"
-
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 32):
-        self.spark, self.path, self.keys, self.buckets = spark, path, keys, buckets
-
-    def _latest(self) -> dict[str, str]:
-        """Path of each bucket."""
-        found = {}
-        for version in list_folder(self.spark, self.path):
-            names = list_folder(self.spark, f"{self.path}/{version}")
-            if "_SUCCESS" in names:
-                found |= {n: f"{self.path}/{version}/{n}" for n in names if n.startswith(self.BUCKET)}
-        return found
-
-    def read(self) -> DataFrame | None:
-        """All rows, or None before the first update."""
-        paths = self._latest().values()
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def update(self, rows: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None) -> None:
-        """Merges rows into the buckets of their keys; by default they replace the rows with the same keys."""
-        bucket: Column = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets))
-        rows = rows.persist()
-        try:
-            touched = [f"{self.BUCKET}={r[0]}" for r in rows.select(bucket).distinct().collect()]
-            if not touched:
-                return
-            latest = self._latest()
-            paths = [latest[b] for b in touched if b in latest]
-            stored = self.spark.read.schema(rows.schema).parquet(*paths) if paths else None
-            merged = (merge or self._replace)(stored, rows)
-            merged.withColumn(self.BUCKET, bucket).repartition(self.BUCKET).write.partitionBy(self.BUCKET).parquet(
-                next_version(self.spark, self.path)
-            )
-        finally:
-            rows.unpersist()
-
-    def _replace(self, stored: DataFrame | None, rows: DataFrame) -> DataFrame:
-        if stored is None:
-            return rows
-        named = rows.select(*[F.col(k).alias(f"_new_{k}") for k in self.keys])
-        same = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in self.keys]
-        return stored.join(named, same, "left_anti").unionByName(rows)
-
-
-def member_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ["member_id"])
-
-
-def upsert_members(table: KeyedTable, deliveries: DataFrame) -> DataFrame:
-    """Merges member records into the current member table; the latest version of each member stays."""
-    table.update(deliveries, merge_member_snapshot)
-    stored = table.read()
-    return merge_member_snapshot(None, deliveries) if stored is None else stored
-
-
-class ClaimsTable:
-    """Distinct claim lines keyed by (claim_id, line_no), partitioned by plan_year."""
-
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        self.spark = spark
-        self.path = path or new_work_path(spark, "claims")
-
-    @property
-    def has_data(self) -> bool:
-        return any(name.startswith("plan_year=") for name in list_folder(self.spark, self.path))
-
-    def read(self) -> DataFrame:
-        if not self.has_data:
-            return self.spark.createDataFrame([], CLAIM_LINES_SCHEMA)
-        stored = self.spark.read.schema(CLAIM_LINES_SCHEMA).parquet(self.path)
-        return stored.select(*[f.name for f in CLAIM_LINES_SCHEMA.fields])
-
-    def merge(self, batch: DataFrame) -> None:
-        """Append the batch's lines that are not stored yet.
-
-        Stored keys are looked up only in the batch's plan-year partitions and
-        first reduced to those that the batch names, so a small batch scans
-        the stored table without shuffling it.
-        """
-        fresh = batch.select(*[f.name for f in CLAIM_LINES_SCHEMA.fields]).distinct().persist()
-        try:
-            new = fresh
-            if self.has_data:
-                years = [r[0] for r in fresh.select("plan_year").distinct().collect()]
-                stored = self.read().where(F.col("plan_year").isin(years)).select(*CLAIM_KEY)
-                seen = stored.join(fresh.select(*CLAIM_KEY), CLAIM_KEY, "left_semi")
-                new = fresh.join(seen, CLAIM_KEY, "left_anti")
-            new.write.mode("append").partitionBy("plan_year").parquet(self.path)
-        finally:
-            fresh.unpersist()
+@contextmanager
+def new_run(spark: SparkSession, output: str | None) -> Iterator[str | None]:
+    """A new numbered folder in output for all files of one run, or None for none.
+
+    When the block ends without an error, a marker makes the run the current one in a
+    single step, so readers see either all of its files or all of the last run's. Earlier
+    runs and any other files in output stay as they are.
+    """
+    if output is None:
+        yield None
+        return
+    output = output.rstrip("/")
+    run = f"{output}/v{max((int(name[1:]) for name in _runs(spark, output)), default=0) + 1:08d}"
+    yield run
+    spark.createDataFrame([("complete",)], "value string").coalesce(1).write.text(f"{run}/_complete")
+
+
+def current_run(spark: SparkSession, output: str) -> str | None:
+    """The folder of the latest complete run in output."""
+    output = output.rstrip("/")
+    for name in reversed(_runs(spark, output)):
+        if "_SUCCESS" in list_folder(spark, f"{output}/{name}/_complete"):
+            return f"{output}/{name}"
+    return None

@@ -50,15 +50,15 @@ def read_claim_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(CLAIM_CSV_LINES_SCHEMA).parquet(table_path(data_dir, "claim_csv_lines"))
 
 
-def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
     """The columns of schema from a CSV file with a header, or a folder of files with one column order.
 
     Columns are found by name; others are ignored. Text is kept as it is, line
     breaks in quotes included; an empty field is null. For a row that doesn't
-    fit, `reason` says why, and `record` holds it as JSON. A file with line
-    breaks in fields can't be split, so large extracts should come in several files.
+    fit, `reason` says why, and `record` holds it as JSON. A file that may have line breaks
+    in quoted fields is read by one task; without line_breaks, a large one is split among many.
     """
-    options = {"header": True, "multiLine": True, "quote": '"', "escape": '"'}
+    options = {"header": True, "multiLine": line_breaks, "quote": '"', "escape": '"'}
     header = spark.read.options(**options).csv(path).columns
     missing = [c for c in schema.names if c not in header]
     if missing:
@@ -76,14 +76,14 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     )
 
 
-def read_csv_tables(spark: SparkSession, folder: str) -> tuple[Tables, DataFrame]:
+def read_csv_tables(spark: SparkSession, folder: str, line_breaks: bool = True) -> tuple[Tables, DataFrame]:
     """The tables in members.csv, claims.csv and sdoh.csv, and the rows set aside as (extract, reason, record).
 
     Claims extracts name no claim or line, so each of their rows counts as a line of its own.
     """
     schemas = {"members": MEMBERS_SCHEMA, "claims": CLAIMS_CSV_SCHEMA, "sdoh": SDOH_SCHEMA}
     rows = {
-        name: checkpointed(read_extract(spark, f"{folder.rstrip('/')}/{name}.csv", schema).withColumn("row", F.monotonically_increasing_id()))
+        name: checkpointed(read_extract(spark, f"{folder.rstrip('/')}/{name}.csv", schema, line_breaks).withColumn("row", F.monotonically_increasing_id()))
         for name, schema in schemas.items()
     }
     misfits = [df.where("reason IS NOT NULL").select(F.lit(name).alias("extract"), "reason", "record") for name, df in rows.items()]

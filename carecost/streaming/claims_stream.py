@@ -1,13 +1,13 @@
 """Structured Streaming jobs over arriving claim lines.
 
-Claim lines are read as a file stream with the declared schema. Every
-micro-batch first goes into the claims table, which takes each line once,
-however often and late it is delivered. Then the totals of the keys that the
-batch names are computed again from the stored lines. Both steps can be
-repeated, so a batch replayed after a failure neither loses nor double-counts
-lines, and no streaming state grows with the number of lines.
-
-The claims table, the totals and the progress of a job live in one folder. A new
+Claim lines are read as a file stream with the declared schema. Of every
+micro-batch, only the lines that the stored claims don't have yet count, however often and
+late they are delivered. Their totals are added to the stored ones, in the same
+commit that stores the lines themselves. So a batch replayed after a failure neither loses nor
+double-counts lines, a small batch opens only the buckets of its own members, and no streaming state
+grows with the number of lines.
+
+Claims, results and progress of a job live in one folder. A new
 process that is given the folder of an earlier run continues it.
 """
 
@@ -17,14 +17,17 @@ import os
 from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecost.operators.claims import money_sum, utc_date, with_category
+from carecost.operators.features import (
+    TOTALS_BY_MAXIMUM, acute_visit_columns, claim_totals, outcome_column, spend_by_category_columns, utilization_columns,
+)
 from carecost.operators.measures import measure_counts
 from carecost.operators.members import current_members
 from carecost.operators.ranking import running_totals
-from carecost.plans.storage import ClaimsTable, KeyedTable
+from carecost.plans.store import Change, ClaimsTable, NewLines, Store, merged_totals
 from carecost.schemas import CATEGORIES, CLAIM_LINES_SCHEMA, MONEY_SUM_TYPE
 from carecost.session import new_work_path
 from carecost.sources.tables import read_table, table_path
@@ -54,23 +57,29 @@ def keep_totals(
     folder: str,
     keys: list[str],
     summarise: Callable[[DataFrame], DataFrame],
-    prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    others: dict[str, Callable[[str], Column]] | None = None,
     max_files_per_trigger: int = 100,
 ) -> DataFrame:
-    """Keeps summarise(prepare(lines)), one row per keys, up to date in `folder` as lines arrive; returns it."""
-    claims = ClaimsTable(spark, f"{folder}/claims")
-    totals = KeyedTable(spark, f"{folder}/totals", keys)
+    """Keeps summarise(lines), one row per keys, up to date in `folder` as lines arrive; returns it.
+
+    Columns of two summaries add up, or are joined as `others` says. Rows are dealt into buckets by the first key.
+    """
+    store = Store(spark, folder)
+    first = keys[:1]
 
     def handle(batch: DataFrame, _epoch: int) -> None:
-        claims.merge(batch)
-        named = prepare(batch).select(*[F.col(k).alias(f"_batch_{k}") for k in keys]).distinct()
-        same = [F.col(k).eqNullSafe(F.col(f"_batch_{k}")) for k in keys]
-        totals.update(summarise(prepare(claims.read()).join(named, same, "left_semi")))
+        with NewLines(store, batch) as new:
+            if new.rows.isEmpty():
+                return
+            totals = summarise(new.rows)
+            buckets = new.buckets if first == ["member_id"] else store.buckets_of(totals, first)
+            totals = merged_totals(store.read("totals", buckets), totals, keys, others)
+            store.commit(new.change(), Change("totals", totals, first, buckets, replace=True))
 
     stream = claim_line_stream(spark, data_dir, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(handle), f"{folder}/progress")
-    stored = totals.read()
-    return summarise(prepare(claims.read())).limit(0) if stored is None else stored
+    stored = store.read("totals")
+    return summarise(spark.createDataFrame([], CLAIM_LINES_SCHEMA)) if stored is None else stored
 
 
 def ingest_claims(spark: SparkSession, data_dir: str, table: ClaimsTable, checkpoint: str) -> None:
@@ -97,7 +106,8 @@ def streaming_member_spend(spark: SparkSession, data_dir: str, folder: str | Non
             F.count(F.lit(1)).alias("lines"), money_sum("paid_amount").alias("paid"), F.max("received_at").alias("last_received_at")
         )
 
-    return keep_totals(spark, data_dir, folder or new_work_path(spark, "member-spend"), keys, spend)
+    folder = folder or new_work_path(spark, "member-spend")
+    return keep_totals(spark, data_dir, folder, keys, spend, {"last_received_at": F.max})
 
 
 def streaming_daily_arrivals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -105,31 +115,41 @@ def streaming_daily_arrivals(spark: SparkSession, data_dir: str, folder: str | N
     keys = ["day", "category"]
 
     def arrivals(lines: DataFrame) -> DataFrame:
-        return lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), money_sum("paid_amount").alias("paid"))
+        dated = with_category(lines).withColumn("day", utc_date("received_at"))
+        return dated.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), money_sum("paid_amount").alias("paid"))
 
-    def dated(lines: DataFrame) -> DataFrame:
-        return with_category(lines).withColumn("day", utc_date("received_at"))
-
-    return keep_totals(spark, data_dir, folder or new_work_path(spark, "daily-arrivals"), keys, arrivals, dated)
+    return keep_totals(spark, data_dir, folder or new_work_path(spark, "daily-arrivals"), keys, arrivals)
 
 
 def streaming_quality_measures(spark: SparkSession, data_dir: str, year: int = 2, folder: str | None = None) -> DataFrame:
     """The five measures from visit counts kept per member, against the current member table."""
 
     def visits(lines: DataFrame) -> DataFrame:
-        return lines.groupBy("member_id").agg(*[F.count_if(F.col("category") == c).alias(f"_c_{c}") for c in CATEGORIES])
-
-    def in_year(lines: DataFrame) -> DataFrame:
-        return with_category(lines.where(F.col("plan_year") == year))
+        in_year = with_category(lines.where(F.col("plan_year") == year))
+        return in_year.groupBy("member_id").agg(*[F.count_if(F.col("category") == c).alias(f"_c_{c}") for c in CATEGORIES])
 
-    folder = folder or new_work_path(spark, "measure-counts")
-    stored = keep_totals(spark, data_dir, folder, ["member_id"], visits, in_year)
+    stored = keep_totals(spark, data_dir, folder or new_work_path(spark, "measure-counts"), ["member_id"], visits)
     rows = current_members(read_table(spark, data_dir, "members")).join(stored, "member_id", "left")
     for c in CATEGORIES:
         rows = rows.withColumn(f"n_{c}", F.coalesce(F.col(f"_c_{c}"), F.lit(0)).cast("long"))
     return measure_counts(rows).orderBy("ordinal")
 
 
+def streaming_member_features(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The claims features and outcome of every current member, kept up to date as lines arrive.
+
+    Stored are sums, counts and maxima, from which the means follow, so late and repeated lines leave no trace in them.
+    """
+    folder = folder or new_work_path(spark, "member-features")
+    totals = keep_totals(
+        spark, data_dir, folder, ["member_id"], lambda lines: claim_totals(with_category(lines)), TOTALS_BY_MAXIMUM
+    )
+    members = current_members(read_table(spark, data_dir, "members"))
+    return members.join(totals, "member_id", "left").select(
+        "member_id", *utilization_columns(), *spend_by_category_columns(), *acute_visit_columns(), outcome_column()
+    )
+
+
 def first_crossings(lines: DataFrame, threshold: Decimal) -> DataFrame:
     """Per member, the line at which the running year-2 paid amount first reaches threshold.
 
@@ -140,7 +160,7 @@ def first_crossings(lines: DataFrame, threshold: Decimal) -> DataFrame:
         "_amt", F.coalesce(F.col("paid_amount"), F.lit(0)).cast(MONEY_SUM_TYPE)
     )
     order = [F.col("received_at").asc(), F.col("claim_id").asc(), F.col("line_no").asc()]
-    running = running_totals(y2, ["member_id"], order, {"_cents": (F.col("_amt") * 100).cast("long")}, few_groups=False)
+    running = running_totals(y2, ["member_id"], order, {"_cents": (F.col("_amt") * 100).cast("long")})
     thr_cents = int(Decimal(threshold) * 100)
     hits = running.where(F.col("_cents") >= thr_cents)
     first = hits.groupBy("member_id").agg(
@@ -162,11 +182,28 @@ def streaming_high_cost_alerts(
 ) -> DataFrame:
     """One alert per member when running year-2 paid first reaches threshold, independent of batching.
 
-    Members with year-2 lines in a batch have their crossing computed again
-    from their stored lines, so a late line that arrives after an alert still moves it.
+    Members with new year-2 lines have their crossing computed again from all
+    their stored lines, so a late line moves an alert, or takes it back.
     """
-    return keep_totals(
-        spark, data_dir, folder or new_work_path(spark, "high-cost-alerts"), ["member_id"],
-        lambda lines: first_crossings(lines, Decimal(threshold)), lambda lines: lines.where(F.col("plan_year") == 2),
-        max_files_per_trigger,
-    )
+    store = Store(spark, folder or new_work_path(spark, "high-cost-alerts"))
+    member = ["member_id"]
+
+    def handle(batch: DataFrame, _epoch: int) -> None:
+        with NewLines(store, batch) as new:
+            if new.rows.isEmpty():
+                return
+            lines = new.rows.where(F.col("plan_year") == 2)
+            named = lines.select(member).distinct()
+            history = store.read("claims", new.buckets)
+            if history is not None:
+                earlier = history.where(F.col("plan_year") == 2).join(named, member, "left_semi")
+                lines = lines.unionByName(earlier.select(lines.columns))
+            alerts, stored = first_crossings(lines, Decimal(threshold)), store.read("alerts", new.buckets)
+            if stored is not None:
+                alerts = alerts.unionByName(stored.join(named, member, "left_anti"))
+            store.commit(new.change(), Change("alerts", alerts, member, new.buckets, replace=True))
+
+    stream = claim_line_stream(spark, data_dir, max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(handle), f"{store.path}/progress")
+    stored = store.read("alerts")
+    return first_crossings(spark.createDataFrame([], CLAIM_LINES_SCHEMA), Decimal(threshold)) if stored is None else stored

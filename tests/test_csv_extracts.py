@@ -39,6 +39,18 @@ def test_columns_by_name_and_misfits(spark):
         read_extract(spark, write(tempfile.mkdtemp(prefix="extract-"), "claims.csv", "member_id,plan_year,service_category,paid_amount\n"), CLAIMS_CSV_SCHEMA)
 
 
+def test_large_files_without_line_breaks_are_split(spark):
+    lines = [f"m{i},1,pharmacy,{i}.00,5" for i in range(3_000)]
+    path = write(tempfile.mkdtemp(prefix="extract-"), "claims.csv", "\n".join([",".join(CLAIMS_CSV_SCHEMA.names), *lines]) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    try:
+        whole, split = (read_extract(spark, path, CLAIMS_CSV_SCHEMA, line_breaks) for line_breaks in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert sorted(map(str, whole.collect())) == sorted(map(str, split.collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_analysis_of_extracts(spark):
     folder, output = tempfile.mkdtemp(prefix="extract-"), tempfile.mkdtemp(prefix="analysis-")
     # Made-up members, each with two equal claims rows that both count.

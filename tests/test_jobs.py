@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carecost.operators import measures, metrics, models, sketches
 from carecost.plans import claims_jobs, measure_jobs, member_jobs, model_jobs, report_jobs
+from carecost.plans.storage import current_run
 from carecost.schemas import CLAIM_LINES_SCHEMA, FEATURE_COLUMNS
 from carecost.sources.claims_csv import parse_claim_csv_lines
 from carecost.sources.tables import load_tables
@@ -42,6 +43,7 @@ def test_missing_features_take_the_training_mean(spark):
 def test_risk_report_files(spark, small_dir):
     output = tempfile.mkdtemp(prefix="report-")
     comparison = report_jobs.high_cost_risk_report(spark, small_dir, output, FEW_TREES).collect()
+    output = current_run(spark, output)
     report = spark.read.json(os.path.join(output, "model_report")).first()
     size = model_jobs.population_summary(spark, small_dir).first()
     assert report["n_train"] + report["n_test"] == size["n_members"]
@@ -60,7 +62,7 @@ def test_outreach_lists_high_risk_members_with_a_gap(spark, small_dir):
 def test_ingest_files_and_extreme_lines(spark, small_dir):
     output = tempfile.mkdtemp(prefix="ingest-")
     parsed = claims_jobs.claims_csv_ingest(spark, small_dir, output)
-    quarantine = spark.read.parquet(os.path.join(output, "claims_csv_quarantine"))
+    quarantine = spark.read.parquet(os.path.join(current_run(spark, output), "claims_csv_quarantine"))
     raw = spark.read.parquet(os.path.join(small_dir, "claim_csv_lines.parquet"))
     skipped = parse_claim_csv_lines(raw).where("status = 'skipped'").count()
     assert quarantine.where("reason IS NULL").isEmpty() and not quarantine.isEmpty()

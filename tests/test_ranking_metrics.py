@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from carecost.functions.columns import half_even_ratio, safe_rate
 from carecost.operators import metrics
-from carecost.operators.quantiles import exact_quantiles, order_statistics
+from carecost.operators.quantiles import array_quantiles, exact_quantiles, order_statistics
 from carecost.operators.ranking import rank_rows, running_totals
 
 SCORES = [0.9, 0.8, 0.8, 0.6, 0.5, 0.4, 0.4, 0.3, 0.2, 0.1]
@@ -132,3 +132,29 @@ def test_calibration_deciles_match_brute_force(spark):
             assert g["members"] == len(part)
             assert g["mean_score"] == pytest.approx(sum(r["score"] for r in part) / len(part))
             assert g["observed_rate"] == pytest.approx(sum(r["label"] for r in part) / len(part))
+
+
+def test_ranking_moves_rows_once_before_offsets(spark):
+    df = _hot_rows(spark)
+    running = running_totals(df, ["model"], [F.col("score").desc(), F.col("member_id")], {"tp": F.col("label")}, 5)
+    plan = running._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and plan.count("LogicalRDD") == 2  # stored rows meet totals per partition and group
+    physical = running._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in physical and "SortMergeJoin" not in physical
+
+
+def test_array_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(8)
+    n = 5_000
+    columns = [rng.exponential(1_000, n).round(2), rng.integers(0, 2, n), np.where(rng.random(n) < 0.4, 0, rng.normal(size=n)),
+               np.full(n, 7.0), np.full(n, np.nan), rng.integers(18, 90, n)]
+    holes = rng.random((len(columns), n)) < 0.05
+    rows = [([None if holes[i, r] or c[r] != c[r] else float(c[r]) for i, c in enumerate(columns)],) for r in range(n)]
+    probs = [0.0, 0.1, 0.37, 0.5, 0.9, 0.999, 1.0]
+    df = spark.createDataFrame(rows, "features array<double>").repartition(5)
+    for accuracy in (10_000, 20):  # few pivots leave many values between them
+        found = array_quantiles(df, "features", len(columns), probs, accuracy)
+        assert sorted(found) == [0, 1, 2, 3, 5]
+        for i, values in found.items():
+            assert values == pytest.approx(list(np.quantile(columns[i][~holes[i]].astype(float), probs)), rel=1e-12), i
+    assert array_quantiles(df.limit(0), "features", 3, probs) == {}

@@ -119,3 +119,17 @@ def test_split_parts_are_disjoint_and_complete(spark, small_dir):
     ids = [r["member_id"] for r in split]
     assert len(ids) == len(set(ids)) == labels.count()
     assert {r["split"] for r in split} == {"train", "test"}
+
+
+def test_boosting_does_not_depend_on_how_rows_arrive(spark, monkeypatch):
+    """The same trees from rows in 2 and in 8 partitions, with all rows together and dealt."""
+    rng = np.random.default_rng(2)
+    rows = [([float(v) for v in rng.normal(size=3)], float(rng.random() < 0.3)) for _ in range(600)]
+    df = spark.createDataFrame(rows, "features array<double>, label double")
+    for most in (1_000, 200):
+        monkeypatch.setattr(models, "BOOSTING_ROWS", most)
+        scores = [
+            [r["score"] for r in models.score_with_model(models.fit_gradient_boosting(df.repartition(n), maxIter=5), df).collect()]
+            for n in (2, 8)
+        ]
+        assert scores[0] == pytest.approx(scores[1], rel=1e-12)

@@ -10,7 +10,11 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from carecost.plans import claims_jobs, member_jobs, refresh_jobs
-from carecost.plans.storage import ClaimsTable, KeyedTable, list_folder
+from carecost.operators.features import cost_threshold, member_features
+from carecost.operators.quantiles import exact_quantile
+from carecost.operators.spend_counts import amount_counts, quantile_from_counts
+from carecost.plans.storage import current_run, list_folder
+from carecost.plans.store import MOST_PARTS, Change, ClaimsTable, Store
 from carecost.schemas import CLAIM_LINES_SCHEMA
 from carecost.sources.tables import load_tables
 from carecost.streaming import claims_stream
@@ -27,25 +31,88 @@ def test_claims_load_finds_earlier_lines(spark, small_dir):
     assert _rows(ClaimsTable(spark, path).read()) == first
 
 
+def test_jobs_write_again_into_one_folder(spark, small_dir):
+    """Each run becomes the current one as a whole, and an unfinished one never does."""
+    jobs = {
+        claims_jobs.claims_csv_ingest: "claims_csv_parsed",
+        claims_jobs.claim_lines_validation: "claims_validation",
+        member_jobs.member_feature_build: "member_features",
+    }
+    for job, name in jobs.items():
+        output = tempfile.mkdtemp(prefix="again-")
+        with open(os.path.join(output, "notes.txt"), "w") as f:
+            f.write("the user's own")
+        first = _rows(job(spark, small_dir, output=output))
+        run = current_run(spark, output)
+        os.makedirs(os.path.join(output, "v00000002", name))
+        assert current_run(spark, output) == run
+        assert first and _rows(job(spark, small_dir, output=output)) == first
+        assert current_run(spark, output) == os.path.join(output, "v00000003")
+        assert _rows(spark.read.parquet(os.path.join(current_run(spark, output), name))) == first
+        assert sorted(os.listdir(output)) == ["notes.txt", "v00000001", "v00000002", "v00000003"]
+
+
 def test_member_snapshot_can_be_merged_again(spark, small_dir):
     path = os.path.join(tempfile.mkdtemp(prefix="restart-"), "members")
     first = _rows(member_jobs.member_current_snapshot(spark, small_dir, path))
     assert _rows(member_jobs.member_current_snapshot(spark, small_dir, path)) == first
 
 
-def test_keyed_table_rewrites_touched_buckets_and_skips_unfinished_versions(spark):
+def _bucket_folders(store, table):
+    """Every bucket folder on disk, with the time its files were written."""
+    found = {}
+    for version in list_folder(store.spark, f"{store.path}/{table}"):
+        for name in list_folder(store.spark, f"{store.path}/{table}/{version}"):
+            if name.startswith("bucket="):
+                found[f"{version}/{name}"] = os.stat(os.path.join(store.path, table, version, name)).st_mtime_ns
+    return found
+
+
+def test_changes_rewrite_their_buckets_and_unfinished_ones_do_not_count(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="restart-"), "totals")
-    KeyedTable(spark, path, ["k"]).update(spark.range(200).select(F.col("id").alias("k"), F.lit(1).alias("n")))
-    unfinished = os.path.join(path, "v00000002", "table_bucket=0")
+    store = Store(spark, path, buckets=32)
+    store.commit(Change("n", spark.range(200).select(F.col("id").alias("k"), F.lit(1).alias("n")), ["k"], range(32), True))
+    unfinished = os.path.join(path, "n", "version=00000002-broken", "bucket=0")
     os.makedirs(unfinished)
+    os.makedirs(os.path.join(path, "state", "version=00000002-broken"))
     with open(os.path.join(unfinished, "part-0.parquet"), "w") as f:
         f.write("broken off")
     update = spark.createDataFrame([(5, 2), (None, 3)], "k long, n int")
     for _ in range(2):  # the second time, as a replay
-        KeyedTable(spark, path, ["k"]).update(update)
-    found = {r["k"]: r["n"] for r in KeyedTable(spark, path, ["k"]).read().collect()}
+        store = Store(spark, path, buckets=7)  # the stored number of buckets counts
+        buckets = store.buckets_of(update, ["k"])
+        before = _bucket_folders(store, "n")
+        kept = store.read("n", buckets).where("k IS NOT NULL AND k != 5")
+        store.commit(Change("n", kept.unionByName(update), ["k"], buckets, replace=True))
+        written = _bucket_folders(store, "n").keys() - before.keys()
+        assert 1 <= len(written) <= 2 and {int(w.split("=")[-1]) for w in written} == set(buckets)
+    found = {r["k"]: r["n"] for r in Store(spark, path).read("n").collect()}
     assert found == {k: 1 for k in range(200)} | {5: 2, None: 3}
-    assert 1 <= sum(n.startswith("table_bucket") for n in list_folder(spark, f"{path}/v00000003")) <= 2
+
+
+def test_small_batches_open_their_own_buckets_and_leave_nothing_behind(spark):
+    """One member's lines, added one at a time, beside a history of a thousand others."""
+    path = os.path.join(tempfile.mkdtemp(prefix="restart-"), "claims")
+
+    def lines(first, n, member):
+        stamp = dt.datetime(2025, 1, 1)
+        rows = [(first + i, 1, member or f"M{i}", 2, "pharmacy", Decimal("1.00"), 10, stamp) for i in range(n)]
+        return spark.createDataFrame(rows, CLAIM_LINES_SCHEMA)
+
+    table = ClaimsTable(spark, path, buckets=16)
+    table.merge(lines(0, 1_000, None))
+    own = table.store.buckets_of(lines(0, 1, "M7"), ["member_id"])
+    others = [f for f in _bucket_folders(table.store, "claims") if int(f.split("=")[-1]) not in own]
+    for folder in others:  # a batch that opened another member's bucket would fail
+        os.rename(os.path.join(path, "claims", folder), os.path.join(path, "claims", folder + ".away"))
+    for i in range(2 * MOST_PARTS):
+        table.merge(lines(5_000 + i, 1, "M7"))
+        table.merge(lines(5_000 + i, 1, "M7"))
+    for folder in others:
+        os.rename(os.path.join(path, "claims", folder + ".away"), os.path.join(path, "claims", folder))
+    assert table.read().count() == 1_000 + 2 * MOST_PARTS == ClaimsTable(spark, path).read().count()
+    assert len(_bucket_folders(table.store, "claims")) <= 16 + 2 * MOST_PARTS + 2
+    assert len(list_folder(spark, f"{path}/state")) <= 2 + 1
 
 
 def test_stream_resumes_in_a_new_process(spark):
@@ -68,12 +135,30 @@ def test_stream_resumes_in_a_new_process(spark):
     assert spend() == wanted  # every file is read again
 
 
-def test_refresh_equals_rebuild_after_all_tables_change(spark, small_dir):
+def test_refresh_in_new_processes_equals_a_rebuild(spark, small_dir):
+    path = os.path.join(tempfile.mkdtemp(prefix="restart-"), "features")
     t = load_tables(spark, small_dir)
-    early = F.pmod(F.xxhash64("member_id"), F.lit(3)) > 0
-    state = refresh_jobs.build_state(spark, t.members.where(early), t.claim_lines.where("claim_id % 3 > 0"))
+    part = F.pmod(F.xxhash64("member_id"), F.lit(3))
+    gone = t.members.limit(1).selectExpr("'gone' AS member_id", *t.members.columns[1:])
+    refresh_jobs.refresh_features(Store(spark, path), t.members.where(part > 0).union(gone), t.claim_lines.where("claim_id % 3 > 0"))
+    _, early = refresh_jobs.stored_threshold(Store(spark, path))
+    wanted = _rows(member_features(t.members, t.claim_lines, t.sdoh))
+    assert _rows(refresh_jobs.member_feature_refresh(spark, small_dir, path)) == wanted
+    store = Store(spark, path)
+    outcomes = member_features(t.members, t.claim_lines, t.sdoh)
+    assert refresh_jobs.stored_threshold(store) == cost_threshold(outcomes) and early != cost_threshold(outcomes)[1]
+    # A second refresh writes nothing; other area indices count at once.
+    assert _rows(refresh_jobs.member_feature_refresh(spark, small_dir, path)) == wanted
+    assert Store(spark, path).state == store.state
     sdoh = t.sdoh.withColumn("adi_proxy", F.when(F.col("zip3") < "z020", 0.5).otherwise(F.col("adi_proxy")))
-    state = refresh_jobs.refresh_state(spark, state, t.members, t.claim_lines)
-    from carecost.operators.features import member_features
+    assert _rows(refresh_jobs.stored_features(store, sdoh)) == _rows(member_features(t.members, t.claim_lines, sdoh))
+
 
-    assert _rows(refresh_jobs.labelled(state, sdoh)) == _rows(member_features(t.members, t.claim_lines, sdoh))
+def test_quantiles_from_counts_equal_those_of_the_values(spark):
+    values = [0.0] * 40 + [-3.5, -3.5, 0.01, 0.02, 12.0, 12.1, 99.99, 1e7] + [100 + i / 7 for i in range(60)]
+    rows = spark.createDataFrame([(v,) for v in values], "v double")
+    counts = amount_counts(rows, "v")
+    ranges = counts.groupBy("range").agg(F.sum("n").alias("n"))
+    for q in (0.0, 0.01, 0.3, 0.5, 0.9, 0.99, 1.0):
+        found = quantile_from_counts(ranges, lambda r: counts.where(F.col("range") == r), q)
+        assert found == (len(values), exact_quantile(rows, "v", q)[1]), q
