@@ -204,20 +204,20 @@ def predicted_class(score: Column) -> Column:
 # ---------------------------------------------------------------- boosting
 
 
-#: Training rows per partition. The number of partitions follows from the data alone, so any cluster fits the same trees.
-BOOSTING_ROWS = 200_000
+#: Training data are dealt to the square root of their rows over this number of partitions, and one more.
+#: So partitions grow in number and size, and any cluster fits the same trees.
+BOOSTING_ROWS = 2_000
 GBT_PARAMS = dict(maxIter=300, maxDepth=3, stepSize=0.05, subsamplingRate=0.8)
 
 
 def fit_gradient_boosting(train: DataFrame, seed: int = SEED, **params):
     """Boosted trees on the raw (unscaled) features; parameters default to 300 × depth 3 × 0.05 × 0.8.
 
-    Rows are dealt by their values to one partition for every BOOSTING_ROWS and sorted there, since they
-    are sampled per partition.
+    Rows are dealt to partitions by their values and sorted there, since they are sampled per partition.
     """
     settings = {**GBT_PARAMS, **params}
     gbt = GBTClassifier(featuresCol="_vec", labelCol="label", seed=seed, checkpointInterval=10, **settings)
-    partitions = -(-train.count() // BOOSTING_ROWS) or 1
+    partitions = math.isqrt(train.count() // BOOSTING_ROWS) + 1
     dealt = train.repartition(partitions, "features").sortWithinPartitions("features", "label")
     data = dealt.select(array_to_vector("features").alias("_vec"), F.col("label").cast("double")).persist()
     try:

@@ -126,7 +126,7 @@ def test_boosting_does_not_depend_on_how_rows_arrive(spark, monkeypatch):
     rng = np.random.default_rng(2)
     rows = [([float(v) for v in rng.normal(size=3)], float(rng.random() < 0.3)) for _ in range(600)]
     df = spark.createDataFrame(rows, "features array<double>, label double")
-    for most in (1_000, 200):
+    for most in (1_000, 100):
         monkeypatch.setattr(models, "BOOSTING_ROWS", most)
         scores = [
             [r["score"] for r in models.score_with_model(models.fit_gradient_boosting(df.repartition(n), maxIter=5), df).collect()]
