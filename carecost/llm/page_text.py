@@ -40,13 +40,19 @@ _LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg"}
 #: Elements that never hold article text.
 ASIDE = {"nav", "aside", "footer", "header", "form", "button", "select", "dialog", "menu"}
-#: Words in class, id or role that mark such content in any element.
-ASIDE_LABELS = {
+#: Words that mark such content in a class, id or role of any block, ...
+ASIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "cookie", "cookies", "disqus", "footer", "header", "login", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "pagination", "popup", "promo", "promoted", "related", "search", "share", "sharing",
     "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: ... alone or with words that only say where or how it is shown. "site-footer" is a footer, "footer-story" is a story.
+PLACE_WORDS = {
+    "area", "bar", "block", "bottom", "box", "button", "buttons", "form", "global", "inner", "items", "left", "links",
+    "list", "main", "page", "posts", "primary", "right", "secondary", "section", "site", "slot", "top", "unit", "wrap",
+    "wrapper",
+}
 MARKED = {"article", "main"}
 CONTAINERS = {"html", "body", "article", "main", "section", "div", "td", "center"} | ASIDE
 #: Elements that begin and end a block of text.
@@ -55,35 +61,55 @@ BLOCKS = CONTAINERS | {
     "blockquote", "figure", "figcaption", "address", "hr", "details", "summary", "fieldset",
 }
 VOID = {"hr", "br", "img", "input", "meta", "link", "wbr", "source", "area", "base", "col", "embed", "track"}
+#: Elements that end where one of these begins, unless another list or table has been opened since.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
 
 class Token(NamedTuple):
     kind: str  # what it scores as: word, link, aside, or the tag
     words: int  # 1 for tags
     text: str | None  # None for tags
-    container: int  # innermost container
-    hidden: bool  # in an element that is never article text
+    block: int  # innermost block; for the tags of a block, the one around it
 
 
 class Page(NamedTuple):
     tokens: list[Token]
-    parents: list[int]  # by container
+    parents: list[int]  # by block
     names: list[str]
+    hidden: list[bool]  # whether the block is never article text
+
+
+def _is_aside(attributes: str) -> bool:
+    """Whether a class, id or role names something other than article text."""
+    for m in _LABELS.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").split():
+            parts = set(filter(None, re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())))
+            if parts & ASIDE_WORDS and parts <= ASIDE_WORDS | PLACE_WORDS:
+                return True
+    return False
 
 
-def parse(source: str | None) -> Page:
-    """Tokens of a page with their containers. Unclosed and stray tags are tolerated, as browsers do."""
+def parse(source: str | None, by_label: bool = True) -> Page:
+    """Tokens of a page with their blocks. Unclosed and stray tags are tolerated, as browsers do.
+
+    Blocks are hidden by their tag and, with by_label, by their class, id or role; but a label never hides all
+    marked articles of a page. Takes time in proportion to the page, however deeply it is nested.
+    """
     source = source or ""
-    tokens, parents, names, hides = [], [-1], [""], [False]
-    stack, links, at = [0], 0, 0
+    found: list[tuple[str, int, str | None, int]] = []
+    parents, names, tagged, labelled, marked = [-1], [""], [False], [False], [False]
+    stack, opened, links, at = [0], Counter(), 0, 0
+
+    def close(depth: int) -> None:
+        opened.subtract(names[block] for block in stack[depth:])
+        del stack[depth:]
+
     while at < len(source):
         m = _TOKEN.match(source, at)
         at = m.end()
-        here = stack[-1]
         if m["text"] is not None:
             text = html.unescape(m["text"])
-            kind = "aside" if hides[here] else "link" if links else "word"
-            tokens.append(Token(kind, len(text.split()), text, here, hides[here]))
+            found.append(("link" if links else "word", len(text.split()), text, stack[-1]))
             continue
         name = (m["name"] or m["name2"] or "").lower()
         if not name:
@@ -95,24 +121,39 @@ def parse(source: str | None) -> Page:
             continue
         if name == "a":
             links = 0 if closing else 1
-        if name in CONTAINERS:
+        if name in BLOCKS and name not in VOID:
             if closing:
-                for depth in range(len(stack) - 1, 0, -1):
-                    if names[stack[depth]] == name:
-                        del stack[depth:]
-                        break
+                if opened[name]:
+                    depth = len(stack) - 1
+                    while names[stack[depth]] != name:
+                        depth -= 1
+                    close(depth)
             else:
-                labels = {w for m2 in _LABELS.finditer(m["rest"] or m["rest2"] or "")
-                          for w in re.split(r"[^a-z]+", (m2[1] or m2[2] or m2[3] or "").lower())}
-                inside = any(names[c] in MARKED for c in stack)
-                aside = name in ASIDE and not (name == "header" and inside) or bool(labels & ASIDE_LABELS)
-                parents.append(here)
+                while names[stack[-1]] == "p" or name in ENDED_BY.get(names[stack[-1]], ()):
+                    close(len(stack) - 1)
+                around, attributes = stack[-1], m["rest"] or m["rest2"] or ""
+                parents.append(around)
                 names.append(name)
-                hides.append(hides[here] or aside and name not in ("html", "body"))
+                in_article = marked[around]
+                tagged.append(name in ASIDE and not (name == "header" and in_article))
+                labelled.append(by_label and name not in ("html", "body", "article", "main") and bool(attributes)
+                                and _is_aside(attributes))
+                marked.append(in_article or name in MARKED)
                 stack.append(len(names) - 1)
-                here = stack[-1]
-        tokens.append(Token(f"</{name}" if closing else f"<{name}", 1, None, here, hides[here]))
-    return Page(tokens, parents, names)
+                opened[name] += 1
+                found.append((f"<{name}", 1, None, around))
+                continue
+        found.append((f"</{name}" if closing else f"<{name}", 1, None, stack[-1]))
+    articles = [0] * len(names)  # outermost marked blocks within each block
+    for block in range(len(names) - 1, 0, -1):
+        articles[block] = 1 if marked[block] and not marked[parents[block]] else articles[block]
+        articles[parents[block]] += articles[block]
+    hidden = [False]
+    for block in range(1, len(names)):
+        holds_all = articles[block] == articles[0] > 0 and not marked[block]
+        hidden.append(hidden[parents[block]] or tagged[block] or labelled[block] and not holds_all)
+    tokens = [Token("aside" if text is not None and hidden[b] else kind, n, text, b) for kind, n, text, b in found]
+    return Page(tokens, parents, names, hidden)
 
 
 def best_run(scores: list[float]) -> tuple[int, int]:
@@ -131,13 +172,17 @@ def _scores(tokens: list[Token], weights: Mapping[str, float]) -> list[float]:
     return [t.words * weights.get(t.kind, weights["<"]) for t in tokens]
 
 
-def learn_weights(pages: list[str | None]) -> dict[str, float]:
+#: Weights that learning starts from.
+START = {"word": 1.0, "link": -0.5, "aside": -1.0, "<": -0.2}
+
+
+def learn_weights(pages: list[str | None], start: Mapping[str, float] = START) -> dict[str, float]:
     """Weights per kind of token, from pages with exactly one marked article; the others are ignored.
 
     Words of running text keep a positive weight and everything else a negative
     one. Tags that no page shows weigh as much as "<".
     """
-    weights = {"word": 1.0, "link": -0.5, "aside": -1.0, "<": -0.2}
+    weights = dict(start)
     total = Counter(weights)
     labelled = []
     for page in map(parse, pages):
@@ -147,16 +192,16 @@ def learn_weights(pages: list[str | None]) -> dict[str, float]:
         for i, parent in enumerate(page.parents):
             if parent in marked:
                 marked.add(i)
-        inside = [i for i, t in enumerate(page.tokens) if t.container in marked and t.words and t.text is not None]
+        inside = [i for i, t in enumerate(page.tokens) if t.block in marked and t.words and t.text is not None]
         if inside:
             labelled.append((page.tokens, (inside[0], inside[-1] + 1)))
     steps = 1
     for _ in range(ROUNDS):
-        for tokens, (start, end) in labelled:
+        for tokens, (first, last) in labelled:
             a, b = best_run(_scores(tokens, weights))
-            if (a, b) != (start, end):
+            if (a, b) != (first, last):
                 change = Counter()
-                for t in tokens[start:end]:
+                for t in tokens[first:last]:
                     change[t.kind] += t.words
                 for t in tokens[a:b]:
                     change[t.kind] -= t.words
@@ -172,28 +217,29 @@ def learn_weights(pages: list[str | None]) -> dict[str, float]:
 def main_text(source: str | None, weights: Mapping[str, float]) -> str:
     """The article's blocks, joined by line feeds; white space inside a block becomes one space."""
     page = parse(source)
-    start, end = best_run(_scores(page.tokens, weights))
-    if start == end:
+    run = best_run(_scores(page.tokens, weights))
+    if run == (0, 0):  # no text but in blocks with the label of an aside: then these labels mean something else
+        page = parse(source, by_label=False)
+        run = best_run(_scores(page.tokens, weights))
+    shown = [i for i in range(*run) if page.tokens[i].words and page.tokens[i].text is not None
+             and not page.hidden[page.tokens[i].block]]
+    if not shown:
         return ""
-
-    def above(container: int) -> list[int]:
-        line = []
-        while container >= 0:
-            line.append(container)
-            container = page.parents[container]
-        return line[::-1]
-
-    shared: list[int] | None = None
-    for container in {t.container for t in page.tokens[start:end] if t.text is not None and t.words and not t.hidden}:
-        line = above(container)
-        shared = line if shared is None else [a for a, b in zip(shared, line) if a == b]
-    shared = shared or [0]
-    marked = [c for c in shared if page.names[c] in MARKED]
-    top = marked[-1] if marked else shared[-1]
-    inside = [i == top for i in range(len(page.parents))]
-    for i, parent in enumerate(page.parents):
-        if parent >= 0 and inside[parent]:
-            inside[i] = True
+    depths = [0]
+    for parent in page.parents[1:]:
+        depths.append(depths[parent] + 1)
+    # On the way from the first to the last word of the run, the outermost block passed is the one that holds them all.
+    top = min((t.block for t in page.tokens[shown[0]:shown[-1] + 1]), key=depths.__getitem__)
+    around = top
+    while around > 0 and page.names[around] not in MARKED:
+        around = page.parents[around]
+    if around > 0:
+        top = around
+    while top > 0 and page.names[top] not in CONTAINERS:
+        top = page.parents[top]
+    inside = [top == 0]
+    for block, parent in enumerate(page.parents[1:], 1):
+        inside.append(block == top or inside[parent])
     blocks, block = [], []
     for t in page.tokens:
         if t.text is None:
@@ -202,7 +248,7 @@ def main_text(source: str | None, weights: Mapping[str, float]) -> str:
                 block = []
             elif t.kind == "<br":
                 block.append(" ")
-        elif inside[t.container] and not t.hidden:
+        elif inside[t.block] and not page.hidden[t.block]:
             block.append(t.text)
     blocks.append("".join(block))
     return "\n".join(b for b in (" ".join(b.split()) for b in blocks) if b)
@@ -221,7 +267,10 @@ def fit_weights(
 def extract_text(
     pages: DataFrame, weights: Mapping[str, float], id_col: str = "page_id", url_col: str = "url", html_col: str = "html"
 ) -> DataFrame:
-    """(id, url, text, n_chars) per page; null, empty and text-less pages have an empty text."""
+    """(id, url, text, n_chars) per page; null, empty and text-less pages have an empty text.
+
+    Rows that repeat an id, or whole rows, give a row each.
+    """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
