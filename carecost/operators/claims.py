@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carecost.functions.columns import normalize_category
-from carecost.schemas import CATEGORIES, CLAIM_KEY, CLAIM_LINES_SCHEMA, MONEY_SUM_TYPE
+from carecost.operators.members import current_members
+from carecost.schemas import CATEGORIES, CLAIM_KEY, CLAIM_LINES_SCHEMA, CONDITION_COLUMNS, MONEY_SUM_TYPE
 
 CLAIM_COLUMNS = [f.name for f in CLAIM_LINES_SCHEMA.fields]
 
@@ -160,3 +161,39 @@ def inpatient_stays(claim_lines: DataFrame) -> DataFrame:
         "member_id", "first_day", "last_day", "lines", "paid", F.datediff("followup", "last_day").alias("days_to_followup"),
         F.datediff(readmitted, "last_day").alias("days_to_readmission"),
     )
+
+
+def duplicate_payments(claim_lines: DataFrame) -> DataFrame:
+    """Lines that probably pay for a service twice: the same member, day, category and amount on another claim.
+
+    The line that arrived first is the original; equal lines of its own claim may be two units and are left alone.
+    """
+    service = ["member_id", "plan_year", "service_day", "category", "paid_amount"]
+    paid = claim_lines.where(F.col("service_day").isNotNull() & (F.col("paid_amount") > 0))
+    lines = with_category(distinct_claim_lines(paid)).where(F.col("category").isNotNull())
+    arrival = Window.partitionBy(*service).orderBy("received_at", *CLAIM_KEY)
+    first = [F.first(c).over(arrival).alias(f"original_{c}") for c in CLAIM_KEY]
+    return lines.select(*CLAIM_KEY, "member_id", "paid_amount", *first).where("claim_id != original_claim_id")
+
+
+def pharmacy_days_covered(members: DataFrame, claim_lines: DataFrame, year: int = 2, supply_days: int = 30) -> DataFrame:
+    """Per chronic member with a pharmacy fill: days covered from the first fill to the year's end, and the longest gap.
+
+    An illustration, not an official measure: each fill counts as supply_days, as claims don't say how many they are.
+    Lines are reduced to days before these are put in order, so no member has more than 365 rows.
+    """
+    chronic = current_members(members).where(F.greatest(*CONDITION_COLUMNS) == 1).select("member_id")
+    in_year = claim_lines.where((F.col("plan_year") == year) & F.col("service_day").between(1, 365))
+    fills = with_category(in_year).where(F.col("category") == "pharmacy").select("member_id", F.col("service_day").alias("day")).distinct()
+    until_next = F.lead("day", 1, 366).over(Window.partitionBy("member_id").orderBy("day")) - F.col("day")
+    spans = fills.join(chronic, "member_id", "left_semi").withColumn("until_next", until_next)
+    out = spans.groupBy("member_id").agg(
+        F.count(F.lit(1)).cast("int").alias("fills"), F.min("day").alias("first_fill"),
+        F.sum(F.least("until_next", F.lit(supply_days))).cast("int").alias("days_covered"),
+        F.greatest(F.max(F.col("until_next") - supply_days), F.lit(0)).alias("longest_gap"),
+    )
+    days = 366 - F.col("first_fill")
+    return out.select(
+        "member_id", "fills", "first_fill", "days_covered", (F.col("days_covered") / days).alias("pdc"), "longest_gap",
+        (5 * F.col("days_covered") >= 4 * days).alias("adherent"),
+    )

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carecost.operators import features as feat
+from carecost.operators.member_history import version_periods
 from carecost.operators.members import current_members, distinct_plan_types as plan_segments
 from carecost.plans.storage import new_run, write_table
-from carecost.plans.store import Store, upsert_members
+from carecost.plans.store import Store, add_member_records, upsert_members
 from carecost.session import checkpointed, new_work_path
 from carecost.sources.tables import load_tables, read_table
 
@@ -105,3 +106,9 @@ def member_features_as_of(spark: SparkSession, data_dir: str, as_of: str = "2024
     """The feature table as it stood at as_of, so that a backtest sees nothing of the future."""
     t = load_tables(spark, data_dir)
     return feat.features_as_of(t.members, t.claim_lines, t.sdoh, as_of)
+
+
+def member_version_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Merges the delivered records into the history stored at path; returns every version with its period."""
+    store = Store(spark, path or new_work_path(spark, "member_history"))
+    return version_periods(add_member_records(store, read_table(spark, data_dir, "members")))

@@ -7,12 +7,15 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecost.operators import metrics, profiles
+from carecost.operators import member_history, metrics, profiles
 from carecost.operators.measures import DEFAULT_MEASURE_YEAR, measure_by_name, member_measure_gaps
 from carecost.plans.member_jobs import member_features
 from carecost.plans.model_jobs import rule_scored
 from carecost.sources.tables import load_tables
 
+#: Twelve month starts, from the second quarter of plan year 1 on.
+BACKTEST_MONTHS = [f"{2024 + (m > 12)}-{(m - 1) % 12 + 1:02d}-01 00:00:00+00:00" for m in range(4, 16)]
+
 
 def cost_by_deprivation_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.cost_by_deprivation_band(member_features(spark, data_dir))
@@ -56,3 +59,17 @@ def outreach_cost_trajectory(spark: SparkSession, data_dir: str, k: str = "0.05"
     features = member_features(spark, data_dir)
     scored = rule_scored(features).where(F.col("model") == "total_paid")
     return profiles.outreach_trajectory(metrics.top_fraction(metrics.score_rank(scored), k), t.claim_lines)
+
+
+def plan_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-1 cost per member month of each plan, beside what its members' risks let expect."""
+    t = load_tables(spark, data_dir)
+    return profiles.plan_cost_index(t.members, t.claim_lines, t.sdoh)
+
+
+def outreach_backtest(
+    spark: SparkSession, data_dir: str, months: list[str] | None = None, ks: tuple[str, ...] = ("0.05", "0.10", "0.20")
+) -> DataFrame:
+    """What outreach to the top spenders known at each month start would have captured; by default from April of year 1 on."""
+    t = load_tables(spark, data_dir)
+    return member_history.outreach_backtest(t.members, t.claim_lines, months or BACKTEST_MONTHS, list(ks))

@@ -411,6 +411,62 @@ SELECT t.member_id, t.rank::BIGINT AS rank, t.score AS y1_total_paid, m.rx::BIGI
 FROM top t JOIN mvx m USING (member_id)
 WHERE greatest({", ".join(CONDS)}) >= 1 AND NOT (m.rx >= 4)"""
 
+_VERSION = f"({', '.join(['age', 'sex', 'plan_type', 'zip3', 'months_enrolled_y1', *CONDS])})"
+_VERSION_COLS = f"age, sex, plan_type, zip3, months_enrolled_y1, {', '.join(CONDS)}"
+MEMBER_VERSION_HISTORY_SQL = f"""WITH d AS (SELECT DISTINCT * FROM members),
+o AS (SELECT *, lag(updated_at) OVER w AS before, {_VERSION} AS now, lag({_VERSION}) OVER w AS last
+    FROM d WINDOW w AS (PARTITION BY member_id ORDER BY updated_at)),
+v AS (SELECT * FROM o WHERE before IS NULL OR now IS DISTINCT FROM last)
+SELECT member_id, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY member_id ORDER BY updated_at) AS valid_to, {_VERSION_COLS}
+FROM v"""
+
+_SERVICE_DATE = "(DATE '2024-01-01' + (365 * (plan_year - 1) + service_day - 1)::INT)"
+CLAIMS_PLAN_AT_SERVICE_SQL = f"""WITH {LINES},
+dated AS (SELECT claim_id, line_no, member_id, {_SERVICE_DATE} AS service_date, paid_amount FROM lines),
+m AS (SELECT DISTINCT member_id, updated_at, (updated_at AT TIME ZONE 'UTC')::DATE AS day, {PLAN} AS plan FROM members),
+ranked AS (SELECT d.*, m.plan, row_number() OVER (PARTITION BY claim_id, line_no ORDER BY
+        (day <= service_date) DESC, CASE WHEN day <= service_date THEN updated_at END DESC, updated_at) AS place
+    FROM dated d LEFT JOIN m USING (member_id))
+SELECT claim_id, line_no, member_id, service_date::DATE AS service_date,
+    CASE WHEN service_date IS NOT NULL THEN plan END AS plan_type, paid_amount
+FROM ranked WHERE place = 1"""
+
+DUPLICATE_PAYMENT_REVIEW_SQL = f"""WITH {LINES},
+paid AS (SELECT *, {CATEGORY} AS cat FROM lines WHERE service_day IS NOT NULL AND paid_amount > 0),
+first AS (SELECT member_id, plan_year, service_day, cat, paid_amount, min((received_at, claim_id, line_no)) AS original
+    FROM paid WHERE cat IS NOT NULL GROUP BY ALL)
+SELECT claim_id, line_no, member_id, paid_amount, original[2] AS original_claim_id, original[3] AS original_line_no
+FROM paid JOIN first USING (member_id, plan_year, service_day, cat, paid_amount) WHERE claim_id <> original[2]"""
+
+PHARMACY_DAYS_COVERED_SQL = f"""WITH {CURRENT}, {LINES},
+fills AS (SELECT DISTINCT member_id, service_day AS day FROM lines SEMI JOIN (
+        SELECT member_id FROM cur WHERE 1 IN ({', '.join(CONDS)})) USING (member_id)
+    WHERE plan_year = 2 AND service_day BETWEEN 1 AND 365 AND {CATEGORY} = 'pharmacy'),
+per AS (SELECT member_id, count(*)::INT AS fills, min(day) AS first_fill, list(day) AS days FROM fills GROUP BY 1),
+calendar AS (SELECT member_id, d, len(list_filter(days, lambda x: x BETWEEN d - 29 AND d)) > 0 AS covered
+    FROM per, range(1, 366) t(d) WHERE d >= first_fill),
+gaps AS (SELECT member_id, count(*) AS gap FROM (
+        SELECT *, d - row_number() OVER (PARTITION BY member_id ORDER BY d) AS run FROM calendar WHERE NOT covered)
+    GROUP BY member_id, run),
+total AS (SELECT member_id, count_if(covered)::INT AS days_covered FROM calendar GROUP BY 1)
+SELECT member_id, fills, first_fill, days_covered, days_covered / (366 - first_fill)::DOUBLE AS pdc,
+    coalesce((SELECT max(gap) FROM gaps g WHERE g.member_id = per.member_id), 0)::INT AS longest_gap,
+    days_covered * 10 >= 8 * (366 - first_fill) AS adherent
+FROM per JOIN total USING (member_id)"""
+
+PLAN_COST_INDEX_SQL = f"""WITH risk AS ({EXPECTED_COST_SCORE_SQL}), used AS ({MEMBER_UTILIZATION_SUMMARY_SQL}), {CURRENT},
+plans AS (SELECT {PLAN} AS plan_type, count(*)::BIGINT AS members, sum(months_enrolled_y1)::BIGINT AS member_months,
+        sum(y1_total_paid) AS paid, sum(prorated_cost) AS rule
+    FROM cur JOIN risk USING (member_id) JOIN used USING (member_id) WHERE prorated_cost IS NOT NULL GROUP BY 1),
+scaled AS (SELECT *, rule * (SELECT sum(paid) / nullif(sum(rule), 0) FROM plans) AS expected FROM plans)
+SELECT plan_type, members, member_months, paid, expected, paid / nullif(member_months, 0) AS paid_pmpm,
+    expected / nullif(member_months, 0) AS expected_pmpm, paid / nullif(expected, 0) AS cost_index FROM scaled"""
+
+STREAMING_MEMBER_FEATURES_SQL = _FEATURE_PART + "member_id, " + ", ".join([
+    "y1_total_paid", "y1_claim_count", "y1_avg_claim", "y1_max_claim", *[f"y1_paid_{c}" for c in CATEGORY_NAMES],
+    "y1_er_visits", "y1_ip_admits", "y2_total_paid",
+]) + " FROM feat"
+
 QUERIES: dict[str, str] = {
     "member_feature_build": MEMBER_FEATURES_SQL,
     "member_feature_refresh": MEMBER_FEATURES_SQL,
@@ -467,4 +523,10 @@ QUERIES: dict[str, str] = {
     "predict_proba": PREDICT_PROBA_SQL,
     "predict_class": PREDICT_CLASS_SQL,
     "pharmacy_gap_top_spenders": PHARMACY_GAP_TOP_SPENDERS_SQL,
+    "member_version_history": MEMBER_VERSION_HISTORY_SQL,
+    "claims_plan_at_service": CLAIMS_PLAN_AT_SERVICE_SQL,
+    "duplicate_payment_review": DUPLICATE_PAYMENT_REVIEW_SQL,
+    "pharmacy_days_covered": PHARMACY_DAYS_COVERED_SQL,
+    "plan_cost_index": PLAN_COST_INDEX_SQL,
+    "streaming_member_features": STREAMING_MEMBER_FEATURES_SQL,
 }

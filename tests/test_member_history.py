@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 from collections import defaultdict
 from decimal import Decimal
 
@@ -10,7 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from carecost.operators.claims import distinct_claim_lines, with_category
-from carecost.plans import claims_jobs, measure_jobs, member_jobs
+from carecost.operators.member_history import version_periods
+from carecost.plans import claims_jobs, measure_jobs, member_jobs, profile_jobs
+from carecost.plans.store import Store, add_member_records
+from carecost.schemas import MEMBERS_SCHEMA
 from carecost.sources.tables import read_table
 
 
@@ -78,3 +82,35 @@ def test_inpatient_stays(spark, small_dir, lines):
             again = (stays[i + 1][0] - last).days if i + 1 < len(stays) else None
             wanted.add((member, first, last, len(paid), sum(paid), after, again))
     assert wanted and set(map(tuple, claims_jobs.inpatient_stays(spark, small_dir).collect())) == wanted
+
+
+def test_backtest_equals_past_feature_tables(spark, small_dir):
+    months = ["1990-01-01 00:00:00+00:00", "2024-07-01 00:00:00+00:00", "2100-01-01 00:00:00+00:00"]
+    found = {(r["as_of"].year, str(r["k"])): r for r in profile_jobs.outreach_backtest(spark, small_dir, months).collect()}
+    assert len(found) == 9
+    for month in months:
+        rows = member_jobs.member_features_as_of(spark, small_dir, month).collect()
+        rows.sort(key=lambda r: (-r["y1_total_paid"], r["member_id"]))
+        positives = sum(r["target_high_cost_y2"] for r in rows)
+        for k in ("0.05", "0.10", "0.20"):
+            r = found[int(month[:4]), k]
+            n = min(len(rows), max(1, int(len(rows) * Decimal(k))))
+            hits = sum(x["target_high_cost_y2"] for x in rows[:n])
+            assert (r["members"], r["n"], r["hits"]) == (len(rows), n, hits)
+            assert r["capture"] == (pytest.approx(hits / positives) if positives else None)
+            assert r["lift"] == (pytest.approx(hits / n / (positives / len(rows))) if positives else None)
+
+
+def test_late_records_split_periods_in_any_order(spark):
+    """Made-up records: the second to arrive lies between two equal ones."""
+    values = {"age": 50, "sex": None, "plan_type": "HMO", "zip3": "z001", "months_enrolled_y1": 12}
+    record = lambda day, **other: ("M1", *(values | other).values(), *[0] * 6, dt.datetime(2024, 1, day))
+    first, late = [record(1), record(9), record(20, sex="F")], [record(5, plan_type="PPO"), record(9)]
+    periods = []
+    for batches in ([first, late], [late, first, late]):
+        store = Store(spark, tempfile.mkdtemp(prefix="history-"))
+        for batch in batches:
+            records = add_member_records(store, spark.createDataFrame(batch, MEMBERS_SCHEMA))
+        periods.append([(r["valid_from"].day, r["valid_to"] and r["valid_to"].day, r["plan_type"])
+                        for r in version_periods(records).orderBy("valid_from").collect()])
+    assert periods == [[(1, 5, "HMO"), (5, 9, "PPO"), (9, 20, "HMO"), (20, None, "HMO")]] * 2
