@@ -38,6 +38,11 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(f.getPath().getName() for f in files.listStatus(folder)) if files.exists(folder) else []
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    files, place = _folder(spark, path)
+    return files.exists(place) and files.getFileStatus(place).isFile()
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Removes a folder with all it holds; callers pass only folders that they made themselves."""
     files, folder = _folder(spark, path)

@@ -13,7 +13,6 @@ process that is given the folder of an earlier run continues it.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 from decimal import Decimal
 
@@ -27,6 +26,7 @@ from carecost.operators.features import (
 from carecost.operators.measures import measure_counts
 from carecost.operators.members import current_members
 from carecost.operators.ranking import running_totals
+from carecost.plans.storage import is_file
 from carecost.plans.store import Change, ClaimsTable, NewLines, Store, merged_totals
 from carecost.schemas import CATEGORIES, CLAIM_LINES_SCHEMA, MONEY_SUM_TYPE
 from carecost.session import new_work_path
@@ -37,11 +37,8 @@ def claim_line_stream(spark: SparkSession, data_dir: str, max_files_per_trigger:
     """Claim-line Parquet files of data_dir as a file stream; new files are picked up as they land."""
     path = table_path(data_dir, "claim_lines")
     reader = spark.readStream.schema(CLAIM_LINES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-    local = "://" not in path or path.startswith("file:")
-    if local and not os.path.isdir(path.removeprefix("file:")):
-        # A single delivered file: watch its folder for that file name.
-        name = path.rstrip("/").rsplit("/", 1)[-1]
-        return reader.option("pathGlobFilter", name).parquet(data_dir)
+    if is_file(spark, path):  # a single delivered file: watch its folder for that file name
+        return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(data_dir)
     return reader.parquet(path)
 
 
