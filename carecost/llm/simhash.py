@@ -9,12 +9,14 @@ partner on the near side, and they are sent there too. Every linked pair so
 meets in a leaf, where whole fingerprints are compared: the links are exact.
 
 The upper levels are grown from a bounded sample of fingerprints; each leaf grows
-its own further levels over all that reaches it. Equal fingerprints are folded
+its own further levels over all that reaches it. Many near copies of one text can't be told apart by any
+tree, so a leaf that stays crowded is dealt in blocks, and every two blocks meet in a task of their own. Equal fingerprints are folded
 first, and a leaf returns the components of its links, not the pairs.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +33,8 @@ from carecost.session import checkpointed
 SAMPLE = 65_536
 #: Fingerprints that a leaf compares with each other without splitting further.
 LEAF = 2_048
+#: Fingerprints in a block of a crowded leaf, about; a task compares two blocks.
+BLOCK = 16_384
 
 
 def fingerprint(text: str | None, shingle_words: int = 3, seed: int = 42) -> int:
@@ -131,11 +135,10 @@ def _groups(prints: np.ndarray, half: int, max_bits: int) -> np.ndarray:
     return roots
 
 
-def link_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
-    """(a, b): enough links between ids for the components of prints (id, print).
+def deal_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
+    """(id, print, leaf, pair): prints (id, print) dealt so that any two within max_bits share a leaf and pair of blocks.
 
-    prints holds each fingerprint once. Any two within max_bits are connected
-    by the links returned, and no link joins what such pairs do not connect.
+    No leaf and pair has more than two blocks of fingerprints, however many are alike.
     """
     reach = max_bits // 2
     total = prints.count()
@@ -144,13 +147,44 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     most = max(16.0, LEAF * len(sample) / max(1, total))
     trees = [grow(_half(sample, half), reach, most) for half in (0, 1)]
 
+    def leaves(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        values = batch.column("print").to_numpy().view(np.uint64)
+        for half in (0, 1):
+            for leaf, at in route(trees[half], _half(values, half), reach):
+                yield 2 * leaf + half, at
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = Counter()
+        for batch in batches:
+            for leaf, at in leaves(batch):
+                sizes[leaf] += len(at)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sizes), pa.int64()), pa.array(list(sizes.values()), pa.int64())], names=["leaf", "n"])
+
+    rows = prints.select("id", "print")
+    sizes = rows.mapInArrow(count, "leaf long, n long").groupBy("leaf").agg(F.sum("n").alias("n"))
+    # The leaves of trees grown from SAMPLE fingerprints, so a few thousand at most.
+    blocks = {leaf: -(-n // BLOCK) for leaf, n in sizes.where(F.col("n") > 2 * BLOCK).collect()}
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column("print").to_numpy().view(np.uint64)
-            for half in (0, 1):
-                for leaf, at in route(trees[half], _half(values, half), reach):
-                    rows = batch.take(pa.array(at))
-                    yield rows.append_column("leaf", pa.array(np.full(len(at), 2 * leaf + half)))
+            for leaf, at in leaves(batch):
+                members, n = batch.take(pa.array(at)), blocks.get(leaf, 1)
+                # Fingerprints of near copies share most bits; multiplying spreads them evenly.
+                own = (members.column("print").to_numpy().view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(n)
+                for other in range(n):
+                    pair = np.minimum(own, other) * n + np.maximum(own, other)
+                    columns = [*members.columns, pa.array(np.full(len(at), leaf)), pa.array(pair.astype(np.int64))]
+                    yield pa.RecordBatch.from_arrays(columns, names=["id", "print", "leaf", "pair"])
+
+    return rows.mapInArrow(deal, "id long, print long, leaf long, pair long")
+
+
+def link_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
+    """(a, b): enough links between ids for the components of prints (id, print).
+
+    prints holds each fingerprint once. Any two within max_bits are connected
+    by the links returned, and no link joins what such pairs do not connect.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
         half = table.column("leaf")[0].as_py() % 2
@@ -159,8 +193,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
         linked = np.flatnonzero(roots != np.arange(len(roots)))
         return pa.table({"a": ids[linked], "b": ids[roots[linked]]})
 
-    dealt = prints.select("id", "print").mapInArrow(deal, "id long, print long, leaf long")
-    return dealt.groupBy("leaf").applyInArrow(compare, "a long, b long")
+    return deal_fingerprints(prints, max_bits).groupBy("leaf", "pair").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(

@@ -94,6 +94,24 @@ def test_close_fingerprints_meet_in_a_leaf(monkeypatch, leaf):
     assert components(range(len(prints)), joined) == components(range(len(prints)), pairs)
 
 
+def test_crowded_leaves_are_compared_in_blocks(spark, monkeypatch):
+    """A thousand near copies of one fingerprint, which no tree can part, and two chains that lead away from them."""
+    monkeypatch.setattr(simhash, "BLOCK", 100)
+    rng = np.random.default_rng(12)
+    base, bit = int(rng.integers(0, 2**63)), lambda *bits: sum(1 << b for b in bits)
+    prints = {base ^ bit(a, b) for a in range(64) for b in range(a)}
+    prints = set(sorted(prints)[::2]) | {base ^ bit(*range(n)) for n in (5, 8, 11, 20, 23)}
+    prints |= {int(p) for p in rng.integers(0, 2**63, 300)}
+    ids = dict(enumerate(sorted(prints)))
+    signed = np.array(list(ids.values()), np.uint64).view(np.int64).tolist()
+    table = spark.createDataFrame(list(zip(ids, signed)), "id long, print long").repartition(3)
+    sizes = simhash.deal_fingerprints(table).groupBy("leaf", "pair").count().toPandas()["count"]
+    assert len(sizes) > 20 and sizes.max() <= 2.6 * 100  # blocks differ a little in size
+    links = [(a, b) for a in ids for b in range(a) if (ids[a] ^ ids[b]).bit_count() <= 3]
+    found = [tuple(r) for r in simhash.link_fingerprints(table).collect()]
+    assert components(ids, found) == components(ids, links)
+
+
 def test_near_duplicate_documents(odd_docs, odd_rows):
     rows = simhash.near_duplicates(odd_docs).collect()
     assert len(rows) == len(odd_rows)
