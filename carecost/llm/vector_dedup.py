@@ -9,7 +9,8 @@ their cosine in double precision.
 
 How far to go is measured on vectors made to lie exactly at the lowest cosine
 that links, in random directions from sampled ones: no real partner is harder to
-find on average. Equal vectors are folded first and counted; crowded cells are dealt
+find on average. Of two cells, only the vectors of one visit the other, so each pair
+meets once. Equal vectors are folded first and counted; crowded cells are dealt
 in blocks, and a block returns counts and components, not pairs.
 """
 
@@ -28,10 +29,12 @@ from carecost.session import checkpointed
 
 #: Vectors that the codebooks are fitted on, at most.
 SAMPLE = 16_384
-#: Share of the partners at the lowest cosine that each vector must find.
+#: Share of the partners at the lowest cosine that must be found.
 RECALL = 0.99
-#: Vectors wanted per cell, codewords per half at most, and vectors per block of a cell, of those stored and of those asking.
-PER_CELL, CODEWORDS, BLOCK = 256, 256, 4_096
+#: Vectors wanted per cell, and per block of a cell's residents or visitors at most, about.
+PER_CELL, BLOCK = 4_096, 16_384
+#: Products that a task holds at once.
+PRODUCTS = 1 << 22
 
 
 def _distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -55,9 +58,9 @@ class MultiIndex:
     """Two codebooks, and how far a vector looks beyond its own cell."""
 
     def __init__(self, sample: np.ndarray, total: int, cosine: float, recall: float = RECALL):
-        k = int(np.clip(np.sqrt(total / PER_CELL), 1, CODEWORDS))
+        k = max(1, round(np.sqrt(total / PER_CELL)))
         self.cut = sample.shape[1] // 2
-        self.books = [codebook(half, k) for half in (sample[:, : self.cut], sample[:, self.cut:])]
+        self.books = [codebook(half, k) for half in self.halves(sample)]
         self.reach = 0.0
         random = np.random.default_rng(5)
         near = sample[random.permutation(len(sample))[:4_096]]
@@ -67,16 +70,17 @@ class MultiIndex:
         near, aside = near[length > 1e-9], aside[length > 1e-9] / length[length > 1e-9, None]
         if len(near):
             partners = cosine * near + np.sqrt(1 - cosine**2) * aside
-            (a, b), (i, j) = self.moves(near), self.home(partners)
+            (a, b), (i, j) = self.moves(near), np.divmod(self.home(partners), len(self.books[1]))
             rows = np.arange(len(near))
             self.reach = float(np.quantile(a[rows, i] + b[rows, j], recall))
 
     def halves(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return x[:, : self.cut], x[:, self.cut:]
 
-    def home(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The codewords of the cell that each vector is stored in."""
-        return tuple(_distances(h, c).argmin(1) for h, c in zip(self.halves(x), self.books))
+    def home(self, x: np.ndarray) -> np.ndarray:
+        """The cell that each vector is stored in."""
+        i, j = (_distances(h, c).argmin(1) for h, c in zip(self.halves(x), self.books))
+        return i * len(self.books[1]) + j
 
     def moves(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per half, the squared distance from each vector to the boundary with every codeword's cell."""
@@ -89,8 +93,11 @@ class MultiIndex:
             result.append(np.where(apart > 0, gap / np.maximum(2 * apart, 1e-12), 0) ** 2)
         return tuple(result)
 
-    def visit(self, x: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(positions, cells): walks both sorted codeword sequences and yields the cells within reach."""
+    def visit(self, x: np.ndarray, home: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(positions, cells): walks both sorted codeword sequences and yields the other cells within reach.
+
+        Of two cells, the vectors of one visit the other: the lower if their numbers' sum is even, else the higher.
+        """
         first, second = self.moves(x)
         order_a, order_b = first.argsort(1, kind="stable"), second.argsort(1, kind="stable")
         first, second = np.take_along_axis(first, order_a, 1), np.take_along_axis(second, order_b, 1)
@@ -99,7 +106,9 @@ class MultiIndex:
                 rows = np.flatnonzero(first[:, i] + second[:, j] <= self.reach + 1e-12)
                 if not len(rows):
                     break
-                yield rows, order_a[rows, i] * CODEWORDS + order_b[rows, j]
+                own, cells = home[rows], order_a[rows, i] * len(self.books[1]) + order_b[rows, j]
+                goes = (own != cells) & ((own < cells) == ((own + cells) % 2 == 0))
+                yield rows[goes], cells[goes]
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -112,34 +121,32 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _units(column: pa.Array, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(-1, width)
-
-
-def _compare(cosine: float, index: MultiIndex):
-    """Links between the askers and the stored vectors of one block.
+def _compare(cosine: float, width: int):
+    """Links between the residents and the visitors of one block, and among the residents in the first block of visitors.
 
-    A pair counts for the asker, and for the stored vector too if that one
-    doesn't itself ask in the cell where the asker is stored.
+    Products in single precision settle all pairs but those within rounding error of the lowest cosine.
     """
+    error = (width + 4) * 2.0**-23
 
     def compare(table: pa.Table) -> pa.Table:
         ids, copies = table.column("id").to_numpy(), table.column("copies").to_numpy()
         asks = table.column("asks").to_numpy(zero_copy_only=False)
-        x = np.frombuffer(b"".join(table.column("unit").to_pylist()), np.float64).reshape(len(ids), -1)
+        x = _matrix(table.column("v").combine_chunks(), width)
+        short = x.astype(np.float32)
         names, node = np.unique(ids, return_inverse=True)
-        stored = np.flatnonzero(~asks)
-        first, second = index.moves(x[stored])
-        home_a, home_b = np.divmod(table.column("home").to_numpy(), CODEWORDS)
         links, roots = np.zeros(len(ids), np.int64), np.arange(len(names))
-        for at in np.array_split(np.flatnonzero(asks), max(1, asks.sum() // 1_024)):
-            close = (x[at] @ x[stored].T >= cosine) & (ids[at][:, None] != ids[stored])
-            links[at] = close @ copies[stored]
-            a, b = np.nonzero(close)
-            alone = first[b, home_a[at[a]]] + second[b, home_b[at[a]]] > index.reach + 1e-12
-            np.add.at(links, stored[b[alone]], copies[at[a[alone]]])
-            roots = unite(roots, node[at[a]], node[stored[b]])
-        keep = (links > 0) | (~asks & (roots[node] != node))
+        stored = np.flatnonzero(~asks)
+        at = np.arange(len(ids)) if table.column("visitors")[0].as_py() == 0 else np.flatnonzero(asks)
+        for part in np.array_split(at, len(at) * len(stored) // PRODUCTS + 1):
+            products = short[part] @ short[stored].T
+            i, j = np.nonzero(products >= cosine - error)
+            a, b, near = part[i], stored[j], products[i, j] < cosine + error
+            linked = (ids[a] != ids[b]) & (asks[a] | (a < b))
+            linked[near] &= np.einsum("ij,ij->i", x[a[near]], x[b[near]]) >= cosine
+            a, b = a[linked], b[linked]
+            links += np.bincount(a, copies[b], len(ids)).astype(np.int64) + np.bincount(b, copies[a], len(ids)).astype(np.int64)
+            roots = unite(roots, node[a], node[b])
+        keep = links > 0
         return pa.table({"id": ids[keep], "links": links[keep], "root": names[roots[node[keep]]]})
 
     return compare
@@ -151,8 +158,9 @@ def near_duplicate_vectors(
     """(id, n_links, component_id, kept) per vector: other vectors linked directly, smallest id reachable.
 
     Vectors that are null, zero or hold null or non-finite numbers link with
-    nothing. A shorter vector counts as filled up with zeros. Rows that repeat an
-    id are vectors of their own.
+    nothing. A shorter vector counts as filled up with zeros. Repeated rows are
+    linked copies. Different vectors under one id are not linked with each other, but
+    share a component with all that either links with.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v"))
     usable = F.forall("v", lambda e: e.isNotNull() & (F.abs(e) < float("inf"))) & F.exists("v", lambda e: e != 0)
@@ -165,60 +173,55 @@ def near_duplicate_vectors(
     sample = bounded_sample(distinct, "id", SAMPLE, total).select("v").toArrow()
     index = MultiIndex(_matrix(sample.column("v").combine_chunks(), width), total, cosine)
 
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = _matrix(batch.column("v"), width)
-            i, j = index.home(x)
-            yield pa.RecordBatch.from_pydict({
-                "id": batch.column("id"), "copies": batch.column("copies"),
-                "unit": pa.array([r.tobytes() for r in x], pa.binary()), "cell": pa.array(i * CODEWORDS + j),
-            })
+            home = index.home(x)
+            for asks, cells in ((False, [home]), (True, [c for _, c in index.visit(x, home)])):
+                seen, n = np.unique(np.concatenate([home[:0], *cells]), return_counts=True)
+                yield pa.RecordBatch.from_pydict({"cell": seen, "asks": np.full(len(seen), asks), "n": n})
 
-    stored = checkpointed(distinct.mapInArrow(store, "id long, copies long, unit binary, cell long"))
-
-    def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, n = _units(batch.column("unit"), width), np.zeros(CODEWORDS**2, np.int64)
-            for _, cells in index.visit(x):
-                np.add.at(n, cells, 1)
-            seen = np.flatnonzero(n)
-            yield pa.RecordBatch.from_pydict({"cell": pa.array(seen), "n": pa.array(n[seen])})
-
-    def blocks(counts: DataFrame) -> dict[int, int]:
-        """By cell, of which there are at most CODEWORDS squared."""
-        return {r["cell"]: -(-r["n"] // BLOCK) for r in counts.collect()}
-
-    storing = blocks(stored.groupBy("cell").agg(F.count("*").alias("n")))
-    asking = blocks(stored.select("unit").mapInArrow(visits, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")))
+    sizes = distinct.select("v").mapInArrow(count, "cell long, asks boolean, n long").groupBy("cell", "asks").agg(F.sum("n").alias("n"))
+    # Two numbers per cell of PER_CELL vectors.
+    blocks = {(r["cell"], r["asks"]): -(-r["n"] // BLOCK) for r in sizes.collect()}
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each vector once as a stored one, and as an asker in every cell it visits, in all blocks it must meet."""
+        """Sends each vector to its own cell and to those it visits, to every pair of blocks that it is part of there.
+
+        A block of residents meets each block of visitors, then each other block of residents, the later one as visitors.
+        """
         for batch in batches:
-            x = _units(batch.column("unit"), width)
-            own, ids = batch.column("cell").to_numpy(), batch.column("id").to_numpy()
-            places = [(np.arange(len(x)), own, False), *((rows, cells, True) for rows, cells in index.visit(x))]
-            for rows, cells, asks in places:
-                own_side, other_side = (asking, storing) if asks else (storing, asking)
-                n = np.array([other_side.get(c, 0) for c in cells.tolist()])
+            x, ids = _matrix(batch.column("v"), width), batch.column("id").to_numpy()
+            home = index.home(x)
+            mixed = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64)
+            for rows, cells, asks in [(np.arange(len(x)), home, False), *((*v, True) for v in index.visit(x, home))]:
+                residents = np.array([blocks.get((c, False), 0) for c in cells.tolist()], np.int64)
+                visitors = np.array([blocks.get((c, True), 1) for c in cells.tolist()], np.int64)
+                n = residents if asks else visitors + residents - 1
                 at = np.repeat(np.arange(len(rows)), n)
                 if not len(at):
                     continue
                 other = np.arange(len(at)) - np.repeat(np.cumsum(n) - n, n)
-                among = np.array([own_side.get(c, 1) for c in cells.tolist()], np.uint64)[at]
-                mixed = ids[rows[at]].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
-                mine = (mixed % among).astype(np.int64)
-                block = (other, mine) if asks else (mine, other)
+                own = (mixed[rows] % (visitors if asks else residents))[at]
+                if asks:
+                    pair, visits = (other, own), np.full(len(at), True)
+                else:
+                    among = other - visitors[at]  # the other block of residents, if not negative
+                    among += among >= own
+                    visits = (among >= 0) & (among < own)
+                    pair = np.where(visits, among, own), np.where(among < 0, other, visitors[at] + np.maximum(among, own))
                 yield pa.RecordBatch.from_pydict({
-                    "id": pa.array(ids[rows[at]]), "copies": batch.column("copies").take(pa.array(rows[at])),
-                    "unit": batch.column("unit").take(pa.array(rows[at])), "asks": pa.array(np.full(len(at), asks)),
-                    "home": pa.array(own[rows[at]]), "cell": pa.array(cells[at]), "stored": pa.array(block[0]), "asking": pa.array(block[1]),
+                    "id": ids[rows[at]], "copies": batch.column("copies").take(pa.array(rows[at])),
+                    "v": batch.column("v").take(pa.array(rows[at])), "asks": visits,
+                    "cell": cells[at], "residents": pair[0], "visitors": pair[1],
                 })
 
-    dealt = stored.mapInArrow(
-        deal, "id long, copies long, unit binary, asks boolean, home long, cell long, stored long, asking long"
+    kind = distinct.schema["v"].dataType.simpleString()
+    dealt = distinct.select("id", "copies", "v").mapInArrow(
+        deal, f"id long, copies long, v {kind}, asks boolean, cell long, residents long, visitors long"
     )
     found = checkpointed(
-        dealt.groupBy("cell", "stored", "asking").applyInArrow(_compare(cosine, index), "id long, links long, root long")
+        dealt.groupBy("cell", "residents", "visitors").applyInArrow(_compare(cosine, width), "id long, links long, root long")
     )
     parts = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))

@@ -188,6 +188,27 @@ def test_links_count_for_both_ends(spark, monkeypatch):
     assert all((r["n_links"] > 0) == (sizes[r["component_id"]] > 1) for r in rows)
 
 
+def test_different_vectors_under_one_id(spark):
+    """Id 5 names two vectors, each with a partner of its own; id 9 repeats a row."""
+    vectors = [(5, [1.0, 0.0]), (5, [0.0, 1.0]), (7, [1.0, 0.01]), (8, [0.01, 1.0]), (9, [-1.0, 0.0]), (9, [-1.0, 0.0])]
+    rows = vector_dedup.near_duplicate_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<float>")).collect()
+    assert sorted((r["vec_id"], r["component_id"]) for r in rows) == [(5, 5), (5, 5), (7, 5), (8, 5), (9, 9), (9, 9)]
+    assert all(r["n_links"] > 0 for r in rows)
+
+
+def test_each_pair_of_vectors_meets_once(spark, monkeypatch):
+    """Each pair meets in one cell only, so no link is counted twice however many cells and blocks there are."""
+    monkeypatch.setattr(vector_dedup, "PER_CELL", 30)
+    monkeypatch.setattr(vector_dedup, "BLOCK", 16)
+    monkeypatch.setattr(vector_dedup.MultiIndex.__init__, "__defaults__", (1.0,))
+    x = np.random.default_rng(13).normal(size=(500, 5)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    unit = x / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    close = (unit @ unit.T >= 0.9).sum(1) - 1
+    links = {r["vec_id"]: r["n_links"] for r in vector_dedup.near_duplicate_vectors(table).collect()}
+    assert all(links[i] <= n for i, n in enumerate(close)) and sum(links.values()) >= 0.99 * close.sum()
+
+
 def test_empty_tables(no_docs, spark):
     assert exact_dedup.find_copies(no_docs).isEmpty() and exact_dedup.drop_copies(no_docs).isEmpty()
     assert simhash.near_duplicates(no_docs).isEmpty() and simhash.drop_near_duplicates(no_docs).isEmpty()
