@@ -9,6 +9,7 @@ are decimals, so n = max(1, floor(N·k)) is exact (0.14 of 2,000 is 280).
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carecost.operators.ranking import rank_rows, running_totals
+from carecost.session import checkpointed
 
 DEFAULT_KS = ("0.05", "0.10", "0.20")
 GAIN_BUDGETS = tuple(f"{i * 0.02:.2f}" for i in range(1, 26))
@@ -49,6 +51,45 @@ def roc_auc(confusion: DataFrame) -> DataFrame:
     return agg.select("model", auc.alias("roc_auc"), F.col("P").cast("long").alias("n_pos"), F.col("Nn").cast("long").alias("n_neg"))
 
 
+def auc_difference(paired: DataFrame) -> DataFrame:
+    """One row (auc_a, auc_b, difference, std_error, z) for two scores a and b of the same labelled rows.
+
+    The standard error follows from how the two scores place each positive among the
+    negatives and each negative among the positives, so it allows for their correlation.
+    Rows alike in both scores are counted before anything is joined, and places are whole
+    numbers, so the sums are exact and equal rankings differ by exactly zero.
+    """
+    counts = checkpointed(paired.groupBy("a", "b", (F.col("label") == 1).alias("positive")).agg(F.count(F.lit(1)).alias("n")))
+    p, q = counts.agg(F.sum(F.expr("if(positive, n, 0)")), F.sum(F.expr("if(positive, 0, n)"))).first()
+    schema = "auc_a double, auc_b double, difference double, std_error double, z double"
+    if not p or not q:
+        return paired.sparkSession.createDataFrame([(None,) * 5], schema)
+    placed = counts
+    for score in "ab":
+        per_score = counts.groupBy(score).agg(
+            F.sum(F.expr("if(positive, n, 0)")).alias("pos"), F.sum(F.expr("if(positive, 0, n)")).alias("neg"))
+        at_or_above = running_totals(per_score, [], [F.col(score).desc()], {"tp": F.col("pos"), "fp": F.col("neg")})
+        # Twice the number of rows of the other label that are ordered rightly, ties counting one half.
+        wins = F.when(F.col("positive"), 2 * (q - F.col("fp")) + F.col("neg")).otherwise(2 * F.col("tp") - F.col("pos"))
+        placed = placed.join(at_or_above, score).withColumn(f"wins_{score}", wins).drop("pos", "neg", "tp", "fp")
+    whole = lambda c: c.cast("decimal(19,0)")
+    n, gap = whole(F.col("n")), whole(F.col("wins_a") - F.col("wins_b"))
+    sums = {r["positive"]: r for r in placed.groupBy("positive").agg(
+        F.sum(n * whole(F.col("wins_a"))).alias("a"), F.sum(n * whole(F.col("wins_b"))).alias("b"),
+        F.sum(n * (gap * gap).cast("decimal(38,0)")).alias("squares")).collect()}
+    a, b = (int(sums[True][s]) / (2 * p * q) for s in "ab")
+    error = None
+    if p > 1 and q > 1:
+        spread = 0.0
+        for positive, size, others in ((True, p, q), (False, q, p)):
+            r = sums[positive]
+            squares = size * int(r["squares"]) - int(r["a"] - r["b"]) ** 2
+            spread += squares / (4 * others**2 * size**2 * (size - 1))
+        error = math.sqrt(spread)
+    row = (a, b, a - b, error, (a - b) / error if error else None)
+    return paired.sparkSession.createDataFrame([row], schema)
+
+
 def average_precision(confusion: DataFrame) -> DataFrame:
     """Step-wise Σ n_pos(s)·precision(s) / P over distinct scores; no interpolation."""
     agg = confusion.groupBy("model").agg(

@@ -170,8 +170,8 @@ def linear_score(x: Column, intercept: float, weights: list[float]) -> Column:
     return sigmoid(z)
 
 
-def risk_scores(train: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
-    """(member_id, score) of rows, by a logistic regression of target_high_cost_y2 on the named columns of train.
+def risk_scores(train: DataFrame, rows: DataFrame, columns: list[str], keep: tuple[str, ...] = ("member_id",)) -> DataFrame:
+    """The columns to keep and the score of rows, by a logistic regression of target_high_cost_y2 on the named columns of train.
 
     Features are standardised over train; a missing one counts as average, so nobody is left
     out. If all of train has one label, that is every score; with no rows in train, scores are null.
@@ -180,12 +180,12 @@ def risk_scores(train: DataFrame, rows: DataFrame, columns: list[str]) -> DataFr
     fit_rows = train.select(features, F.col("target_high_cost_y2").alias("label"))
     low, high = fit_rows.agg(F.min("label"), F.max("label")).first()
     if low == high:
-        return rows.select("member_id", F.lit(low).cast("double").alias("score"))
+        return rows.select(*keep, F.lit(low).cast("double").alias("score"))
     means, scales = feature_stats(fit_rows, len(columns))
     z = F.transform(standardized(F.col("features"), means, scales), lambda v: F.coalesce(v, F.lit(0.0))).alias("z")
     intercept, weights = fit_logistic(fit_rows.select(z, "label"), "z")
-    scored = rows.select("member_id", features).select("member_id", z)
-    return scored.select("member_id", linear_score(F.col("z"), intercept, weights).alias("score"))
+    scored = rows.select(*keep, features).select(*keep, z)
+    return scored.select(*keep, linear_score(F.col("z"), intercept, weights).alias("score"))
 
 
 def named_linear_score(intercept: float, weights: dict[str, float]) -> Column:

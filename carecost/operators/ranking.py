@@ -34,12 +34,12 @@ def running_totals(
 
     ``order`` must be a total order within a group (end with a unique key),
     so that running values do not depend on partitioning. Rows with a null
-    group column form a group of their own. A group with an outsized share
+    group column form a group of their own; without group columns, all rows are one. A group with an outsized share
     of rows is spread over several range partitions.
     """
     parts = num_partitions or shuffle_partitions(df.sparkSession)
     groups, names = [F.col(g) for g in group_cols], list(sums)
-    same_group = F.xxhash64(*groups, *[g.isNull() for g in groups])
+    same_group = F.xxhash64(F.lit(0), *groups, *[g.isNull() for g in groups])
     base = df.withColumns({f"_inc_{n}": F.coalesce(c.cast("long"), F.lit(0)) for n, c in sums.items()} | {"_group": same_group})
     ranged = base.repartitionByRange(parts, *groups, *order).sortWithinPartitions(*groups, *order)
     schema = T.StructType([*base.schema, *[T.StructField(f"_loc_{n}", T.LongType()) for n in names], T.StructField("_pid", T.IntegerType())])

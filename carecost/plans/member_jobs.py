@@ -7,11 +7,14 @@ exact label threshold).
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carecost.operators import features as feat
 from carecost.operators.member_history import version_periods
 from carecost.operators.members import current_members, distinct_plan_types as plan_segments
+from carecost.operators.release import deidentified_members
 from carecost.plans.storage import new_run, write_table
 from carecost.plans.store import Store, add_member_records, upsert_members
 from carecost.session import checkpointed, new_work_path
@@ -112,3 +115,17 @@ def member_version_history(spark: SparkSession, data_dir: str, path: str | None
     """Merges the delivered records into the history stored at path; returns every version with its period."""
     store = Store(spark, path or new_work_path(spark, "member_history"))
     return version_periods(add_member_records(store, read_table(spark, data_dir, "members")))
+
+
+def deidentified_member_extract(
+    spark: SparkSession, data_dir: str, secret: str | None = None, k: int = 11, output: str | None = None
+) -> DataFrame:
+    """Writes the extract for outside researchers and returns what was written.
+
+    Pseudonyms are the same for the same secret. Without one they come from a random
+    secret that is not kept, so that no two extracts can be linked.
+    """
+    t = load_tables(spark, data_dir)
+    extract = deidentified_members(t.members, t.claim_lines, secrets.token_hex() if secret is None else secret, k)
+    with new_run(spark, output) as run:
+        return write_table(spark, extract, "member_extract", output=run)

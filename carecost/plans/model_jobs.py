@@ -8,6 +8,8 @@ operators evaluate trained models in the comparison job.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,10 @@ from carecost.operators import mars as mars_ops
 from carecost.operators import metrics, models
 from carecost.operators.features import feature_projection
 from carecost.operators.profiles import population_summary as summarize_population
+from carecost.operators.ranking import rank_rows
+from carecost.operators.segments import member_segments as segment_members
 from carecost.plans.member_jobs import high_cost_label, member_features
-from carecost.schemas import FEATURE_COLUMNS
+from carecost.schemas import FEATURE_COLUMNS, FEATURE_GROUPS
 from carecost.session import checkpointed
 from carecost.sources.tables import load_tables
 
@@ -63,6 +67,12 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_auc(metrics.cumulative_confusion(_scored(spark, data_dir)))
 
 
+def model_auc_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the ROC areas of the two rule scores differ by more than chance."""
+    scores = [F.col(column).cast("double").alias(name) for name, column in zip("ab", RULE_SCORES.values())]
+    return metrics.auc_difference(member_features(spark, data_dir).select(*scores, F.col("target_high_cost_y2").alias("label")))
+
+
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.average_precision(metrics.cumulative_confusion(_scored(spark, data_dir)))
 
@@ -267,3 +277,31 @@ def cold_start_risk_scores(spark: SparkSession, data_dir: str, min_months: int =
     columns = [c for c in FEATURE_COLUMNS if not c.startswith("y1_") and c != "months_enrolled_y1"]
     new = F.col("months_enrolled_y1") < min_months
     return models.risk_scores(features.where(~new), features.where(new), columns)
+
+
+def feature_group_value(spark: SparkSession, data_dir: str, new_below: int = 6) -> DataFrame:
+    """ROC area on held-out members with all features and without each group of them, for all and for new enrollees."""
+    labelled = member_features(spark, data_dir).withColumnRenamed("target_high_cost_y2", "label")
+    ranked = rank_rows(labelled, ["label"], [F.col("member_id").asc()], "place").withColumnRenamed("label", "target_high_cost_y2")
+    rows = checkpointed(ranked)
+    test = F.col("place") % 4 == 0
+    kept = ("member_id", "months_enrolled_y1", "target_high_cost_y2")
+    scored = []
+    for left_out in ("none", *FEATURE_GROUPS):
+        columns = [c for c in FEATURE_COLUMNS if c not in FEATURE_GROUPS.get(left_out, ())]
+        scores = models.risk_scores(rows.where(~test), rows.where(test), columns, kept)
+        scored.append(scores.withColumn("left_out", F.lit(left_out)))
+    segments = F.when(F.col("months_enrolled_y1") < new_below, F.array(F.lit("all"), F.lit("new"))).otherwise(F.array(F.lit("all")))
+    by_segment = reduce(DataFrame.unionByName, scored).select(
+        "left_out", F.explode(segments).alias("segment"), "member_id", "score", F.col("target_high_cost_y2").alias("label")
+    ).withColumn("model", F.concat_ws("/", "left_out", "segment"))
+    areas = metrics.roc_auc(metrics.cumulative_confusion(by_segment))
+    names = [(f"{g}/{s}", g, s) for g in ("none", *FEATURE_GROUPS) for s in ("all", "new")]
+    return spark.createDataFrame(names, "model string, left_out string, segment string").join(areas, "model", "left").select(
+        "left_out", "segment", F.coalesce(F.col("n_pos") + F.col("n_neg"), F.lit(0)).alias("members"), "roc_auc"
+    )
+
+
+def member_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
+    """The segment of every member, with what sets it apart."""
+    return segment_members(member_features(spark, data_dir), segments)

@@ -42,6 +42,14 @@ FEATURE_COLUMNS = (
     + PLAN_COLUMNS
 )
 
+# The same features by where they come from.
+FEATURE_GROUPS = {
+    "claims": [c for c in FEATURE_COLUMNS if c.startswith("y1_")],
+    "conditions": [*CONDITION_COLUMNS, "condition_count"],
+    "areas": SDOH_INDICES,
+    "demographics": ["age", "months_enrolled_y1", "sex_f", *PLAN_COLUMNS],
+}
+
 OUTCOME_COLUMNS = ["y2_total_paid", "target_high_cost_y2"]
 
 MEMBERS_SCHEMA = T.StructType(
