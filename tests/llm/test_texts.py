@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -131,30 +132,45 @@ def test_scores_prefer_the_order_of_words(spark, odd_docs):
     order = [" ".join(phrase[(i + k) % 8] for k in range(40)) for i in range(60)]
     mixed = [" ".join(rng.sample(t.split(), 40)) for t in order[:10]]
     corpus = spark.createDataFrame([(i, t) for i, t in enumerate(order)], "doc_id long, text string")
-    alphabet, table = pseudo_likelihood.fit(corpus)
-    assert np.allclose(np.exp(table).sum(1), 1, atol=1e-3)
+    lexicon, network = pseudo_likelihood.fit(corpus)
+    tokens = lexicon.alphabet.tokens
+    table = pseudo_likelihood.Predictor(network).log_p(np.arange(tokens**3)).reshape(-1, tokens)
+    assert np.allclose(np.exp(table).sum(1), 1, atol=1e-3) and np.allclose(table, network.log_p(network.inner()), atol=1e-4)
     test = spark.createDataFrame(list(enumerate(order[:10] + mixed)), "doc_id long, text string")
-    means = {r["doc_id"]: r["mean_log_likelihood"] for r in pseudo_likelihood.score_documents(test, alphabet, table).collect()}
+    means = {r["doc_id"]: r["mean_log_likelihood"] for r in pseudo_likelihood.score_documents(test, lexicon, network).collect()}
     assert max(means[i] for i in range(10, 20)) + 1 < min(means[i] for i in range(10))
-    odd = pseudo_likelihood.score_documents(odd_docs, alphabet, table)
+    odd = pseudo_likelihood.score_documents(odd_docs, lexicon, network)
     assert odd.count() == odd_docs.count()
     assert odd.where("n_tokens = 0 AND (log_likelihood <> 0 OR mean_log_likelihood IS NOT NULL)").isEmpty()
-    assert pseudo_likelihood.fit(odd_docs.limit(0))[1].shape == (pseudo_likelihood.TOKENS,) * 3
+    nothing = pseudo_likelihood.fit(odd_docs.limit(0))
+    assert pseudo_likelihood.score_documents(odd_docs, *nothing).where("isnan(log_likelihood)").isEmpty()
+
+
+def test_classes_grow_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "COUNTED", 50)
+    sizes = []
+    for words in (20, 300, 5_000):
+        texts = [" ".join(f"w{i}" for i in range(k, words, 10)) for k in range(10)]
+        lexicon, network = pseudo_likelihood.fit(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+        sizes.append((len(lexicon.alphabet.vocabulary), lexicon.alphabet.endings))
+        assert len(network.bias) == 1 + sum(sizes[-1])
+    assert sizes == [(4, 4), (8, 8), (17, 17)]
 
 
 @pytest.mark.parametrize("common", [2, 200_000])
 def test_every_word_is_scored_by_its_count(spark, monkeypatch, common):
     monkeypatch.setattr(pseudo_likelihood, "COMMON", common)
     monkeypatch.setattr(pseudo_likelihood, "BATCH", 5)
-    frequent = " ".join(f"w{i:02}" for i in range(pseudo_likelihood.WORDS))
+    frequent = " ".join(f"w{i:02}" for i in range(63))
     texts = [frequent] * 9 + ["w01 harvesting w02"] * 4 + ["w01 investing w02"]
-    lexicon, table = pseudo_likelihood.fit(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    lexicon, network = pseudo_likelihood.fit(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     # The last word is made up for the test, with the ending of the others.
     test = ["w01 harvesting w02", "w01 investing w02", "w01 hrvxsting w02", "w01 w02", ""]
     docs = spark.createDataFrame([(7, t) for t in test], "doc_id long, text string")
-    rows = pseudo_likelihood.score_documents(docs, lexicon, table).collect()
+    rows = pseudo_likelihood.score_documents(docs, lexicon, network).collect()
     assert [r["doc_id"] for r in rows] == [7] * 5 and sorted(r["n_tokens"] for r in rows) == [0, 2, 3, 3, 3]
     unseen, once, often = sorted(r["log_likelihood"] for r in rows if r["n_tokens"] == 3)
     assert np.allclose([once - unseen, often - unseen], np.log([3, 9]), atol=1e-5)
     token = lexicon.alphabet[b"harvesting"]
-    assert np.isclose(np.exp(lexicon.unseen[token]) * (9 + 3 + 1), 1)
+    n = Counter(w for t in texts for w in t.split() if lexicon.alphabet[w.encode()] == token)
+    assert np.isclose(np.exp(lexicon.unseen[token]) * (2 * n.total() + len(n) + 1), 1)
