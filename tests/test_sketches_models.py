@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from carecost.operators import boosting
 from carecost.operators import mars as mars_ops
 from carecost.operators import models, sketches
 from carecost.operators.features import feature_projection, member_features
@@ -98,6 +99,43 @@ def test_boosting_importances_sum_to_one(spark):
     assert max(imps, key=lambda t: t[1])[0] == "a"
 
 
+def _plain_tree(x, target, depth):
+    """Predictions of a regression tree that tries every split of every feature."""
+    best, found = np.sum((target - target.mean()) ** 2) - 1e-9, None
+    for i in range(x.shape[1]) if depth else ():
+        for cut in np.unique(x[:, i])[:-1]:
+            left = x[:, i] <= cut
+            error = sum(np.sum((target[side] - target[side].mean()) ** 2) for side in (left, ~left))
+            if error < best - 1e-9:
+                best, found = error, left
+    if found is None:
+        return np.full(len(target), target.mean())
+    out = np.empty(len(target))
+    for side in (found, ~found):
+        out[side] = _plain_tree(x[side], target[side], depth - 1)
+    return out
+
+
+def test_boosting_equals_plain_boosting_over_all_rows(spark):
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 20, size=(300, 3)).astype(float)
+    side = np.where(x[:, 0] + 0.5 * x[:, 1] + 4 * rng.normal(size=300) > 15, 1.0, -1.0)
+    score = _plain_tree(x, side, 3)
+    for _ in range(11):
+        score = score + 0.05 * _plain_tree(x, 4 * side / (1 + np.exp(2 * side * score)), 3)
+    rows = [(i, row.tolist(), float(s > 0)) for i, (row, s) in enumerate(zip(x, side))]
+    df = spark.createDataFrame(rows, "id int, features array<double>, label double").repartition(3)
+    model = models.fit_gradient_boosting(df, maxIter=12, subsamplingRate=1.0)
+    found = [r["score"] for r in models.score_with_model(model, df).orderBy("id").collect()]
+    assert found == pytest.approx(1 / (1 + np.exp(-2 * score)), rel=1e-9)
+
+
+def test_boosting_cuts_give_a_common_value_one_range():
+    values = np.arange(1001.0)
+    cuts = boosting.choose_cuts(values, np.where(values == 0, 9_000, 1))
+    assert len(cuts) == 31 and cuts[0] == 0.5 and np.diff(cuts).max() < 50
+
+
 def test_mars_forward_falls_and_pruning_does_not_hurt(spark, small_dir):
     t = load_tables(spark, small_dir)
     rows = models.complete_rows(feature_projection(member_features(t.members, t.claim_lines, t.sdoh)))
