@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from carecost.operators import boosting
+from carecost.operators import boosting, kernels
 from carecost.operators import mars as mars_ops
 from carecost.operators import models, sketches
 from carecost.operators.features import feature_projection, member_features
@@ -130,6 +130,29 @@ def test_boosting_equals_plain_boosting_over_all_rows(spark):
     assert found == pytest.approx(1 / (1 + np.exp(-2 * score)), rel=1e-9)
 
 
+def test_boosting_sums_one_side_of_a_split_and_packs_features():
+    rng = np.random.default_rng(3)
+    columns = rng.integers(0, [[32], [2], [20], [2], [7]], (5, 70_000)).astype(float)
+    cuts = [np.unique(c)[:-1] + 0.5 for c in columns]
+    words, layout = kernels._words(columns, cuts), kernels.word_layout(cuts)
+    assert words.nbytes < columns.size
+    sides = np.where(columns[0] > 20, 1, -1).astype(np.int8)
+    part, splits, above = (0, words, sides, np.zeros(70_000)), [], None
+    nodes = np.zeros(70_000, int)
+    for level in ([(2, 4)], [(0, 25), None], [(4, 1), (1, 0), (3, 0), None]):
+        right = np.zeros(1, bool) if above is None else boosting.smaller_sides(above, splits[-1])
+        found = kernels.gradient_sums(part, [], splits, right, layout, 32, [1, 2], 1.0)
+        if above is not None:
+            assert found[0, 0].sum() <= above[0, 0].sum() / 2
+            found = boosting.both_sides(above, found, right)
+        for feature, column in enumerate(columns):
+            places = nodes * 32 + column.astype(int)
+            for sums, weights in zip(found, (None, 2.0 * sides)):
+                assert sums[feature].ravel() == pytest.approx(np.bincount(places, weights, 32 << len(splits)), abs=1e-6)
+        splits, above = [*splits, level], found
+        nodes = 2 * nodes + np.array([bool(level[n]) and columns[level[n][0], i] > level[n][1] for i, n in enumerate(nodes)])
+
+
 def test_boosting_cuts_give_a_common_value_one_range():
     values = np.arange(1001.0)
     cuts = boosting.choose_cuts(values, np.where(values == 0, 9_000, 1))
