@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -11,6 +12,7 @@ from carecost.operators import features as feat
 from carecost.operators import measures as ms
 from carecost.operators.members import current_members
 from carecost.schemas import CLAIM_LINES_SCHEMA, MEMBERS_SCHEMA, SDOH_SCHEMA
+from carecost.sources.tables import load_tables
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -150,3 +152,15 @@ def test_year_two_changes_no_feature(tables, spark):
     a = sorted(feat.feature_frame(members, claims, sdoh).select(*cols).collect())
     b = sorted(feat.feature_frame(members, bumped, sdoh).select(*cols).collect())
     assert a == b
+
+
+def test_feature_steps_are_small_enough_to_be_compiled(spark, small_dir, capsys):
+    """The JVM only interprets methods of 8000 bytes and more, which makes them many times slower."""
+    t = load_tables(spark, small_dir)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        feat.feature_frame(t.members, t.claim_lines, t.sdoh).explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
