@@ -58,7 +58,7 @@ def heavy_hitters(claim_lines: DataFrame, share: float = 0.001) -> DataFrame:
     """Members holding more than `share` of a plan year's distinct lines, with their line counts."""
     lines = distinct_claim_lines(claim_lines, ["member_id", "plan_year"])
     per_member = lines.groupBy("plan_year", "member_id").agg(F.count(F.lit(1)).alias("est_lines"))
-    totals = lines.groupBy("plan_year").agg(F.count(F.lit(1)).alias("_L"))
+    totals = per_member.groupBy("plan_year").agg(F.sum("est_lines").alias("_L"))
     return (
         per_member.join(F.broadcast(totals), "plan_year")
         .where(F.col("est_lines") > F.col("_L") * F.lit(share))

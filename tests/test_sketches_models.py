@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from carecost.operators import boosting, kernels
+from carecost.operators import boosting, claims, kernels
 from carecost.operators import mars as mars_ops
 from carecost.operators import models, sketches
 from carecost.operators.features import feature_projection, member_features
@@ -88,6 +88,14 @@ def test_heavy_hitters_exact(spark, mid):
             assert (y, m) not in got
 
 
+def test_tasks_that_drop_repeated_lines_hold_a_bounded_share(spark, monkeypatch):
+    monkeypatch.setattr(claims, "LINES_PER_TASK", 100)
+    once = spark.range(1000).selectExpr("id AS claim_id", "1 AS line_no", "'M1' AS member_id")  # made-up lines
+    found = claims.distinct_claim_lines(once.unionByName(once), ["member_id"])
+    held = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 1000 and max(held) <= 100
+
+
 def test_boosting_importances_sum_to_one(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(400, 3))
