@@ -9,8 +9,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from carecost.operators import claims
 from carecost.operators.features import member_features
-from carecost.plans.store import ClaimsTable
+from carecost.plans.store import ClaimsTable, NewLines, Store
 from carecost.schemas import CLAIM_LINES_SCHEMA
 from carecost.sources.tables import load_tables
 from carecost.streaming import claims_stream
@@ -80,3 +81,26 @@ def test_member_features_follow_the_stream(spark, small_dir):
         found = claims_stream.streaming_member_features(spark, root, folder=state)
     wanted = member_features(t.members, t.claim_lines, t.sdoh).select(found.columns)
     assert sorted(map(str, found.collect())) == sorted(map(str, wanted.collect()))
+
+
+def test_a_batch_moves_its_lines_once(spark, monkeypatch):
+    """Tasks that drop repeated lines hold few buckets each, also with an outsized member, and write them as they are."""
+    monkeypatch.setattr(claims, "LINES_PER_TASK", 100)
+    monkeypatch.setattr(claims, "MEMBER_GROUPS", 64)
+    member = F.when(F.col("id") < 1000, "M0").otherwise(F.concat(F.lit("M"), F.col("id") % 300))  # made-up lines
+    lines = spark.range(3000).select(
+        F.col("id").alias("claim_id"), member.alias("member_id"), F.lit(2).alias("plan_year"), F.lit(1).alias("line_no")
+    )
+    lines = spark.createDataFrame([], CLAIM_LINES_SCHEMA).unionByName(lines, allowMissingColumns=True)
+    store = Store(spark, os.path.join(tempfile.mkdtemp(prefix="stream-test-"), "store"), buckets=4)
+    with NewLines(store, lines.unionByName(lines)) as new:
+        tasks = new.rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_distinct(store.bucket(["member_id"]))).collect()
+        assert sum(n for _, n, _ in tasks) == 3000
+        assert max(n for _, n, _ in tasks) < 300 and {b for _, _, b in tasks} == {1}
+        totals = new.rows.groupBy("member_id").count()
+        assert {r["member_id"]: r["count"] for r in totals.collect()}["M0"] == lines.where("member_id = 'M0'").count()
+        assert new.change().dealt
+        store.commit(new.change())
+    assert store.read("claims").count() == 3000
+    with NewLines(store, lines) as new:
+        assert new.rows.isEmpty()
