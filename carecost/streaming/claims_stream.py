@@ -28,7 +28,7 @@ from carecost.operators.members import current_members
 from carecost.operators.ranking import running_totals
 from carecost.plans.storage import is_file
 from carecost.plans.store import Change, ClaimsTable, NewLines, Store, merged_totals
-from carecost.schemas import CATEGORIES, CLAIM_LINES_SCHEMA, MONEY_SUM_TYPE
+from carecost.schemas import CATEGORIES, CLAIM_KEY, CLAIM_LINES_SCHEMA, MONEY_SUM_TYPE
 from carecost.session import new_work_path
 from carecost.sources.tables import read_table, table_path
 
@@ -153,11 +153,10 @@ def first_crossings(lines: DataFrame, threshold: Decimal) -> DataFrame:
     Running sums come from the range-partitioned running-total operator, so
     a member holding a tenth of all lines is spread over many tasks.
     """
-    y2 = lines.where(F.col("plan_year") == 2).withColumn(
-        "_amt", F.coalesce(F.col("paid_amount"), F.lit(0)).cast(MONEY_SUM_TYPE)
-    )
+    cents = (F.coalesce(F.col("paid_amount"), F.lit(0)) * 100).cast("long")
+    y2 = lines.where(F.col("plan_year") == 2).select("member_id", "received_at", *CLAIM_KEY, cents.alias("_paid"))
     order = [F.col("received_at").asc(), F.col("claim_id").asc(), F.col("line_no").asc()]
-    running = running_totals(y2, ["member_id"], order, {"_cents": (F.col("_amt") * 100).cast("long")})
+    running = running_totals(y2, ["member_id"], order, {"_cents": F.col("_paid")})
     thr_cents = int(Decimal(threshold) * 100)
     hits = running.where(F.col("_cents") >= thr_cents)
     first = hits.groupBy("member_id").agg(
